@@ -27,3 +27,112 @@ def rmse_after_each_batch(records: DataFrame, *, batch_col: str = "batch", seq_c
     fit = fit_ordered(rows, batch_col="batch", order_cols=["seq"], n_features=spec.n_features,
                       settings=settings, **kw)
     return batch_rmse(fit).select("batch", F.round("rmse", 4).alias("rmse"))
+
+
+def _history(spark, root, spec, center=None, scale=None):
+    from streamfit.plans.history import history_examples
+    return history_examples(spark, root, spec, center, scale)
+
+
+def fit_history(spark, root: str, *, spec: FeatureSpec = VEHICLE, settings: SGDSettings = SGDSettings(),
+                center=None, scale=None):
+    """One ordered pass over all history training rows (export order: file_name, line_no)."""
+    rows = _history(spark, root, spec, center, scale).withColumn("batch", F.lit(0).cast("long"))
+    return fit_ordered(rows, batch_col="batch", order_cols=["file_name", "line_no"],
+                       n_features=spec.n_features, settings=settings)
+
+
+def incremental_fit_history(spark, root: str) -> DataFrame:
+    """The model after one sequential pass over all history training rows, and its in-sample RMSE."""
+    res = batch_rmse(fit_history(spark, root))
+    return res.select("rows_seen", "rmse", "weights", "intercept")
+
+
+def least_squares_baseline(spark, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """The lowest RMSE any linear model reaches on the history training rows."""
+    import math
+
+    from streamfit.operators.moments import moments
+    m = moments(_history(spark, root, spec), "features", "label", spec.n_features)
+    n, rmse = (0, None) if m is None else (m.n, math.sqrt(m.least_squares_mse()))
+    return spark.createDataFrame([(n, rmse)], "n_rows long, rmse double")
+
+
+def _first_file_stats(spark, root: str, spec: FeatureSpec):
+    """Mean and population stddev (1.0 when zero) over the first export file with training rows."""
+    from streamfit.plans.history import history_training_rows
+    from streamfit.plans.topic import standardization_stats
+    rows = history_training_rows(spark, root, spec)
+    first = rows.agg(F.min("file_name").alias("f")).first()["f"]
+    if first is None:
+        return None, None
+    stats = standardization_stats(rows.filter(F.col("file_name") == F.lit(first)), spec).orderBy("position").collect()
+    return [float(r["center"]) for r in stats], [float(r["scale"]) for r in stats]
+
+
+def step_size_sweep(spark, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """Final in-sample RMSE of four training settings: eta0 0.01 and 0.001, raw or standardized."""
+    center, scale = _first_file_stats(spark, root, spec)
+    out = []
+    for eta0 in (0.01, 0.001):
+        for standardized in (False, True):
+            c = s = None
+            if standardized and center is not None:
+                c = F.array(*[F.lit(v) for v in center])
+                s = F.array(*[F.lit(v) for v in scale])
+            fit = fit_history(spark, root, spec=spec, settings=SGDSettings(eta0=eta0), center=c, scale=s)
+            r = batch_rmse(fit).first()
+            out.append((eta0, standardized, 0 if r is None else int(r["rows_seen"]),
+                        None if r is None else float(r["rmse"])))
+    return spark.createDataFrame(out, "eta0 double, standardized boolean, rows_seen long, rmse double")
+
+
+def _topic_by_day(spark, root: str, spec: FeatureSpec, center=None, scale=None):
+    from streamfit.functions.timefn import utc_day
+    from streamfit.plans.topic import topic_training_rows
+    rows = topic_training_rows(spark, root, ("partition", "offset", "timestamp"), spec)
+    return rows.select(F.unix_date(utc_day(F.col("timestamp"))).cast("long").alias("batch"),
+                       "timestamp", "partition", "offset",
+                       feature_array(spec, center, scale).alias("features"),
+                       F.col(spec.label).cast("double").alias("label"))
+
+
+def fit_topic_by_day(spark, root: str, *, spec: FeatureSpec = VEHICLE, settings: SGDSettings = SGDSettings(),
+                     center=None, scale=None):
+    """One pass over the topic's training rows: UTC days as batches, then timestamp, partition, offset."""
+    rows = _topic_by_day(spark, root, spec, center, scale)
+    return fit_ordered(rows, batch_col="batch", order_cols=["timestamp", "partition", "offset"],
+                       n_features=spec.n_features, settings=settings)
+
+
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("day", F.date_from_unix_date(F.col("batch").cast("int")))
+
+
+def train_topic_by_day(spark, root: str) -> DataFrame:
+    """Per UTC day: rows, running total, the model after the day and its in-sample RMSE."""
+    res = _with_day(batch_rmse(fit_topic_by_day(spark, root)))
+    return res.select("day", "n_rows", "rows_seen", "rmse", "weights", "intercept")
+
+
+def prequential_rmse_by_day(spark, root: str) -> DataFrame:
+    """Per day: test-then-train RMSE (each row predicted before its update) and in-sample RMSE."""
+    from streamfit.operators.sgd import prequential_errors
+    fit = fit_topic_by_day(spark, root)
+    pre = prequential_errors(fit)
+    ins = batch_rmse(fit).select("batch", F.col("rmse").alias("in_sample_rmse"))
+    return (_with_day(pre.join(ins, "batch"))
+            .select("day", "n_rows", "prequential_rmse", "in_sample_rmse"))
+
+
+def standardized_training_by_day(spark, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """Train by day with the numeric features standardized by statistics frozen from the first day."""
+    from streamfit.plans.topic import feature_standardization_stats
+    stats = feature_standardization_stats(spark, root).orderBy("position").collect()
+    center = [float(r["center"]) for r in stats]
+    scale = [float(r["scale"]) for r in stats]
+    c = F.array(*[F.lit(v) for v in center])
+    s = F.array(*[F.lit(v) for v in scale])
+    res = _with_day(batch_rmse(fit_topic_by_day(spark, root, spec=spec, center=c, scale=s)))
+    return res.select("day", "n_rows", "rows_seen", "rmse", c.alias("center"), s.alias("scale"),
+                      "weights", "intercept")
