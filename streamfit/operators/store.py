@@ -65,6 +65,8 @@ class ModelStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
+        # Versions are numbered after this one (to continue the numbering of another store).
+        self.base_version = 0
 
     def version_numbers(self) -> list[int]:
         fs, root, _ = _fs(self.spark, self.path)
@@ -81,6 +83,9 @@ class ModelStore:
         nums = self.version_numbers()
         return nums[-1] if nums else 0
 
+    def next_version(self) -> int:
+        return max(self.latest_number(), self.base_version) + 1
+
     def read(self) -> DataFrame:
         """Every committed version, with `version` as a long column."""
         from pyspark.sql import functions as F
@@ -111,7 +116,7 @@ class ModelStore:
                weights, intercept: float, rows_seen: int, eta0: float, power_t: float, alpha: float,
                center=None, scale=None) -> int:
         """Append one version row atomically; returns its version number."""
-        version = self.latest_number() + 1
+        version = self.next_version()
         row = (query_id, int(batch), int(n_rows), float(rmse), list(self.spec.features),
                [float(w) for w in weights], float(intercept), int(rows_seen), float(eta0),
                float(power_t), float(alpha), None if center is None else [float(c) for c in center],

@@ -18,7 +18,8 @@ def typed_cells(spec: FeatureSpec = VEHICLE, prefix: str = "") -> list[Column]:
 
 
 def read_csv_cells(spark: SparkSession, paths: str | Sequence[str], spec: FeatureSpec = VEHICLE,
-                   streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+                   streaming: bool = False, max_files_per_trigger: int | None = None,
+                   with_split: bool = False) -> DataFrame:
     """Read headed CSV files as text cells bound by header name, with the file name.
 
     No schema is inferred or imposed (an explicit schema would bind by
@@ -40,4 +41,6 @@ def read_csv_cells(spark: SparkSession, paths: str | Sequence[str], spec: Featur
     present = set(raw.columns)
     cells = [F.col(f"`{n}`").alias(n) if n in present else F.lit(None).cast("string").alias(n)
              for n in spec.fields]
-    return raw.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"), *cells)
+    extra = [F.col("_metadata.file_block_start").alias("__split")] if with_split else []
+    return raw.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+                      *extra, *cells)

@@ -44,10 +44,8 @@ def read_topic_table(spark: SparkSession, path: str, *, streaming: bool = False,
     """A stored topic (Parquet with the Kafka columns), as a batch or a stream."""
     if not streaming:
         return spark.read.parquet(path)
-    r = spark.readStream.schema(KAFKA_SCHEMA)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(path)
+    from streamfit.sources.tables import read_table_stream
+    return read_table_stream(spark, path, KAFKA_SCHEMA, max_files_per_trigger)
 
 
 def as_messages(values: DataFrame, value_col: str = "value") -> DataFrame:

@@ -12,3 +12,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the table `name` stored as `<root>/<name>.parquet`."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_table_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table; a single-file table streams its folder filtered to that file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    schema = schema or spark.read.parquet(path).schema
+    r = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return r.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return r.parquet(path)
