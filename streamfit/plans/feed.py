@@ -79,3 +79,8 @@ def relay_feed_to_topic(spark: SparkSession, root: str, quarantine: str | None =
     (c.filter(F.col("unreadable")).select("connection_id", "line_no", "received_at", "line")
      .write.mode("errorifexists").parquet(path))
     return c.filter(~F.col("unreadable")).select("connection_id", "line_no", F.col("line").alias("value"))
+
+
+# DuckDB: non-empty feed lines as stored.
+READ_FEED_LINES_SQL = ("SELECT connection_id, line_no, received_at, line FROM feed_lines "
+                       "WHERE length(line) > 0")

@@ -141,3 +141,50 @@ def history_examples(spark: SparkSession, root: str, spec: FeatureSpec = VEHICLE
                        F.col(spec.label).alias("label"))
 
 
+
+
+def _cell_sql(name: str, flag: bool) -> str:
+    s = f"trim({name}, ' \t')"
+    if flag:
+        return f"CASE lower({s}) WHEN 'true' THEN true WHEN 'false' THEN false END AS {name}"
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({s} AS DOUBLE) END AS {name}")
+
+
+# DuckDB: every stored line typed by the cell rules.
+PARSE_HISTORY_CSV_SQL = (
+    "SELECT file_name, line_no, "
+    + ", ".join(_cell_sql(n, n in VEHICLE.flags) for n in VEHICLE.fields)
+    + " FROM vehicle_history")
+
+_TRAINING_SQL = ("SELECT * FROM (" + PARSE_HISTORY_CSV_SQL + ") WHERE "
+                 + " AND ".join(f"{n} IS NOT NULL" for n in VEHICLE.fields))
+
+# DuckDB: count of stored data lines.
+HISTORY_ROW_COUNT_SQL = "SELECT count(*) AS n_rows FROM vehicle_history"
+
+# DuckDB: per-file line statistics.
+HISTORY_FILE_SUMMARY_SQL = (
+    "WITH p AS (" + PARSE_HISTORY_CSV_SQL.replace("SELECT file_name, line_no, ", "SELECT file_name AS f, line_no AS l, ")
+    + "), r AS (SELECT *, " + " AND ".join(f"{n} IS NOT DISTINCT FROM '{n}'" for n in VEHICLE.fields) + " AS h, "
+    + " AND ".join(f"{n} IS NULL" for n in VEHICLE.fields) + " AS e, "
+    + "row_number() OVER (PARTITION BY file_name, " + ", ".join(VEHICLE.fields) + " ORDER BY line_no) AS k "
+    "FROM vehicle_history) "
+    "SELECT r.file_name, count(*) AS n_lines, "
+    "sum(CASE WHEN " + " AND ".join(f"p.{n} IS NOT NULL" for n in VEHICLE.fields) + " THEN 1 ELSE 0 END) AS n_training, "
+    "sum(h::INT) AS n_header, sum(e::INT) AS n_empty, sum(CASE WHEN k > 1 THEN 1 ELSE 0 END) AS n_repeats, "
+    "min(r.line_no) AS first_line, max(r.line_no) AS last_line "
+    "FROM r JOIN p ON p.f = r.file_name AND p.l = r.line_no GROUP BY r.file_name")
+
+_FIXED = " + ".join(
+    [f"{w} * {n}" for w, n in zip(FIXED_WEIGHTS[:5], VEHICLE.numeric)]
+    + [f"{w} * {n}::DOUBLE" for w, n in zip(FIXED_WEIGHTS[5:], VEHICLE.flags)]) + f" + {FIXED_INTERCEPT}"
+
+# DuckDB: the fixed model on every history training row.
+SCORE_HISTORY_FIXED_MODEL_SQL = (
+    f"SELECT file_name, line_no, CO2_Emissions AS label, {_FIXED} AS prediction FROM (" + _TRAINING_SQL + ")")
+
+# DuckDB: fixed-model RMSE per export file.
+BATCH_RMSE_FIXED_MODEL_SQL = (
+    "SELECT file_name, count(*) AS n_rows, sqrt(avg(pow(prediction - label, 2))) AS rmse FROM ("
+    + SCORE_HISTORY_FIXED_MODEL_SQL + ") GROUP BY file_name")

@@ -78,3 +78,67 @@ def score_requests_as_of_model(spark: SparkSession, root: str, spec: FeatureSpec
     scored = score_encoded(joined.withColumn("valid", F.col("valid") & F.col("weights").isNotNull()),
                            x, F.col("weights"), F.col("intercept"), spec.n_features)
     return scored.select("request_id", "model_version", "prediction")
+
+
+def _filled_sql(spec: FeatureSpec = VEHICLE) -> str:
+    cols = [f"coalesce({n}, {d}) AS {n}" for n, d in zip(spec.numeric, spec.numeric_defaults)]
+    cols.append(f"coalesce({spec.category_input}, '{spec.default_category}') AS {spec.category_input}")
+    return "SELECT request_id, submitted_at, " + ", ".join(cols) + " FROM score_requests"
+
+
+def _violations_sql(spec: FeatureSpec = VEHICLE) -> str:
+    items = []
+    for n, (lo, hi) in zip(spec.numeric, spec.numeric_bounds):
+        ok = f"(NOT isnan({n}) AND {n} >= {lo} AND {n} <= {hi}" + (f" AND {n} = floor({n}))" if n in spec.integral else ")")
+        items.append(f"CASE WHEN {ok} THEN NULL ELSE '{n}' END")
+    codes = ", ".join(f"'{c}'" for c in spec.categories)
+    items.append(f"CASE WHEN {spec.category_input} IN ({codes}) THEN NULL ELSE '{spec.category_input}' END")
+    return "list_filter([" + ", ".join(items) + "], lambda x: x IS NOT NULL)"
+
+
+# DuckDB: requests with defaults filled in.
+FILL_REQUEST_DEFAULTS_SQL = ("SELECT request_id, " + ", ".join(VEHICLE.request_inputs)
+                             + " FROM (" + _filled_sql() + ")")
+
+# DuckDB: violated inputs per request.
+VALIDATE_REQUESTS_SQL = (f"SELECT request_id, {_violations_sql()} AS violations, "
+                         f"len({_violations_sql()}) = 0 AS valid FROM ({_filled_sql()})")
+
+# DuckDB: the five fuel-type flags of each filled request.
+ONE_HOT_FUEL_TYPE_SQL = ("SELECT request_id, " + ", ".join(
+    f"fuel_type = '{c}' AS {f}" for c, f in zip(VEHICLE.categories, VEHICLE.flags)) + f" FROM ({_filled_sql()})")
+
+# DuckDB: requests violating each input.
+VALIDATION_VIOLATION_SUMMARY_SQL = (
+    "WITH v AS (" + VALIDATE_REQUESTS_SQL + "), f AS (SELECT unnest(["
+    + ", ".join(f"'{n}'" for n in VEHICLE.request_inputs) + "]) AS field) "
+    "SELECT field, (SELECT count(*) FROM v WHERE list_contains(v.violations, f.field)) AS n_requests FROM f")
+
+
+def _prediction_sql(alias: str = "m", spec: FeatureSpec = VEHICLE) -> str:
+    terms = []
+    for i, n in enumerate(spec.numeric):
+        x = (f"CASE WHEN {alias}.center IS NOT NULL AND {alias}.scale IS NOT NULL "
+             f"THEN ({n} - {alias}.center[{i + 1}]) / {alias}.scale[{i + 1}] ELSE {n} END")
+        terms.append(f"{alias}.weights[{i + 1}] * ({x})")
+    for i, c in enumerate(spec.categories):
+        terms.append(f"{alias}.weights[{len(spec.numeric) + i + 1}] * (fuel_type = '{c}')::DOUBLE")
+    return " + ".join(terms) + f" + {alias}.intercept"
+
+
+# DuckDB: scoring with the latest stored model.
+PREDICT_REQUESTS_LATEST_MODEL_SQL = (
+    f"WITH m AS (SELECT * FROM model_versions ORDER BY version DESC LIMIT 1), r AS ({_filled_sql()}) "
+    f"SELECT request_id, m.version AS model_version, {_violations_sql()} AS violations, "
+    f"CASE WHEN len({_violations_sql()}) = 0 THEN {_prediction_sql()} END AS prediction, "
+    f"CASE WHEN len({_violations_sql()}) = 0 THEN format('{{:.2f}}', {_prediction_sql()}) || ' g/km CO₂' END "
+    f"AS prediction_text FROM r, m")
+
+# DuckDB: scoring with the version current at submission (an ASOF join).
+SCORE_REQUESTS_AS_OF_MODEL_SQL = (
+    f"WITH r AS ({_filled_sql()}), v AS (SELECT * FROM model_versions), "
+    "pick AS (SELECT r.request_id, max_by(v.version, (v.committed_at, v.version)) AS model_version "
+    "FROM r LEFT JOIN v ON v.committed_at <= r.submitted_at GROUP BY r.request_id) "
+    f"SELECT r.request_id, pick.model_version, "
+    f"CASE WHEN len({_violations_sql()}) = 0 AND m.version IS NOT NULL THEN {_prediction_sql()} END AS prediction "
+    "FROM r JOIN pick USING (request_id) LEFT JOIN model_versions m ON m.version = pick.model_version")

@@ -231,3 +231,18 @@ def topic_training_flag(messages: DataFrame) -> DataFrame:
     return decoded.select("partition", "offset", "timestamp", is_training_row().alias("training"))
 
 
+
+
+# DuckDB: per-partition offsets and times.
+PARTITION_OFFSET_SUMMARY_SQL = (
+    'SELECT "partition", count(*) AS n_messages, min("offset") AS min_offset, max("offset") AS max_offset, '
+    'max("offset") - min("offset") + 1 - count(*) AS offset_gaps, min("timestamp") AS min_timestamp, '
+    'max("timestamp") AS max_timestamp FROM feed_messages GROUP BY "partition"')
+
+# DuckDB: late messages per partition.
+LATE_MESSAGE_REPORT_SQL = (
+    'WITH m AS (SELECT "partition", "timestamp", max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset" '
+    'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM feed_messages) '
+    'SELECT "partition", count(*) AS n_messages, sum(CASE WHEN "timestamp" < pm THEN 1 ELSE 0 END) AS n_late, '
+    "coalesce(max(CASE WHEN \"timestamp\" < pm THEN epoch_us(pm) - epoch_us(\"timestamp\") END) / 1e6, 0e0) "
+    'AS max_lateness_seconds FROM m GROUP BY "partition"')
