@@ -209,7 +209,7 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     if len(segments) <= LOCAL_FOLD_LIMIT:
         maps: dict[int, np.ndarray] = {}
         for r in summaries.collect():
-            maps[seg_index[(int(r["chunk"]), int(r["batch"]))]] = np.asarray(r["m"]).reshape(k, k + 1)
+            maps[seg_index[(int(r["chunk"]), int(r["batch"]))]] = np.asarray(r["m"], dtype=float).reshape(k, k + 1)
         theta = start.theta
         after = []
         for i in range(len(segments)):
@@ -280,7 +280,7 @@ def _tree_scan(spark: SparkSession, summaries: DataFrame, segments, seg_index, t
     idx = spark.createDataFrame(index_rows, "chunk int, batch long, idx long")
     maps = summaries.join(idx, ["chunk", "batch"]).select("idx", "m").checkpoint(eager=True)
     states = _scan_maps(spark, maps, np.asarray(theta0, dtype=float), k)
-    got = {int(r["idx"]): np.asarray(r["state"]) for r in states.collect()}
+    got = {int(r["idx"]): np.asarray(r["state"], dtype=float) for r in states.collect()}
     return [got[i] for i in range(len(segments))]
 
 
@@ -291,7 +291,7 @@ def _scan_maps(spark: SparkSession, maps: DataFrame, theta0: np.ndarray, k: int)
         theta = theta0
         rows = []
         for r in maps.orderBy("idx").collect():
-            theta = apply_map(np.asarray(r["m"]).reshape(k, k + 1), theta)
+            theta = apply_map(np.asarray(r["m"], dtype=float).reshape(k, k + 1), theta)
             rows.append((int(r["idx"]), [float(v) for v in theta]))
         return spark.createDataFrame(rows, "idx long, state array<double>")
     fan = TREE_FAN
@@ -301,7 +301,7 @@ def _scan_maps(spark: SparkSession, maps: DataFrame, theta0: np.ndarray, k: int)
         pdf = pdf.sort_values("idx")
         total = None
         for m in pdf["m"]:
-            mm = np.asarray(m).reshape(k, k + 1)
+            mm = np.asarray(m, dtype=float).reshape(k, k + 1)
             total = mm if total is None else compose(total, mm)
         return pd.DataFrame({"idx": [int(pdf["g"].iloc[0])], "m": [total.ravel().tolist()]})
 
@@ -317,7 +317,7 @@ def _scan_maps(spark: SparkSession, maps: DataFrame, theta0: np.ndarray, k: int)
         theta = np.asarray(pdf["start"].iloc[0], dtype=float)
         out = []
         for i, m in zip(pdf["idx"], pdf["m"]):
-            theta = apply_map(np.asarray(m).reshape(k, k + 1), theta)
+            theta = apply_map(np.asarray(m, dtype=float).reshape(k, k + 1), theta)
             out.append((int(i), theta.tolist()))
         return pd.DataFrame(out, columns=["idx", "state"])
 
