@@ -172,11 +172,14 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     spark = df.sparkSession
     start = start or LinearState.zero(n_features)
     order_cols = tuple(order_cols)
+    # Persisted so that counting, sampling the range bounds and checkpointing
+    # compute (decode, parse) the input once; the checkpoint then cuts the lineage.
     keyed = df.select(F.col(batch_col).cast("long").alias("__batch"),
                       *[F.col(c) for c in order_cols],
-                      F.col(features_col).alias("__x"), F.col(label_col).cast("double").alias("__y"))
+                      F.col(features_col).alias("__x"), F.col(label_col).cast("double").alias("__y")).persist()
     n = keyed.count()
     if n == 0:
+        keyed.unpersist()
         return FitResult(spark.createDataFrame([], _BATCH_SCHEMA), start, None, [], [],
                          settings, n_features, batch_col, order_cols)
 
@@ -186,6 +189,7 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     ranged = (keyed.repartitionByRange(n_chunks, "__batch", *order_cols)
               .sortWithinPartitions("__batch", *order_cols)
               .checkpoint(eager=True))
+    keyed.unpersist()
     ranged = ranged.withColumn("__chunk", F.spark_partition_id())
 
     seg_counts = (ranged.groupBy("__chunk", "__batch").count()

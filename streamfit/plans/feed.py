@@ -16,7 +16,7 @@ _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, FEED_TABLE)
+    return read_table(spark, root, FEED_TABLE, spread=True)
 
 
 def non_empty_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -18,7 +18,7 @@ HISTORY_TABLE = "vehicle_history"
 
 def history_cells(spark: SparkSession, root: str) -> DataFrame:
     """The stored export lines: file_name, line_no and eleven text cells."""
-    return read_table(spark, root, HISTORY_TABLE)
+    return read_table(spark, root, HISTORY_TABLE, spread=True)
 
 
 def parse_cells(cells: DataFrame, spec: FeatureSpec = VEHICLE) -> DataFrame:

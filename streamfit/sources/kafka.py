@@ -43,7 +43,8 @@ def read_topic_table(spark: SparkSession, path: str, *, streaming: bool = False,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored topic (Parquet with the Kafka columns), as a batch or a stream."""
     if not streaming:
-        return spark.read.parquet(path)
+        from streamfit.sources.tables import spread_narrow
+        return spread_narrow(spark.read.parquet(path))
     from streamfit.sources.tables import read_table_stream
     return read_table_stream(spark, path, KAFKA_SCHEMA, max_files_per_trigger)
 
