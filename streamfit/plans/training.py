@@ -18,8 +18,12 @@ def rmse_after_each_batch(records: DataFrame, *, batch_col: str = "batch", seq_c
     Rows are trained in `seq_col` order (batches must not decrease along it),
     from a zero model with t = position in that order. Each batch's error is
     that of the model after its last row, over the batch's rows (in-sample,
-    after the update), rounded to 4 places. Columns: batch, rmse.
+    after the update), rounded to 4 places. Columns: batch, rmse. Records
+    without a batch or sequence number, or that are not training rows (a null
+    field or a non-finite number), have no place in the pass and are not used.
     """
+    from streamfit.operators.records import is_training_row
+    records = records.filter(F.col(batch_col).isNotNull() & F.col(seq_col).isNotNull() & is_training_row(spec))
     rows = records.select(F.col(batch_col).cast("long").alias("batch"), F.col(seq_col).alias("seq"),
                           feature_array(spec).alias("features"),
                           F.col(spec.label).cast("double").alias("label"))
