@@ -90,3 +90,17 @@ def train_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     train_stream(records, store, f"{base}/checkpoint", order_cols=("partition", "offset"),
                  settings=SGDSettings())
     return store.read().select("version", "batch", "n_rows", "rows_seen", "rmse", "weights", "intercept")
+
+
+def score_topic_stream_refreshing(spark: SparkSession, root: str) -> DataFrame:
+    """Score the topic stream with the newest stored version at every micro-batch.
+
+    A serving process that reloads its model picks up each new commit at the
+    next micro-batch; with an unchanging store this equals the pinned scorer.
+    Refuses to start when the store is empty.
+    """
+    from streamfit.streaming.scoring import RefreshingScorer
+    base = work_path(spark, "refreshing-scores")
+    sink = RefreshingScorer(lambda: read_table(spark, root, "model_versions"), f"{base}/out")
+    run_available(topic_stream(spark, root).writeStream.foreachBatch(sink), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out/batch=*")

@@ -33,3 +33,12 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_root(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path

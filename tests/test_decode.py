@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from streamfit.operators.records import decode_messages
 from streamfit.plans import feed, topic
-from tests.reference_decoder import FIELDS, decode_bytes, decode_text, is_training, outcome, same
+from tests.python_decoder import FIELDS, decode_bytes, decode_text, is_training, outcome, same
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request, data_root):
-    return os.path.join(data_root, request.param)
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")

@@ -116,3 +116,11 @@ def test_pinned_stream_equals_batch_scoring(spark, sf0001):
     want = {(r["partition"], r["offset"]): r["prediction"]
             for r in scorer.score_topic(spark.read.parquet(f"{sf0001}/feed_messages.parquet")).collect()}
     assert got == want
+
+
+def test_refreshing_scores_equal_pinned_on_a_fixed_store(spark, sf0001):
+    got = {(r["partition"], r["offset"]): r["prediction"]
+           for r in streams.score_topic_stream_refreshing(spark, sf0001).collect()}
+    want = {(r["partition"], r["offset"]): r["prediction"]
+            for r in streams.score_topic_stream_pinned(spark, sf0001).collect()}
+    assert got == want
