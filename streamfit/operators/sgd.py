@@ -174,9 +174,11 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     order_cols = tuple(order_cols)
     # Persisted so that counting, sampling the range bounds and checkpointing
     # compute (decode, parse) the input once; the checkpoint then cuts the lineage.
-    keyed = df.select(F.col(batch_col).cast("long").alias("__batch"),
-                      *[F.col(c) for c in order_cols],
-                      F.col(features_col).alias("__x"), F.col(label_col).cast("double").alias("__y")).persist()
+    from streamfit.sources.tables import spread_narrow
+    keyed = spread_narrow(df.select(F.col(batch_col).cast("long").alias("__batch"),
+                                    *[F.col(c) for c in order_cols],
+                                    F.col(features_col).alias("__x"),
+                                    F.col(label_col).cast("double").alias("__y"))).persist()
     n = keyed.count()
     if n == 0:
         keyed.unpersist()
