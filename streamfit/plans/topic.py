@@ -171,11 +171,19 @@ def standardization_stats(rows: DataFrame, spec: FeatureSpec = VEHICLE) -> DataF
 
 
 def first_day_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows stamped on the earliest UTC day that has any.
+
+    The day becomes a [midnight, next midnight) timestamp range, which the
+    Parquet scan can use to skip row groups.
+    """
+    import datetime
     rows = topic_training_rows(spark, root, ("timestamp",))
     day = first_day_bounds(rows)
     if day is None:
         return rows.limit(0)
-    return rows.filter(utc_day(F.col("timestamp")) == F.lit(day))
+    start = datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc)
+    end = start + datetime.timedelta(days=1)
+    return rows.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
 
 
 def feature_standardization_stats(spark: SparkSession, root: str) -> DataFrame:
