@@ -31,8 +31,8 @@ def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def read_ndjson_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Newline-delimited text files (or a text stream of them) as non-empty `line` rows."""
-    reader = spark.readStream if streaming else spark.read
-    return non_empty_lines(reader.text(path).withColumnRenamed("value", "line"))
+    from streamfit.sources.text import read_ndjson
+    return read_ndjson(spark, path, streaming=streaming)
 
 
 def decode_feed_lines(spark: SparkSession, root: str) -> DataFrame:

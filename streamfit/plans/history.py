@@ -89,12 +89,13 @@ def publish_history_to_topic(spark: SparkSession, root: str) -> DataFrame:
 def export_history_ndjson(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the export as newline-delimited JSON text files; returns the lines written.
 
-    Lines are written one folder per export file, in line order.
+    Lines are written one folder per export file, in line order; a large file
+    is spread over several tasks, each writing a contiguous run of its lines.
     """
+    from streamfit.sources.text import write_ndjson
     lines = history_messages(spark, root).withColumnRenamed("value", "line")
     path = out or work_path(spark, "history-ndjson")
-    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line").write.partitionBy("file_name").mode("errorifexists").text(path))
+    write_ndjson(lines, path, order=("file_name", "line_no"), partition_by=("file_name",))
     return lines
 
 

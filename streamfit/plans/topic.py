@@ -10,14 +10,13 @@ from streamfit.functions.timefn import seconds_between, utc_day
 from streamfit.operators.records import (
     OUTCOMES, decode_messages, decode_outcome, fuel_type_of_flags, is_complete,
     is_training_row, normalized_fields, to_examples, training_rows)
+from streamfit.operators.ordered import running_max_before
 from streamfit.session import work_path
 from streamfit.sources.kafka import read_topic_table
 from streamfit.sources.tables import table_path
 from streamfit.spec import VEHICLE, FeatureSpec
 
 TOPIC_TABLE = "feed_messages"
-# Offsets per chunk when a per-partition running value is computed in two levels.
-OFFSET_CHUNK = 100_000
 
 
 def topic(spark: SparkSession, root: str) -> DataFrame:
@@ -99,30 +98,10 @@ def partition_offset_summary(spark: SparkSession, root: str) -> DataFrame:
                     "min_timestamp", "max_timestamp"))
 
 
-def running_max_before(df: DataFrame, key: str, order: str, value: str,
-                       chunk: int = OFFSET_CHUNK) -> DataFrame:
-    """Add `prior_max`: the largest `value` among rows of the same `key` with lower `order`.
-
-    A plain window per key would put a hot key (a partition holding a third of
-    the topic) into one task. Instead rows are cut into bounded chunks of
-    `order // chunk`; each chunk gets the maximum of all earlier chunks from a
-    small per-chunk table, and the running maximum inside the chunk comes from
-    a window over at most `chunk` rows.
-    """
-    with_chunk = df.withColumn("__chunk", F.floor(F.col(order) / chunk))
-    per_chunk = with_chunk.groupBy(key, "__chunk").agg(F.max(value).alias("__chunk_max"))
-    before = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(key, "__chunk", F.max("__chunk_max").over(before).alias("__carried"))
-    inner = Window.partitionBy(key, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_chunk.withColumn("__local", F.max(value).over(inner))
-    return (local.join(carried, [key, "__chunk"])
-            .withColumn("prior_max", F.greatest("__local", "__carried"))
-            .drop("__chunk", "__local", "__carried"))
-
-
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Per partition: messages stamped earlier than a lower offset, and the worst lateness."""
     msgs = topic(spark, root).select("partition", "offset", "timestamp")
+    # Offsets are cut into bounded chunks, so a partition holding most messages stays balanced.
     marked = running_max_before(msgs, "partition", "offset", "timestamp")
     late = F.col("prior_max").isNotNull() & (F.col("timestamp") < F.col("prior_max"))
     lateness = F.when(late, seconds_between(F.col("prior_max"), F.col("timestamp")))

@@ -133,3 +133,24 @@ def test_empty_input_returns_the_start_model(spark):
     start = LinearState(np.array([1.0, 2.0]), 3.0, 7)
     fit = fit_ordered(df, batch_col="batch", order_cols=["k"], n_features=2, start=start)
     assert fit.rows is None and fit.final.rows_seen == 7 and fit.batches.count() == 0
+
+
+def test_chunked_lookbacks_equal_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from streamfit.operators.ordered import previous_row, running_max_before
+    rng = np.random.default_rng(11)
+    # Rows made up for the test: one key holds most rows, orders have gaps.
+    keys = rng.choice(["hot", "a", "b"], p=[0.8, 0.1, 0.1], size=400)
+    orders = rng.permutation(2000)[:400]
+    data = [(str(k), int(o), float(rng.normal())) for k, o in zip(keys, orders)]
+    df = spark.createDataFrame(data, "k string, o long, v double")
+    w = Window.partitionBy("k").orderBy("o")
+    want_max = {(r["k"], r["o"]): r["m"] for r in df.select(
+        "k", "o", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m")).collect()}
+    got_max = {(r["k"], r["o"]): r["prior_max"] for r in running_max_before(df, "k", "o", "v", chunk=7).collect()}
+    assert got_max == want_max
+    want_prev = {(r["k"], r["o"]): (r["po"], r["pv"]) for r in df.select(
+        "k", "o", F.lag("o").over(w).alias("po"), F.lag("v").over(w).alias("pv")).collect()}
+    got_prev = {(r["k"], r["o"]): (r["prev_o"], r["prev_v"]) for r in previous_row(df, "k", "o", ["v"], chunk=7).collect()}
+    assert got_prev == want_prev

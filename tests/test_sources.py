@@ -63,3 +63,17 @@ def test_topic_messages_are_keyless_utf8(spark):
     rows = as_messages(df).collect()
     assert [r["key"] for r in rows] == [None, None]
     assert bytes(rows[1]["value"]).decode("utf-8") == "ü"
+
+
+def test_metrics_file_reads_two_arrays_and_tolerates_absence(spark):
+    from streamfit.plans.dashboard import kpis, read_metrics_file
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A metrics file made up for the test, with a restart and a skipped batch.
+    with open(f"{folder}/metrics.json", "w") as f:
+        f.write('{"batch": [1, 2, 4, 1, 2], "rmse": [1234.5, 80.25, 40.0, 35.5, 2.675]}')
+    rows = read_metrics_file(spark, f"{folder}/metrics.json").orderBy("position").collect()
+    assert [r["batch"] for r in rows] == [1, 2, 4, 1, 2] and rows[-1]["rmse"] == 2.675
+    assert read_metrics_file(spark, f"{folder}/absent.json").count() == 0
+    with open(f"{folder}/empty.json", "w") as f:
+        f.write('{"batch": [], "rmse": []}')
+    assert read_metrics_file(spark, f"{folder}/empty.json").count() == 0
