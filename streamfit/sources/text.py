@@ -43,9 +43,15 @@ def write_ndjson(lines: DataFrame, path: str, *, order: Sequence[str] = (), part
 
 
 def read_ndjson(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
-    """Text lines of NDJSON files (or a stream of them), empty lines skipped, with the file name."""
+    """Text lines of NDJSON files (or a stream of them), empty lines skipped.
+
+    Columns: any partition columns found in the folder names, `source_file`
+    (the name of the file read) and `line`.
+    """
     reader = spark.readStream if streaming else spark.read
     df = reader.text(path)
-    return (df.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+    partitions = [c for c in df.columns if c != "value"]
+    return (df.select(*partitions,
+                      F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
                       F.col("value").alias("line"))
             .filter(F.length("line") > 0))
