@@ -56,3 +56,9 @@ def all_finite(values: Sequence[Column]) -> Column:
         c = ~F.isnan(v) & (F.abs(v) != inf)
         cond = c if cond is None else cond & c
     return cond
+
+
+def to_dense(vector: Column) -> Column:
+    """An ML vector column (dense or sparse) as an array of doubles."""
+    from pyspark.ml.functions import vector_to_array
+    return vector_to_array(vector)

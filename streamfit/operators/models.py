@@ -91,3 +91,10 @@ def raw_space_weights(spec: FeatureSpec = VEHICLE) -> tuple[list[Column], Column
         else:
             out.append(w[i])
     return out, F.col("intercept") - shift
+
+
+def predict(df: DataFrame, model: StoredModel, spec: FeatureSpec = VEHICLE, features_col: str | None = None,
+            out: str = "prediction") -> DataFrame:
+    """Add the model's prediction to every row, from the record fields or a feature array column."""
+    x = None if features_col is None else F.col(features_col)
+    return df.withColumn(out, model.predict(spec, x))

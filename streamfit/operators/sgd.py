@@ -391,3 +391,17 @@ def prequential_errors(fit: FitResult) -> DataFrame:
     per_seg = fit.rows.drop("__chunk").mapInPandas(replay, spark_schema)
     return (per_seg.groupBy("batch")
             .agg(F.sum("n").alias("n_rows"), F.sqrt(F.sum("sse") / F.sum("n")).alias("prequential_rmse")))
+
+
+def partial_fit(examples: DataFrame, state: LinearState, order_by: Sequence[str], *,
+                settings: SGDSettings = SGDSettings(), features_col: str = "features",
+                label_col: str = "label", chunk_rows: int = DEFAULT_CHUNK_ROWS) -> LinearState:
+    """One pass over `examples` in `order_by` order, continuing from `state`.
+
+    The incremental regressor's single-batch update, run on executors.
+    """
+    rows = examples.withColumn("__one", F.lit(0).cast("long"))
+    fit = fit_ordered(rows, batch_col="__one", order_cols=order_by, n_features=len(state.weights),
+                      features_col=features_col, label_col=label_col, settings=settings, start=state,
+                      chunk_rows=chunk_rows)
+    return fit.final

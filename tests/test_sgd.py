@@ -154,3 +154,27 @@ def test_chunked_lookbacks_equal_plain_windows(spark):
         "k", "o", F.lag("o").over(w).alias("po"), F.lag("v").over(w).alias("pv")).collect()}
     got_prev = {(r["k"], r["o"]): (r["prev_o"], r["prev_v"]) for r in previous_row(df, "k", "o", ["v"], chunk=7).collect()}
     assert got_prev == want_prev
+
+
+def test_partial_fit_predict_and_rmse_helpers(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from streamfit.functions.linalg import to_dense
+    from streamfit.operators.metrics import rmse
+    from streamfit.operators.models import StoredModel, predict
+    from streamfit.operators.sgd import partial_fit
+    x, y, order, batch = _rows(50, seed=21, batches=1)
+    df = _df(spark, x, y, order, batch)
+    state = partial_fit(df, LinearState.zero(3), ["k"], settings=SGDSettings(eta0=0.05))
+    want = _sequential_by_batch(x, y, order, batch, SGDSettings(eta0=0.05))[0][0]
+    assert np.allclose(state.theta, want, rtol=1e-10, atol=1e-10)
+    from streamfit.spec import FeatureSpec
+    spec3 = FeatureSpec(numeric=("a", "b", "c"), flags=(), label="y", categories=(), category_input="t",
+                        numeric_defaults=(0.0, 0.0, 0.0), numeric_bounds=((0, 1),) * 3)
+    model = StoredModel(version=1, weights=tuple(state.weights), intercept=state.intercept)
+    scored = predict(df, model, spec3, features_col="features")
+    got = rmse(scored).first()
+    pred = x @ state.weights + state.intercept
+    assert got["n_rows"] == 50 and got["rmse"] == pytest.approx(np.sqrt(np.mean((pred - y) ** 2)), rel=1e-10)
+    vec = spark.createDataFrame([(Vectors.sparse(3, [1], [2.0]),)], ["v"]).select(to_dense(F.col("v"))).first()[0]
+    assert vec == [0.0, 2.0, 0.0]
