@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamfit.functions.json_codec import binary_to_text, encode_record
 from streamfit.functions.timefn import seconds_between, utc_day
 from streamfit.operators.records import (
-    OUTCOMES, decode_messages, decode_outcome, fuel_type_of_flags, is_complete,
+    decode_messages, decode_outcome, fuel_type_of_flags, is_complete,
     is_training_row, normalized_fields, to_examples, training_rows)
 from streamfit.operators.ordered import running_max_before
 from streamfit.session import work_path

@@ -66,7 +66,7 @@ def test_topic_messages_are_keyless_utf8(spark):
 
 
 def test_metrics_file_reads_two_arrays_and_tolerates_absence(spark):
-    from streamfit.plans.dashboard import kpis, read_metrics_file
+    from streamfit.plans.dashboard import read_metrics_file
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # A metrics file made up for the test, with a restart and a skipped batch.
     with open(f"{folder}/metrics.json", "w") as f:
