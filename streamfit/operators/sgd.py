@@ -43,6 +43,9 @@ from streamfit.spec import DEFAULT_ALPHA, DEFAULT_ETA0, DEFAULT_POWER_T
 DEFAULT_CHUNK_ROWS = 50_000
 # Smallest chunk worth a task when chunks are split further to use every core.
 MIN_CHUNK_ROWS = 2_000
+# Most chunks per pass: beyond this, chunks grow instead. Bounds the range partitions,
+# the per-segment counts gathered on the driver and the per-chunk broadcast tables.
+MAX_CHUNKS = 100_000
 # Segment summaries folded on the driver at most; beyond, an ordered tree scan runs in Spark.
 LOCAL_FOLD_LIMIT = 4096
 # Summaries composed per group at each level of the tree scan.
@@ -185,8 +188,8 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
         return FitResult(spark.createDataFrame([], _BATCH_SCHEMA), start, None, [], [],
                          settings, n_features, batch_col, order_cols)
 
-    n_chunks = max(1, math.ceil(n / chunk_rows),
-                   min(2 * spark.sparkContext.defaultParallelism, math.ceil(n / MIN_CHUNK_ROWS)))
+    n_chunks = min(MAX_CHUNKS, max(1, math.ceil(n / chunk_rows),
+                                   min(2 * spark.sparkContext.defaultParallelism, math.ceil(n / MIN_CHUNK_ROWS))))
     checkpoint_root(spark)
     ranged = (keyed.repartitionByRange(n_chunks, "__batch", *order_cols)
               .sortWithinPartitions("__batch", *order_cols)
@@ -208,7 +211,8 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     n_parts = ranged.rdd.getNumPartitions()
     first_t = [chunk_first_t.get(i, 0) for i in range(n_parts)]
 
-    summaries = _segment_summaries(ranged, first_t, settings, n_features, order_cols)
+    first_t_bc = spark.sparkContext.broadcast(first_t)
+    summaries = _segment_summaries(ranged, first_t_bc, settings, n_features, order_cols)
     k = n_features + 1
     seg_index = {(c, b): i for i, (c, b, _, _) in enumerate(segments)}
 
@@ -249,32 +253,57 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
                      batch_col, order_cols)
 
 
-def _partition_frame(batches, order_cols) -> pd.DataFrame | None:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return None
-    pdf = pd.concat(frames, ignore_index=True)
-    return pdf.sort_values(["__batch", *order_cols], kind="mergesort", ignore_index=True)
+def _ordered_segments(batches, order_cols):
+    """Yield (batch, rows) runs of a partition whose rows arrive sorted by (batch, order).
 
-
-def _segment_summaries(ranged: DataFrame, first_t: list[int], settings: SGDSettings,
+    Arrow batches are consumed one at a time, so memory stays bounded by one
+    batch however large the chunk. The order is checked as rows stream by; a
+    partition that arrives out of order fails rather than training wrongly.
+    """
+    keys = ["__batch", *order_cols]
+    last_key = None
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        if len(keys) == 1:
+            ok = pdf["__batch"].is_monotonic_increasing
+        else:
+            ok = pd.MultiIndex.from_frame(pdf[keys]).is_monotonic_increasing
+        first_key = tuple(pdf[k].iloc[0] for k in keys)
+        if not ok or (last_key is not None and first_key < last_key):
+            raise RuntimeError("training rows arrived out of order within a chunk")
+        last_key = tuple(pdf[k].iloc[-1] for k in keys)
+        b = pdf["__batch"].to_numpy()
+        cuts = np.flatnonzero(b[1:] != b[:-1]) + 1
+        for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(b)]):
+            part = pdf.iloc[lo:hi]
+            x = np.vstack(part["__x"].to_numpy()).astype(float)
+            y = part["__y"].to_numpy(dtype=float)
+            yield int(b[lo]), x, y
+
+
+def _segment_summaries(ranged: DataFrame, first_t_bc, settings: SGDSettings,
                        n_features: int, order_cols: tuple[str, ...]) -> DataFrame:
     from pyspark import TaskContext
 
     def summarize(batches):
-        pdf = _partition_frame(batches, order_cols)
-        if pdf is None:
-            return
         part = TaskContext.get().partitionId()
-        t = first_t[part]
+        t = first_t_bc.value[part]
+        current, m, n = None, None, 0
         out = []
-        for b, grp in pdf.groupby("__batch", sort=True):
-            x = np.vstack(grp["__x"].to_numpy()).astype(float)
-            y = grp["__y"].to_numpy(dtype=float)
-            m = chunk_map(x, y, t, settings)
-            out.append((part, int(b), len(grp), m.ravel().tolist()))
-            t += len(grp)
-        yield pd.DataFrame(out, columns=["chunk", "batch", "n", "m"])
+        for b, x, y in _ordered_segments(batches, order_cols):
+            if b != current:
+                if current is not None:
+                    out.append((part, current, n, m.ravel().tolist()))
+                current, m, n = b, None, 0
+            piece = chunk_map(x, y, t, settings)
+            m = piece if m is None else compose(m, piece)
+            n += len(y)
+            t += len(y)
+        if current is not None:
+            out.append((part, current, n, m.ravel().tolist()))
+        if out:
+            yield pd.DataFrame(out, columns=["chunk", "batch", "n", "m"])
 
     return ranged.drop("__chunk").mapInPandas(
         summarize, "chunk int, batch long, n long, m array<double>")
@@ -363,30 +392,29 @@ def prequential_errors(fit: FitResult) -> DataFrame:
     order_cols = fit.order_cols
     from pyspark import TaskContext
 
+    first_t_bc = fit.rows.sparkSession.sparkContext.broadcast(first_t)
+    starts_bc = fit.rows.sparkSession.sparkContext.broadcast(starts)
+
     def replay(batches):
-        pdf = _partition_frame(batches, order_cols)
-        if pdf is None:
-            return
         part = TaskContext.get().partitionId()
-        t = first_t[part]
-        theta = np.asarray(starts[part], dtype=float)
+        t = first_t_bc.value[part]
+        theta = np.asarray(starts_bc.value[part], dtype=float)
         k = theta.shape[0]
-        out = []
-        for b, grp in pdf.groupby("__batch", sort=True):
-            x = np.vstack(grp["__x"].to_numpy()).astype(float)
-            y = grp["__y"].to_numpy(dtype=float)
-            sse = 0.0
-            shrink = np.ones(k)
+        totals: dict[int, list] = {}
+        shrink = np.ones(k)
+        for b, x, y in _ordered_segments(batches, order_cols):
+            acc = totals.setdefault(b, [0, 0.0])
             for i in range(len(y)):
                 t += 1
                 eta = settings.eta0 / float(t) ** settings.power_t
                 xt = np.append(x[i], 1.0)
                 g = float(theta @ xt) - y[i]
-                sse += g * g
+                acc[1] += g * g
                 shrink[:-1] = 1.0 - settings.alpha * eta
                 theta = shrink * theta - eta * g * xt
-            out.append((int(b), len(y), sse))
-        yield pd.DataFrame(out, columns=["batch", "n", "sse"])
+            acc[0] += len(y)
+        if totals:
+            yield pd.DataFrame([(b, n, e) for b, (n, e) in totals.items()], columns=["batch", "n", "sse"])
 
     per_seg = fit.rows.drop("__chunk").mapInPandas(replay, spark_schema)
     return (per_seg.groupBy("batch")
