@@ -165,12 +165,18 @@ _BATCH_SCHEMA = T.StructType([
 def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
                 n_features: int, features_col: str = "features", label_col: str = "label",
                 settings: SGDSettings = SGDSettings(), start: LinearState | None = None,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS, check_finite: bool = True) -> FitResult:
+                chunk_rows: int = DEFAULT_CHUNK_ROWS, check_finite: bool = True,
+                keep=None) -> FitResult:
     """One sequential SGD pass over `df`, batches in ascending `batch_col` (a long).
 
     Within a batch rows are taken in `order_cols` order (unique keys give a fully
     determined order). Returns the model after every batch. Raises ValueError
     when a model turns non-finite, so nothing non-finite is ever committed.
+
+    `keep`, a boolean column over `df`, selects the rows to train on. It is
+    computed alongside the other columns and applied to the materialized rows,
+    so the optimizer cannot push it into a derivation of `df` where shared
+    subexpressions would be evaluated again for every row.
     """
     spark = df.sparkSession
     start = start or LinearState.zero(n_features)
@@ -178,13 +184,15 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     # Persisted so that counting, sampling the range bounds and checkpointing
     # compute (decode, parse) the input once; the checkpoint then cuts the lineage.
     from streamfit.sources.tables import spread_narrow
-    keyed = spread_narrow(df.select(F.col(batch_col).cast("long").alias("__batch"),
-                                    *[F.col(c) for c in order_cols],
-                                    F.col(features_col).alias("__x"),
-                                    F.col(label_col).cast("double").alias("__y"))).persist()
+    cols = [F.col(batch_col).cast("long").alias("__batch"), *[F.col(c) for c in order_cols],
+            F.col(features_col).alias("__x"), F.col(label_col).cast("double").alias("__y")]
+    if keep is not None:
+        cols.append(F.coalesce(keep, F.lit(False)).alias("__keep"))
+    materialized = spread_narrow(df.select(*cols)).persist()
+    keyed = materialized if keep is None else materialized.filter("__keep").drop("__keep")
     n = keyed.count()
     if n == 0:
-        keyed.unpersist()
+        materialized.unpersist()
         return FitResult(spark.createDataFrame([], _BATCH_SCHEMA), start, None, [], [],
                          settings, n_features, batch_col, order_cols)
 
@@ -194,7 +202,7 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     ranged = (keyed.repartitionByRange(n_chunks, "__batch", *order_cols)
               .sortWithinPartitions("__batch", *order_cols)
               .checkpoint(eager=True))
-    keyed.unpersist()
+    materialized.unpersist()
     ranged = ranged.withColumn("__chunk", F.spark_partition_id())
 
     seg_counts = (ranged.groupBy("__chunk", "__batch").count()

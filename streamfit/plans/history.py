@@ -22,8 +22,13 @@ def history_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_cells(cells: DataFrame, spec: FeatureSpec = VEHICLE) -> DataFrame:
-    """Type every cell by name; unreadable cells become null, nothing is dropped."""
-    return cells.select("file_name", "line_no", *typed_cells(spec))
+    """Type every cell by name; unreadable cells become null, nothing is dropped.
+
+    The typed record is flattened through a generator, so a later filter on
+    the typed fields cannot be pushed into the parse and each cell is parsed once.
+    """
+    typed = F.inline(F.array(F.struct(*typed_cells(spec))))
+    return cells.select("file_name", "line_no", typed)
 
 
 def parse_history_csv(spark: SparkSession, root: str) -> DataFrame:

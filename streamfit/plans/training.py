@@ -23,13 +23,13 @@ def rmse_after_each_batch(records: DataFrame, *, batch_col: str = "batch", seq_c
     field or a non-finite number), have no place in the pass and are not used.
     """
     from streamfit.operators.records import is_training_row
-    records = records.filter(F.col(batch_col).isNotNull() & F.col(seq_col).isNotNull() & is_training_row(spec))
+    usable = F.col(batch_col).isNotNull() & F.col(seq_col).isNotNull() & is_training_row(spec)
     rows = records.select(F.col(batch_col).cast("long").alias("batch"), F.col(seq_col).alias("seq"),
                           feature_array(spec).alias("features"),
-                          F.col(spec.label).cast("double").alias("label"))
+                          F.col(spec.label).cast("double").alias("label"), usable.alias("usable"))
     kw = {} if chunk_rows is None else {"chunk_rows": chunk_rows}
     fit = fit_ordered(rows, batch_col="batch", order_cols=["seq"], n_features=spec.n_features,
-                      settings=settings, **kw)
+                      settings=settings, keep=F.col("usable"), **kw)
     return batch_rmse(fit).select("batch", F.round("rmse", 4).alias("rmse"))
 
 
