@@ -136,10 +136,11 @@ def apply_map(m: np.ndarray, theta: np.ndarray) -> np.ndarray:
 class FitResult:
     """Models after each batch of one ordered pass.
 
-    `batches` has one row per batch with rows: batch, n_rows, rows_seen,
-    weights, intercept. `rows` holds the checkpointed training rows with their
-    `chunk` and `segment_start` (the state just before each segment) is kept to
-    replay the pass, for instance to measure test-then-train error.
+    `batches` has one row per batch: batch, n_rows, rows_seen, weights,
+    intercept. `rows` holds the checkpointed training rows; with the first t
+    and the starting state of every chunk it lets the pass be replayed, for
+    instance to measure test-then-train error. `scaling` (centers and scales of
+    the leading features) is applied to every row before it is used.
     """
 
     batches: DataFrame
@@ -151,6 +152,22 @@ class FitResult:
     n_features: int
     batch_col: str
     order_cols: tuple[str, ...]
+    scaling: tuple[list[float], list[float]] | None = None
+
+
+@dataclass
+class OrderedRows:
+    """Training rows cut into bounded, checkpointed chunks in (batch, order) order.
+
+    `segments` lists (chunk, batch, rows) in pass order. One preparation serves
+    any number of passes with different settings.
+    """
+
+    rows: DataFrame
+    segments: list[tuple[int, int, int]]
+    n_parts: int
+    batch_col: str
+    order_cols: tuple[str, ...]
 
 
 _BATCH_SCHEMA = T.StructType([
@@ -162,28 +179,23 @@ _BATCH_SCHEMA = T.StructType([
 ])
 
 
-def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
-                n_features: int, features_col: str = "features", label_col: str = "label",
-                settings: SGDSettings = SGDSettings(), start: LinearState | None = None,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS, check_finite: bool = True,
-                keep=None) -> FitResult:
-    """One sequential SGD pass over `df`, batches in ascending `batch_col` (a long).
-
-    Within a batch rows are taken in `order_cols` order (unique keys give a fully
-    determined order). Returns the model after every batch. Raises ValueError
-    when a model turns non-finite, so nothing non-finite is ever committed.
+def prepare_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
+                    features_col: str = "features", label_col: str = "label",
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS, keep=None) -> OrderedRows | None:
+    """Cut `df` into chunks for an ordered pass; None when no row is kept.
 
+    Batches run in ascending `batch_col` (a long); within a batch rows are taken
+    in `order_cols` order (unique keys give a fully determined order).
     `keep`, a boolean column over `df`, selects the rows to train on. It is
     computed alongside the other columns and applied to the materialized rows,
     so the optimizer cannot push it into a derivation of `df` where shared
     subexpressions would be evaluated again for every row.
     """
+    from streamfit.sources.tables import spread_narrow
     spark = df.sparkSession
-    start = start or LinearState.zero(n_features)
     order_cols = tuple(order_cols)
     # Persisted so that counting, sampling the range bounds and checkpointing
     # compute (decode, parse) the input once; the checkpoint then cuts the lineage.
-    from streamfit.sources.tables import spread_narrow
     cols = [F.col(batch_col).cast("long").alias("__batch"), *[F.col(c) for c in order_cols],
             F.col(features_col).alias("__x"), F.col(label_col).cast("double").alias("__y")]
     if keep is not None:
@@ -193,9 +205,7 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     n = keyed.count()
     if n == 0:
         materialized.unpersist()
-        return FitResult(spark.createDataFrame([], _BATCH_SCHEMA), start, None, [], [],
-                         settings, n_features, batch_col, order_cols)
-
+        return None
     n_chunks = min(MAX_CHUNKS, max(1, math.ceil(n / chunk_rows),
                                    min(2 * spark.sparkContext.defaultParallelism, math.ceil(n / MIN_CHUNK_ROWS))))
     checkpoint_root(spark)
@@ -204,23 +214,56 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
               .checkpoint(eager=True))
     materialized.unpersist()
     ranged = ranged.withColumn("__chunk", F.spark_partition_id())
-
     seg_counts = (ranged.groupBy("__chunk", "__batch").count()
                   .orderBy("__batch", "__chunk").collect())
+    segments = [(int(r["__chunk"]), int(r["__batch"]), int(r["count"])) for r in seg_counts]
+    return OrderedRows(ranged, segments, ranged.rdd.getNumPartitions(), batch_col, order_cols)
+
+
+def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
+                n_features: int, features_col: str = "features", label_col: str = "label",
+                settings: SGDSettings = SGDSettings(), start: LinearState | None = None,
+                chunk_rows: int = DEFAULT_CHUNK_ROWS, check_finite: bool = True,
+                keep=None) -> FitResult:
+    """One sequential SGD pass over `df` (see `prepare_ordered` for the order).
+
+    Returns the model after every batch. Raises ValueError when a model turns
+    non-finite, so nothing non-finite is ever committed.
+    """
+    prepared = prepare_ordered(df, batch_col=batch_col, order_cols=order_cols, features_col=features_col,
+                               label_col=label_col, chunk_rows=chunk_rows, keep=keep)
+    return fold_ordered(prepared, df.sparkSession, n_features=n_features, settings=settings, start=start,
+                        check_finite=check_finite, batch_col=batch_col, order_cols=tuple(order_cols))
+
+
+def fold_ordered(prepared: OrderedRows | None, spark: SparkSession, *, n_features: int,
+                 settings: SGDSettings = SGDSettings(), start: LinearState | None = None,
+                 check_finite: bool = True, scaling: tuple[Sequence[float], Sequence[float]] | None = None,
+                 batch_col: str = "batch", order_cols: tuple[str, ...] = ()) -> FitResult:
+    """Run one pass over prepared rows with the given settings and optional feature scaling.
+
+    `scaling` = (centers, scales) replaces each of the leading features by
+    (x - center) / scale before it is used.
+    """
+    start = start or LinearState.zero(n_features)
+    scaling = None if scaling is None else ([float(v) for v in scaling[0]], [float(v) for v in scaling[1]])
+    if prepared is None:
+        return FitResult(spark.createDataFrame([], _BATCH_SCHEMA), start, None, [], [],
+                         settings, n_features, batch_col, order_cols, scaling)
+    ranged, order_cols = prepared.rows, prepared.order_cols
     # First t of each chunk: rows before it in (batch, chunk) order, plus the warm start.
     chunk_first_t: dict[int, int] = {}
     t = int(start.rows_seen)
     segments = []
-    for r in seg_counts:
-        c, b, cnt = int(r["__chunk"]), int(r["__batch"]), int(r["count"])
+    for c, b, cnt in prepared.segments:
         chunk_first_t.setdefault(c, t)
         segments.append((c, b, t, cnt))
         t += cnt
-    n_parts = ranged.rdd.getNumPartitions()
+    n_parts = prepared.n_parts
     first_t = [chunk_first_t.get(i, 0) for i in range(n_parts)]
 
     first_t_bc = spark.sparkContext.broadcast(first_t)
-    summaries = _segment_summaries(ranged, first_t_bc, settings, n_features, order_cols)
+    summaries = _segment_summaries(ranged, first_t_bc, settings, n_features, order_cols, scaling)
     k = n_features + 1
     seg_index = {(c, b): i for i, (c, b, _, _) in enumerate(segments)}
 
@@ -258,7 +301,26 @@ def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     final = LinearState(np.asarray(final_theta[:-1]), float(final_theta[-1]), int(segments[-1][2] + segments[-1][3]))
     batches = spark.createDataFrame(rows_out, _BATCH_SCHEMA)
     return FitResult(batches, final, ranged, first_t, chunk_start_theta, settings, n_features,
-                     batch_col, order_cols)
+                     prepared.batch_col, order_cols, scaling)
+
+
+def _scale_rows(x: np.ndarray, scaling) -> np.ndarray:
+    if scaling is None:
+        return x
+    c, s = scaling
+    x = x.copy()
+    p = len(c)
+    x[:, :p] = (x[:, :p] - np.asarray(c)) / np.asarray(s)
+    return x
+
+
+def _scaled_features(scaling, n: int):
+    """The `__x` column with the leading features scaled, as a native expression."""
+    if scaling is None:
+        return F.col("__x")
+    c, s = scaling
+    return F.array(*[((F.col("__x").getItem(i) - F.lit(c[i])) / F.lit(s[i])) if i < len(c)
+                     else F.col("__x").getItem(i) for i in range(n)])
 
 
 def _ordered_segments(batches, order_cols):
@@ -291,7 +353,7 @@ def _ordered_segments(batches, order_cols):
 
 
 def _segment_summaries(ranged: DataFrame, first_t_bc, settings: SGDSettings,
-                       n_features: int, order_cols: tuple[str, ...]) -> DataFrame:
+                       n_features: int, order_cols: tuple[str, ...], scaling=None) -> DataFrame:
     from pyspark import TaskContext
 
     def summarize(batches):
@@ -300,6 +362,7 @@ def _segment_summaries(ranged: DataFrame, first_t_bc, settings: SGDSettings,
         current, m, n = None, None, 0
         out = []
         for b, x, y in _ordered_segments(batches, order_cols):
+            x = _scale_rows(x, scaling)
             if b != current:
                 if current is not None:
                     out.append((part, current, n, m.ravel().tolist()))
@@ -377,7 +440,8 @@ def batch_rmse(fit: FitResult) -> DataFrame:
     if fit.rows is None:
         return fit.batches.withColumn("rmse", F.lit(None).cast("double"))
     models = fit.batches.withColumnRenamed("batch", "__batch")
-    pred = linear_prediction(F.col("__x"), F.col("weights"), F.col("intercept"), fit.n_features)
+    x = _scaled_features(fit.scaling, fit.n_features)
+    pred = linear_prediction(x, F.col("weights"), F.col("intercept"), fit.n_features)
     err = (fit.rows.join(models.select("__batch", "weights", "intercept"), "__batch")
            .groupBy("__batch")
            .agg(F.sqrt(F.avg(F.pow(pred - F.col("__y"), 2))).alias("rmse")))
@@ -398,6 +462,7 @@ def prequential_errors(fit: FitResult) -> DataFrame:
     starts = fit.chunk_start_theta
     settings = fit.settings
     order_cols = fit.order_cols
+    scaling = fit.scaling
     from pyspark import TaskContext
 
     first_t_bc = fit.rows.sparkSession.sparkContext.broadcast(first_t)
@@ -411,6 +476,7 @@ def prequential_errors(fit: FitResult) -> DataFrame:
         totals: dict[int, list] = {}
         shrink = np.ones(k)
         for b, x, y in _ordered_segments(batches, order_cols):
+            x = _scale_rows(x, scaling)
             acc = totals.setdefault(b, [0, 0.0])
             for i in range(len(y)):
                 t += 1

@@ -75,16 +75,22 @@ def _first_file_stats(spark, root: str, spec: FeatureSpec):
 
 
 def step_size_sweep(spark, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
-    """Final in-sample RMSE of four training settings: eta0 0.01 and 0.001, raw or standardized."""
+    """Final in-sample RMSE of four training settings: eta0 0.01 and 0.001, raw or standardized.
+
+    The rows are chunked and checkpointed once; the four passes reuse them,
+    standardizing inside the pass where asked.
+    """
+    from streamfit.operators.sgd import fold_ordered, prepare_ordered
     center, scale = _first_file_stats(spark, root, spec)
+    rows = _history(spark, root, spec).withColumn("batch", F.lit(0).cast("long"))
+    order = ("file_name", "line_no")
+    prepared = prepare_ordered(rows, batch_col="batch", order_cols=order)
     out = []
     for eta0 in (0.01, 0.001):
         for standardized in (False, True):
-            c = s = None
-            if standardized and center is not None:
-                c = F.array(*[F.lit(v) for v in center])
-                s = F.array(*[F.lit(v) for v in scale])
-            fit = fit_history(spark, root, spec=spec, settings=SGDSettings(eta0=eta0), center=c, scale=s)
+            scaling = (center, scale) if standardized and center is not None else None
+            fit = fold_ordered(prepared, spark, n_features=spec.n_features, settings=SGDSettings(eta0=eta0),
+                               scaling=scaling, batch_col="batch", order_cols=order)
             r = batch_rmse(fit).first()
             out.append((eta0, standardized, 0 if r is None else int(r["rows_seen"]),
                         None if r is None else float(r["rmse"])))

@@ -178,3 +178,23 @@ def test_partial_fit_predict_and_rmse_helpers(spark):
     assert got["n_rows"] == 50 and got["rmse"] == pytest.approx(np.sqrt(np.mean((pred - y) ** 2)), rel=1e-10)
     vec = spark.createDataFrame([(Vectors.sparse(3, [1], [2.0]),)], ["v"]).select(to_dense(F.col("v"))).first()[0]
     assert vec == [0.0, 2.0, 0.0]
+
+
+def test_scaled_fold_equals_fitting_scaled_rows(spark):
+    from streamfit.operators.sgd import fold_ordered, prepare_ordered
+    x, y, order, batch = _rows(80, seed=31, batches=3)
+    s = SGDSettings(eta0=0.05)
+    center, scale = [0.3, -0.2], [2.0, 0.5]
+    xs = x.copy()
+    xs[:, :2] = (xs[:, :2] - center) / scale
+    prepared = prepare_ordered(_df(spark, x, y, order, batch), batch_col="batch", order_cols=["k"], chunk_rows=11)
+    fit = fold_ordered(prepared, spark, n_features=3, settings=s, scaling=(center, scale), order_cols=("k",))
+    want = _sequential_by_batch(xs, y, order, batch, s)
+    got = {r["batch"]: r for r in batch_rmse(fit).collect()}
+    for b, (theta, _) in want.items():
+        assert np.allclose(got[b]["weights"] + [got[b]["intercept"]], theta, rtol=1e-10, atol=1e-10)
+        sel = batch == b
+        pred = xs[sel] @ theta[:-1] + theta[-1]
+        assert got[b]["rmse"] == pytest.approx(np.sqrt(np.mean((pred - y[sel]) ** 2)), rel=1e-10)
+    pre = {r["batch"]: r for r in prequential_errors(fit).collect()}
+    assert set(pre) == set(want)
