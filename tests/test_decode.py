@@ -130,3 +130,40 @@ def test_decode_feed_lines_and_connection_summary(spark, root):
             c["n"], c["empty"], c["bad"], c["err"], c["last"][1])
     relayed = feed.relay_feed_to_topic(spark, root).count()
     assert relayed == sum(c["n"] - c["empty"] - c["bad"] for c in by_conn.values())
+
+
+WIRE_CASES = [
+    # Message values made up for the test, one per wire rule.
+    ('{"Engine_Size": 1.5, "Cylinders": 4, "Fuel_Consumption_City": 8.0, "Fuel_Consumption_Hwy": 6.0, '
+     '"Fuel_Consumption_Comb": 7.0, "CO2_Emissions": 150.0, "Fuel_Type_D": true, "Fuel_Type_E": false, '
+     '"Fuel_Type_N": false, "Fuel_Type_X": false, "Fuel_Type_Z": false, "Make": "x"}', "training"),
+    ('  {"Engine_Size": "NaN", "Fuel_Type_D": true}\n', "incomplete"),
+    ('{"Engine_Size": "Infinity", "Fuel_Type_D": true}', "incomplete"),
+    ('{"Engine_Size": Infinity, "Cylinders": 4, "Fuel_Consumption_City": 8.0, "Fuel_Consumption_Hwy": 6.0, '
+     '"Fuel_Consumption_Comb": 7.0, "CO2_Emissions": 150.0, "Fuel_Type_D": true, "Fuel_Type_E": false, '
+     '"Fuel_Type_N": false, "Fuel_Type_X": false, "Fuel_Type_Z": false}', "non_finite"),
+    ('{"Engine_Size": "1.5", "Fuel_Type_D": 1}', "unreadable"),
+    ('{"engine_size": 1.5, "Fuel_Type_D": "true"}', "unreadable"),
+    ('{"error": "feed failed"}', "unreadable"),
+    ('{"record": {"Engine_Size": 1.5}}', "unreadable"),
+    ('[{"Engine_Size": 1.5}]', "unreadable"),
+    ('﻿{"Engine_Size": 1.5}', "unreadable"),
+    ('{"Engine_Size": 1.5', "unreadable"),
+    ('{"Engine_Size": 1.5} trailing', "unreadable"),
+    ("\t\t", "blank"),
+    ("", "blank"),
+    (None, "blank"),
+]
+
+
+def test_wire_rules_on_built_values(spark):
+    from streamfit.operators.records import decode_outcome
+    from tests.python_decoder import decode_text, outcome
+    df = spark.createDataFrame([(i, None if v is None else v.encode("utf-8")) for i, (v, _) in enumerate(WIRE_CASES)],
+                               "offset long, value binary").withColumn("partition", F.lit(0))
+    decoded = decode_messages(df, ("partition", "offset"), keep_text=True)
+    got = {r["offset"]: r for r in decoded.withColumn("outcome", decode_outcome(F.col("__text"))).collect()}
+    for i, (value, want) in enumerate(WIRE_CASES):
+        assert got[i]["outcome"] == want == outcome(None if value is None else value.encode("utf-8")), value
+        rec = decode_text(value)
+        assert all(same(got[i][f], rec[f]) for f in FIELDS), value
