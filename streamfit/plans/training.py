@@ -136,13 +136,31 @@ def prequential_rmse_by_day(spark, root: str) -> DataFrame:
 
 
 def standardized_training_by_day(spark, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
-    """Train by day with the numeric features standardized by statistics frozen from the first day."""
-    from streamfit.plans.topic import feature_standardization_stats
-    stats = feature_standardization_stats(spark, root).orderBy("position").collect()
-    center = [float(r["center"]) for r in stats]
-    scale = [float(r["scale"]) for r in stats]
+    """Train by day with the numeric features standardized by statistics frozen from the first day.
+
+    The topic is decoded and chunked once; the first day's means and
+    population deviations (a zero deviation counts as 1.0) come from the
+    checkpointed rows, and the pass standardizes each row as it trains.
+    """
+    from streamfit.operators.sgd import fold_ordered, prepare_ordered
+    order = ("timestamp", "partition", "offset")
+    prepared = prepare_ordered(_topic_by_day(spark, root, spec), batch_col="batch", order_cols=order)
+    n_num = len(spec.numeric)
+    if prepared is None:
+        return spark.createDataFrame(
+            [], "day date, n_rows long, rows_seen long, rmse double, center array<double>, "
+                "scale array<double>, weights array<double>, intercept double")
+    first = min(b for _, b, _ in prepared.segments)
+    x = F.col("__x")
+    stats = (prepared.rows.filter(F.col("__batch") == F.lit(first))
+             .agg(*[F.avg(x.getItem(i)).alias(f"c{i}") for i in range(n_num)],
+                  *[F.stddev_pop(x.getItem(i)).alias(f"s{i}") for i in range(n_num)]).first())
+    center = [float(stats[f"c{i}"]) for i in range(n_num)]
+    scale = [float(stats[f"s{i}"]) if stats[f"s{i}"] != 0 else 1.0 for i in range(n_num)]
+    fit = fold_ordered(prepared, spark, n_features=spec.n_features, scaling=(center, scale),
+                       batch_col="batch", order_cols=order)
     c = F.array(*[F.lit(v) for v in center])
     s = F.array(*[F.lit(v) for v in scale])
-    res = _with_day(batch_rmse(fit_topic_by_day(spark, root, spec=spec, center=c, scale=s)))
+    res = _with_day(batch_rmse(fit))
     return res.select("day", "n_rows", "rows_seen", "rmse", c.alias("center"), s.alias("scale"),
                       "weights", "intercept")
