@@ -1,11 +1,15 @@
 """Idempotent landing of clean topic records into a day-partitioned table.
 
-Each micro-batch is written to a staging folder together with its
-per-partition progress (highest offset landed), then renamed to
-`commit=<query id>-<batch id>`; the rename publishes data and progress at
-once. A replayed micro-batch finds its commit folder and does nothing; a new
-run over a replayed topic drops every offset at or below the landed progress
-of its partition. Rows are unique on (partition, offset) within a batch.
+Each micro-batch is written to a staging folder together with the
+cumulative per-partition progress (highest offset landed so far), then
+renamed to `commit=<sequence>-<query id>-<batch id>`; the rename publishes
+data and progress at once. A batch reads only the latest commit's small
+progress table, however long the stream has run. A replayed micro-batch
+finds its commit folder and does nothing; a new run over a replayed topic
+drops every offset at or below the landed progress of its partition. Rows are
+unique on (partition, offset) within a batch. Like a topic consumer, this
+assumes each partition's offsets arrive in increasing order across
+micro-batches.
 """
 
 from __future__ import annotations
@@ -32,24 +36,27 @@ class TopicLander:
         self.checkpoint = checkpoint
         self.spec = spec
 
-    def progress(self, spark: SparkSession) -> DataFrame | None:
+    def commits(self, spark: SparkSession) -> list[str]:
+        """Names of the published commit folders, in commit order."""
         fs, root, _ = _fs(spark, self.table)
-        if not fs.exists(root) or not [s for s in fs.listStatus(root) if s.getPath().getName().startswith("commit=")]:
-            return None
-        return (spark.read.parquet(f"{self.table}/commit=*/_progress")
-                .groupBy("partition").agg(F.max("offset").alias("__landed")))
+        if not fs.exists(root):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(root)
+                      if st.isDirectory() and st.getPath().getName().startswith("commit="))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from streamfit.streaming.runner import checkpoint_query_id
         spark = batch.sparkSession
         qid = checkpoint_query_id(spark, self.checkpoint)
-        name = f"commit={qid}-{batch_id:012d}"
-        fs, target, jvm = _fs(spark, f"{self.table}/{name}")
-        if fs.exists(target):
+        suffix = f"-{qid}-{batch_id:012d}"
+        names = self.commits(spark)
+        if any(n.endswith(suffix) for n in names):
             return
+        seq = int(names[-1].split("=", 1)[1].split("-", 1)[0]) + 1 if names else 0
+        landed = (spark.read.parquet(f"{self.table}/{names[-1]}/_progress").withColumnRenamed("offset", "__landed")
+                  if names else None)
         rows = training_rows(decode_messages(batch, ("partition", "offset", "timestamp"), self.spec), self.spec)
         rows = rows.dropDuplicates(["partition", "offset"])
-        landed = self.progress(spark)
         if landed is not None:
             rows = (rows.join(landed, "partition", "left")
                     .filter(F.col("__landed").isNull() | (F.col("offset") > F.col("__landed")))
@@ -57,11 +64,15 @@ class TopicLander:
         rows = rows.withColumn("day", utc_day(F.col("timestamp"))).persist()
         staging = f"{self.table}/_staging-{qid}-{batch_id:012d}"
         rows.write.mode("overwrite").partitionBy("day").parquet(staging)
-        (rows.groupBy("partition").agg(F.max("offset").alias("offset"))
-         .write.mode("overwrite").parquet(f"{staging}/_progress"))
+        progress = rows.groupBy("partition").agg(F.max("offset").alias("offset"))
+        if landed is not None:
+            progress = (progress.unionByName(landed.withColumnRenamed("__landed", "offset"))
+                        .groupBy("partition").agg(F.max("offset").alias("offset")))
+        progress.write.mode("overwrite").parquet(f"{staging}/_progress")
         rows.unpersist()
+        fs, target, jvm = _fs(spark, f"{self.table}/commit={seq:012d}{suffix}")
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-            raise OSError(f"could not publish {name}")
+            raise OSError(f"could not publish commit {seq}")
 
 
 def read_landed(spark: SparkSession, table: str, spec: FeatureSpec = VEHICLE) -> DataFrame:

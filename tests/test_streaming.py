@@ -124,3 +124,19 @@ def test_refreshing_scores_equal_pinned_on_a_fixed_store(spark, sf0001):
     want = {(r["partition"], r["offset"]): r["prediction"]
             for r in streams.score_topic_stream_pinned(spark, sf0001).collect()}
     assert got == want
+
+
+def test_landing_over_several_batches_then_a_full_replay(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/topic")
+    msgs = _split_topic(spark, sf0001, work)
+    table = f"{work}/landed"
+    land_stream(read_topic_table(spark, f"{work}/topic", streaming=True, max_files_per_trigger=1),
+                table, f"{work}/ckpt1")
+    fs_names = sorted(n for n in os.listdir(table) if n.startswith("commit="))
+    assert len(fs_names) == 3
+    n = read_landed(spark, table).count()
+    land_stream(read_topic_table(spark, f"{work}/topic", streaming=True), table, f"{work}/ckpt2")
+    again = read_landed(spark, table)
+    assert again.count() == n == training_rows(decode_messages(msgs, ("partition", "offset"))).count()
+    assert again.select("partition", "offset").distinct().count() == n
