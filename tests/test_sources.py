@@ -77,3 +77,19 @@ def test_metrics_file_reads_two_arrays_and_tolerates_absence(spark):
     with open(f"{folder}/empty.json", "w") as f:
         f.write('{"batch": [], "rmse": []}')
     assert read_metrics_file(spark, f"{folder}/empty.json").count() == 0
+
+
+def test_ndjson_export_keeps_line_order_across_part_files(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ndjson"
+    lines = history.export_history_ndjson(spark, sf001, out)
+    want = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        want.setdefault(r["file_name"], []).append(r["line"])
+    for name, expected in want.items():
+        folder = os.path.join(out, f"file_name={name}")
+        parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+        got = []
+        for part in parts:
+            with open(os.path.join(folder, part), encoding="utf-8") as f:
+                got.extend(f.read().splitlines())
+        assert got == expected
