@@ -70,8 +70,8 @@ class _Powers:
         return cls.up, cls.down
 
 
-def _hash_piece(data: np.ndarray, first: np.ndarray, a: Alphabet) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and start bytes of the words in `data`; `first` holds the offsets at which texts begin."""
+def _hash_piece(data: np.ndarray, first: np.ndarray, a: Alphabet, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, start bytes and hashed beginnings of the words in `data`; `first` holds the offsets at which texts begin."""
     inside = a.inside[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -85,7 +85,11 @@ def _hash_piece(data: np.ndarray, first: np.ndarray, a: Alphabet) -> tuple[np.nd
     up, down = _Powers.get(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(a.value[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[end + 1] - sums[start]) * down[start]), start
+    short = np.zeros((len(stems), len(start)), np.uint64)
+    for row, size in zip(short, stems):
+        longer = np.flatnonzero(end + 1 - start > size)
+        row[longer] = mix((sums[start[longer] + size] - sums[start[longer]]) * down[start[longer]] + np.uint64(size))
+    return mix((sums[end + 1] - sums[start]) * down[start]), start, short
 
 
 @dataclass(frozen=True)
@@ -96,6 +100,8 @@ class Slice:
     hi: int
     words: np.ndarray
     bounds: np.ndarray
+    #: For each size asked for, the hashes of the words' first bytes; 0 for words that aren't longer.
+    stems: np.ndarray
 
     def left(self) -> np.ndarray:
         """For each word, how many words its text has from there on."""
@@ -106,7 +112,7 @@ class Slice:
         return np.searchsorted(self.bounds, places, side="right") - 1 + self.lo
 
 
-def hashed_words(texts: pa.Array, alphabet: Alphabet) -> Iterator[Slice]:
+def hashed_words(texts: pa.Array, alphabet: Alphabet, stems: tuple[int, ...] = ()) -> Iterator[Slice]:
     """Hash the words of every text; a null text has none. One text is never split between slices."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     n = len(texts)
@@ -119,7 +125,7 @@ def hashed_words(texts: pa.Array, alphabet: Alphabet) -> Iterator[Slice]:
     while lo < n:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + SLICE_BYTES, side="right")) - 1)
         part, first = data[offsets[lo]:offsets[hi]], offsets[lo:hi] - offsets[lo]
-        hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        hashes, starts, short, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((len(stems), 0), np.uint64)], 0
         while at < len(part):
             end = min(len(part), at + SLICE_BYTES)
             if end < len(part):  # one long text: cut it where a word ends
@@ -128,12 +134,13 @@ def hashed_words(texts: pa.Array, alphabet: Alphabet) -> Iterator[Slice]:
                     at_end, end = end, min(len(part), end + SLICE_BYTES)
                     gap = np.flatnonzero(~alphabet.inside[part[at_end:end]]) + (at_end - at)
                 end = at + int(gap[-1]) + 1 if len(gap) else len(part)
-            h, s = _hash_piece(part[at:end], first[first >= at] - at, alphabet)
+            h, s, begun = _hash_piece(part[at:end], first[first >= at] - at, alphabet, stems)
             hashes.append(h)
             starts.append(s + at)
+            short.append(begun)
             at = end
         bounds = np.searchsorted(np.concatenate(starts), np.append(first, len(part)))
-        yield Slice(lo, hi, np.concatenate(hashes), bounds)
+        yield Slice(lo, hi, np.concatenate(hashes), bounds, np.concatenate(short, axis=1))
         lo = hi
 
 
