@@ -21,9 +21,9 @@ from streamfit.llm.documents import identified
 from streamfit.sources.tables import read_table
 
 #: Cells for each of the three hashes: of the fingerprint, and of the tables tried one after the other.
-CELLS, TRIED = 8, (8, 32, 256)
+CELLS, TRIED = 8, (8, 16, 64, 512)
 #: Digests that one small table gets on average.
-PER_TABLE = 6
+PER_TABLE = 3
 
 
 def paragraphs(text: Column) -> Column:
@@ -32,8 +32,9 @@ def paragraphs(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _cell(digest: Column, i: int, width: int) -> Column:
-    return F.shiftrightunsigned(digest, 20 + 12 * i).bitwiseAND(F.lit(width - 1)).cast("int") + i * width
+def _slot(digest: Column, i: int, width: int) -> Column:
+    """The digest's cell among the `width` cells of hash `i`."""
+    return F.shiftrightunsigned(digest, 20 + 12 * i).bitwiseAND(F.lit(width - 1).cast("long"))
 
 
 def _check(digest: Column) -> Column:
@@ -47,10 +48,13 @@ def _struct(n: Column, digests: Column, checks: Column) -> Column:
 def table(digests: Column, width: int) -> Column:
     """The cells of the digests' lookup table."""
     zero = _struct(F.lit(0), F.lit(0), F.lit(0))
-    add = lambda i: lambda a, d: F.when(
-        F.when(i < width, _cell(d, 0, width)).when(i < 2 * width, _cell(d, 1, width)).otherwise(_cell(d, 2, width)) == i,
-        _struct(a["n"] + 1, a["d"].bitwiseXOR(d), a["c"].bitwiseXOR(_check(d)))).otherwise(a)
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * width - 1)), lambda i: F.aggregate(digests, zero, add(i)))
+    slots = F.sequence(F.lit(0).cast("long"), F.lit(width - 1).cast("long"))
+
+    def third(h: int) -> Column:
+        add = lambda i: lambda a, d: F.when(_slot(d, h, width) == i, _struct(a["n"] + 1, a["d"].bitwiseXOR(d), a["c"].bitwiseXOR(_check(d)))).otherwise(a)
+        return F.transform(slots, lambda i: F.aggregate(digests, zero, add(i)))
+
+    return F.concat(*map(third, range(3)))
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -61,7 +65,7 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def _peeled(cells: Column, rounds: Column, width: int) -> Column:
     """The number of digests recovered from subtracted tables; null if some can't be."""
     def take(state: Column, bare: Column) -> Column:
-        own = F.array(*[_cell(bare["d"], i, width) for i in range(3)])
+        own = F.array(*[(_slot(bare["d"], i, width) + i * width).cast("int") for i in range(3)])
         left = lambda own: F.transform(state["cells"], lambda c, i: F.when(
             F.array_contains(own, i), _struct(c["n"] - bare["n"], c["d"].bitwiseXOR(bare["d"]), c["c"].bitwiseXOR(bare["c"]))).otherwise(c))
         return F.struct(_bound(own, left).alias("cells"), (state["found"] + 1).alias("found"))
@@ -110,7 +114,9 @@ def with_next(docs: DataFrame) -> DataFrame:
     each range is also sent to the range before it.
     """
     spark = docs.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
+    # Several ranges for each task even out what the tasks get; the number is fixed, as the work is in the texts, not in their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * tasks
     cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 10 * parts)).first()[0] or [0]))
     wide = math.isqrt(len(cuts)) + 1
     groups = [cuts[i:i + wide] for i in range(0, len(cuts), wide)]
@@ -125,7 +131,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     sent = F.broadcast(spark.createDataFrame(ahead, "doc_id long, range int"))
     heads = docs.where(F.col("doc_id").isin([i for i, _ in ahead])).join(sent, "doc_id").select("doc_id", "text", "range", F.lit(True).alias("sent"))
     rows = ranged.select("doc_id", "text", "range", F.lit(False).alias("sent")).unionAll(heads)
-    return rows.withColumn("next_text", F.lead("text").over(Window.partitionBy("range").orderBy("sent", "doc_id"))).where("NOT sent").select("doc_id", "text", "next_text")
+    return rows.repartition(tasks, "range").withColumn("next_text", F.lead("text").over(Window.partitionBy("range").orderBy("sent", "doc_id"))).where("NOT sent").select("doc_id", "text", "next_text")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:

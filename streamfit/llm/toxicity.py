@@ -18,7 +18,7 @@ from streamfit.llm.words import PLAIN, hashed_words, mix, sequences, signed
 from streamfit.sources.tables import read_table
 
 #: The model is fitted on at most so many labelled documents, taken in the order of a hash of their ids.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 5_000
 #: A word is looked at if so many of those documents, and such a share of them, use it.
 LEAST_DOCUMENTS, LEAST_SHARE = 5, 0.002
 #: Standard deviations by which a word must tell more than chance.
