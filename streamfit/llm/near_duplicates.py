@@ -28,6 +28,8 @@ SAMPLES = ROWS * BANDS
 SKETCH_WORDS = 8
 #: Pairs whose sketches put them this far below the wanted similarity are not looked at further.
 MARGIN = 0.15
+#: Times that what is left over is compared with single members of the large groups, before it is with all.
+TURNS = 2
 
 _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _XOR, _TIMES = _seeds[:SAMPLES].astype(np.uint32)[:, None], (_seeds[SAMPLES:].astype(np.uint32) | np.uint32(1))[:, None]
@@ -126,19 +128,29 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     heads = buckets.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
     first = alike(buckets.join(heads, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct())
-    likeliest = first.groupBy("a").agg(F.max_by("b", "likeness").alias("b"))
-    links = confirmed(likeliest).checkpoint()
-    groups = components(links)
-
-    placed = buckets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    shares = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("share"))
-    mixed = shares.groupBy("band").agg(F.max_by("component", "share").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("band", "largest")
-    several = placed.join(mixed, "band")
-    # Every pair of groups in a band has a side outside the largest group, so only those rows are matched with all.
-    outside = several.where("component <> largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("group_a"))
-    across = outside.join(several.select("band", F.col("doc_id").alias("b"), F.col("component").alias("group_b"), "largest"), "band")
-    across = across.where("group_a <> group_b AND (group_b = largest OR a < b)").select("a", "b").distinct()
-    more = confirmed(alike(across))
+    likeliest = lambda pairs: pairs.groupBy("a").agg(F.max_by("b", "likeness").alias("b"))
+    links = confirmed(likeliest(first)).checkpoint()
+
+    def several_groups() -> DataFrame:
+        """The rows of bands in which more than one group meets, with the largest of them."""
+        placed = buckets.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        shares = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("share"))
+        mixed = shares.groupBy("band").agg(F.max_by("component", "share").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("band", "largest")
+        return placed.join(mixed, "band").checkpoint()
+
+    for turn in range(TURNS):
+        # Documents outside their bands' largest groups meet one member of each, another one every time.
+        several = several_groups()
+        member = several.where("component = largest").groupBy("band").agg(F.max_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("b"))
+        met = several.where("component <> largest").join(member, "band").select(F.col("doc_id").alias("a"), "b").distinct()
+        links = links.unionAll(confirmed(likeliest(alike(met)))).checkpoint()
+
+    # Every other pair of groups has a side outside the band's largest group, so only those rows are matched with all.
+    several = several_groups().join(sketches, "doc_id")
+    outside = several.where("component <> largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("sketch").alias("x"))
+    across = outside.join(several.select("band", F.col("doc_id").alias("b"), F.col("component").alias("group_b"), "largest", F.col("sketch").alias("y")), "band")
+    across = across.where("group_a <> group_b AND (group_b = largest OR a < b)").where(_similarity("x", "y") >= percent / 100 - MARGIN)
+    more = confirmed(across.select("a", "b").distinct())
 
     all_groups = components(links.unionAll(more).unionAll(copies))
     joined = signed_docs.select("doc_id", "n_shingles").join(all_groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

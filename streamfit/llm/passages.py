@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamfit.llm.documents import identified
 from streamfit.llm.words import SPACED, Slice, hashed_words, lowest_places, mix, sequences, signed
+from streamfit.session import checkpoint_root
 from streamfit.sources.tables import read_table
 
 WINDOW = 20
@@ -134,9 +135,13 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     and rows that repeat an id count as one document, so exact repeats of a row get the same result.
     """
     docs = identified(docs)
+    checkpoint_root(docs.sparkSession)
     blocks = docs.mapInArrow(_index(window), "doc_id long, anchor long, block long")
-    firsts = blocks.groupBy("anchor", "block").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    factors = blocks.join(firsts.where("copies > 1"), ["anchor", "block"]).where("doc_id > first_id").select("doc_id", F.col("block").alias("known"))
+    repeated = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
+    # Most anchors occur once; what follows needs only the others.
+    shared = blocks.join(repeated, "anchor").select("doc_id", "anchor", "block").checkpoint()
+    firsts = shared.groupBy("anchor", "block").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    factors = shared.join(firsts.where("copies > 1"), ["anchor", "block"]).where("doc_id > first_id").select("doc_id", F.col("block").alias("known"))
 
     varied = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
     edges = firsts.join(varied, "anchor").groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_list("block").alias("edges"))
