@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamfit.spec import VEHICLE, FeatureSpec
 
@@ -47,13 +48,23 @@ def decode_record(text: Column, spec: FeatureSpec = VEHICLE) -> Column:
     Jackson accepts the quoted strings "Infinity", "+NaN" and the like for
     doubles; those fields are set to null so that only the quoted "NaN" counts.
     """
-    parsed = F.from_json(text, spec.record_schema())
-    return F.when(looks_like_object(text), parsed)
+    return parse_object(text, spec.record_schema())
+
+
+def parse_object(text: Column, schema: T.DataType) -> Column:
+    """`text` parsed once as `schema` if it is exactly one JSON object, else null.
+
+    The text is read as the first element of an array that ends with a null, so
+    anything after the object breaks the array or changes its length.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    only = F.transform(F.array(elements), lambda e: F.when(F.size(e) == 2, F.get(e, F.lit(0))))
+    return F.when(looks_like_object(text), F.get(only, F.lit(0)))
 
 
 def _quoted_special(text: Column, name: str) -> Column:
-    # The field's value token is a quoted string other than "NaN".
-    return text.rlike('"' + name + r'"\s*:\s*"(?!NaN")')
+    # The field's value is a quoted string other than "NaN", or a bare token such as +INF that isn't JSON's.
+    return text.rlike('"' + name + r'"\s*:\s*("(?!NaN")|\+|-?INF)')
 
 
 def record_fields(struct: Column, text: Column, spec: FeatureSpec = VEHICLE) -> list[Column]:

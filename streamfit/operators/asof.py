@@ -1,8 +1,8 @@
 """As-of lookup: for each left row, the right row current at its time.
 
 Both sides are merged into one time-ordered sequence and cut into balanced,
-contiguous ranges by range partitioning (so a burst of rows at one time does
-not overload a task). Inside a range a window carries the latest right key
+contiguous ranges by range partitioning. Left rows at one time are spread by a
+hash of their columns, so a burst does not overload a task. Inside a range a window carries the latest right key
 forward; across ranges a small per-range table carries the latest key of all
 earlier ranges. No pairs of rows are formed and nothing is broadcast blindly.
 """
@@ -38,7 +38,7 @@ def asof_key(left: DataFrame, left_time: str, right: DataFrame, right_time: str,
     n_ranges = max(1, math.ceil(n / range_rows), min(2 * spark.sparkContext.defaultParallelism,
                                                        math.ceil(n / 5_000)))
     checkpoint_root(spark)
-    ranged = (events.repartitionByRange(n_ranges, "__t", "__side", "__key")
+    ranged = (events.repartitionByRange(n_ranges, "__t", "__side", "__key", F.xxhash64("__row"))
               .withColumn("__range", F.spark_partition_id()).checkpoint(eager=True))
     inside = Window.partitionBy("__range").orderBy("__t", "__side", "__key").rowsBetween(
         Window.unboundedPreceding, 0)

@@ -191,7 +191,6 @@ def prepare_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
     so the optimizer cannot push it into a derivation of `df` where shared
     subexpressions would be evaluated again for every row.
     """
-    from streamfit.sources.tables import spread_narrow
     spark = df.sparkSession
     order_cols = tuple(order_cols)
     # Persisted so that counting, sampling the range bounds and checkpointing
@@ -200,7 +199,7 @@ def prepare_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
             F.col(features_col).alias("__x"), F.col(label_col).cast("double").alias("__y")]
     if keep is not None:
         cols.append(F.coalesce(keep, F.lit(False)).alias("__keep"))
-    materialized = spread_narrow(df.select(*cols)).persist()
+    materialized = df.select(*cols).persist()
     keyed = materialized if keep is None else materialized.filter("__keep").drop("__keep")
     n = keyed.count()
     if n == 0:
@@ -434,15 +433,16 @@ def _scan_maps(spark: SparkSession, maps: DataFrame, theta0: np.ndarray, k: int)
 def batch_rmse(fit: FitResult) -> DataFrame:
     """In-sample error of each batch's model on that batch's rows (after the update).
 
-    Joins the per-batch models back to the checkpointed rows and aggregates
-    natively: batch, n_rows, rows_seen, rmse, weights, intercept.
+    Broadcasts the models, one row for each batch the driver has just fitted, so
+    the checkpointed rows stay where they are, and aggregates natively: batch,
+    n_rows, rows_seen, rmse, weights, intercept.
     """
     if fit.rows is None:
         return fit.batches.withColumn("rmse", F.lit(None).cast("double"))
     models = fit.batches.withColumnRenamed("batch", "__batch")
     x = _scaled_features(fit.scaling, fit.n_features)
     pred = linear_prediction(x, F.col("weights"), F.col("intercept"), fit.n_features)
-    err = (fit.rows.join(models.select("__batch", "weights", "intercept"), "__batch")
+    err = (fit.rows.join(F.broadcast(models.select("__batch", "weights", "intercept")), "__batch")
            .groupBy("__batch")
            .agg(F.sqrt(F.avg(F.pow(pred - F.col("__y"), 2))).alias("rmse")))
     return (fit.batches.join(err.withColumnRenamed("__batch", "batch"), "batch")

@@ -58,6 +58,21 @@ def write_atomically(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise OSError(f"could not publish {path}")
 
 
+def replace_json_file(df: DataFrame, path: str) -> None:
+    """Write `df` as one JSON file and rename it over `path`, so readers see the old or the new file."""
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    df.coalesce(1).write.json(staging)
+    fs, folder, jvm = _fs(spark, staging)
+    part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    option = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(folder.toUri() if folder.toUri().getScheme() else fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(part, fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), options)
+    fs.delete(folder, True)
+
+
 class ModelStore:
     """A folder of committed model versions (`<path>/version=N/`)."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfit.functions.json_codec import looks_like_object
+from streamfit.functions.json_codec import parse_object
 from streamfit.operators.records import decode_text_column, is_training_row
 from streamfit.session import work_path
 from streamfit.sources.tables import read_table
@@ -44,7 +44,7 @@ def decode_feed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def readable_object(line: F.Column) -> F.Column:
     """The line parsed as one JSON object of any keys (NaN and infinities allowed), else null."""
-    return F.when(looks_like_object(line), F.from_json(line, _ANY_OBJECT))
+    return parse_object(line, _ANY_OBJECT)
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from streamfit.sources.tables import read_table, read_table_stream, table_path
 from streamfit.streaming.landing import land_stream, read_landed
 from streamfit.streaming.monitors import messages_per_window, requests_per_window
 from streamfit.streaming.runner import read_latest_complete, run_available, write_complete_table
-from streamfit.streaming.scoring import PinnedScorer
+from streamfit.streaming.scoring import PinnedScorer, ScoringSink
 from streamfit.streaming.trainer import train_stream
 
 
@@ -50,28 +50,32 @@ def request_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def score_topic_stream_pinned(spark: SparkSession, root: str) -> DataFrame:
     """Score the topic's training rows as a stream with the model pinned at start."""
     scorer = PinnedScorer(lambda: read_table(spark, root, "model_versions"))
-    scored = scorer.score_topic(topic_stream(spark, root))
     base = work_path(spark, "pinned-scores")
-    run_available(scored.writeStream.format("parquet").option("path", f"{base}/out"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    run_available(topic_stream(spark, root).writeStream.foreachBatch(ScoringSink(scorer, f"{base}/out")), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out/batch=*")
+
+
+#: Keeps the microseconds of message times.
+_ARCHIVE = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def archive_topic(messages: DataFrame, out: str, checkpoint: str):
-    """Archive raw message text, one line per message, in text files per partition.
+    """Archive raw message text with its offset and time as JSON lines, in a folder per partition.
 
     The file sink's commit log makes the archive exactly-once: a restart from
-    the checkpoint resumes without writing a line twice.
+    the checkpoint resumes without writing a line twice. Line breaks inside a
+    message are escaped, so each message stays one line.
     """
-    lines = archive_lines(messages).select("partition", "line")
-    return run_available(lines.writeStream.format("text").partitionBy("partition").option("path", out),
-                         checkpoint)
+    return run_available(archive_lines(messages).writeStream.format("json").options(**_ARCHIVE).partitionBy("partition")
+                         .option("path", out), checkpoint)
 
 
 def archive_topic_ndjson(spark: SparkSession, root: str) -> DataFrame:
-    """Archive the topic as text files per partition; returns the archived lines with their keys."""
+    """Archive the topic as JSON lines per partition; returns the rows read back from the archive."""
     base = work_path(spark, "topic-archive")
     archive_topic(topic_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
-    return archive_lines(read_topic_table(spark, table_path(root, TOPIC_TABLE)))
+    columns = archive_lines(read_topic_table(spark, table_path(root, TOPIC_TABLE)))
+    return spark.read.schema(columns.schema).options(**_ARCHIVE).json(f"{base}/out").select(columns.columns)
 
 
 def land_topic_records(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +103,7 @@ def score_topic_stream_refreshing(spark: SparkSession, root: str) -> DataFrame:
     next micro-batch; with an unchanging store this equals the pinned scorer.
     Refuses to start when the store is empty.
     """
-    from streamfit.streaming.scoring import RefreshingScorer
     base = work_path(spark, "refreshing-scores")
-    sink = RefreshingScorer(lambda: read_table(spark, root, "model_versions"), f"{base}/out")
+    sink = ScoringSink(PinnedScorer(lambda: read_table(spark, root, "model_versions")), f"{base}/out", refresh=True)
     run_available(topic_stream(spark, root).writeStream.foreachBatch(sink), f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out/batch=*")

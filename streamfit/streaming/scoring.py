@@ -34,14 +34,20 @@ class PinnedScorer:
                            m.predict(self.spec).alias("prediction"))
 
 
-class RefreshingScorer:
-    """A foreachBatch sink that scores each micro-batch with the newest stored version."""
+class ScoringSink:
+    """A foreachBatch sink that scores each micro-batch with the scorer's model of that moment.
 
-    def __init__(self, versions_loader, out: str, spec: FeatureSpec = VEHICLE):
-        self.scorer = PinnedScorer(versions_loader, spec)
+    `scorer.reload()` thus changes the model of a running stream from its next
+    micro-batch on; with `refresh` the sink reloads before every one.
+    """
+
+    def __init__(self, scorer: PinnedScorer, out: str, refresh: bool = False):
+        self.scorer = scorer
         self.out = out.rstrip("/")
+        self.refresh = refresh
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.scorer.reload()
+        if self.refresh:
+            self.scorer.reload()
         (self.scorer.score_topic(batch).write.mode("overwrite")
          .parquet(f"{self.out}/batch={batch_id:012d}"))
