@@ -30,6 +30,8 @@ SKETCH_WORDS = 8
 MARGIN = 0.15
 #: Times that what is left over is compared with single members of the large groups, before it is with all.
 TURNS = 2
+#: Tables of at most so many pairs (16 bytes each) are broadcast.
+BROADCAST_PAIRS = 2_000_000
 
 _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _XOR, _TIMES = _seeds[:SAMPLES].astype(np.uint32)[:, None], (_seeds[SAMPLES:].astype(np.uint32) | np.uint32(1))[:, None]
@@ -122,9 +124,12 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         return both.select("a", "b", _similarity("x", "y").alias("likeness")).where(F.col("likeness") >= percent / 100 - MARGIN)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough."""
-        with_a = pairs.select("a", "b").join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        return with_a.join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(_confirm(k, percent), "a long, b long").distinct()
+        """The pairs whose full sets are similar enough; only the texts of pairs are moved."""
+        pairs = pairs.select("a", "b").checkpoint()
+        sized = F.broadcast if pairs.count() <= BROADCAST_PAIRS else lambda ids: ids
+        with_a = docs.withColumnsRenamed({"doc_id": "a", "text": "text_a"}).join(sized(pairs), "a")
+        with_b = docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}).join(sized(pairs.select("b").distinct()), "b", "left_semi")
+        return with_a.join(with_b, "b").mapInArrow(_confirm(k, percent), "a long, b long").distinct()
 
     heads = buckets.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
     first = alike(buckets.join(heads, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct())
