@@ -113,8 +113,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     # Only what later steps compare is stored: the texts themselves are read again where needed.
     signed_docs = docs.mapInArrow(_signatures(k), "doc_id long, n_shingles long, set_key long, bands array<long>, sketch array<long>").checkpoint()
     equal = signed_docs.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("rep"))
-    copies = signed_docs.join(equal, ["set_key", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
-    reps = signed_docs.join(equal.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Of documents with equal sets, only the one with the smallest id is compared with others.
+    reps = signed_docs.join(equal.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "bands", "sketch").checkpoint()
     sketches = reps.select("doc_id", "sketch")
     buckets = reps.select("doc_id", F.explode("bands").alias("band"))
 
@@ -134,11 +134,15 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     heads = buckets.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
     first = alike(buckets.join(heads, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct())
     likeliest = lambda pairs: pairs.groupBy("a").agg(F.max_by("b", "likeness").alias("b"))
-    links = confirmed(likeliest(first)).checkpoint()
+    groups = components(confirmed(likeliest(first)))
+
+    def joined_by(links: DataFrame) -> DataFrame:
+        """The groups after `links` are added to them."""
+        return components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(links))
 
     def several_groups() -> DataFrame:
         """The rows of bands in which more than one group meets, with the largest of them."""
-        placed = buckets.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        placed = buckets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         shares = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("share"))
         mixed = shares.groupBy("band").agg(F.max_by("component", "share").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("band", "largest")
         return placed.join(mixed, "band").checkpoint()
@@ -148,18 +152,19 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         several = several_groups()
         member = several.where("component = largest").groupBy("band").agg(F.max_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("b"))
         met = several.where("component <> largest").join(member, "band").select(F.col("doc_id").alias("a"), "b").distinct()
-        links = links.unionAll(confirmed(likeliest(alike(met)))).checkpoint()
+        groups = joined_by(confirmed(likeliest(alike(met))))
 
     # Every other pair of groups has a side outside the band's largest group, so only those rows are matched with all.
     several = several_groups().join(sketches, "doc_id")
     outside = several.where("component <> largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("sketch").alias("x"))
     across = outside.join(several.select("band", F.col("doc_id").alias("b"), F.col("component").alias("group_b"), "largest", F.col("sketch").alias("y")), "band")
     across = across.where("group_a <> group_b AND (group_b = largest OR a < b)").where(_similarity("x", "y") >= percent / 100 - MARGIN)
-    more = confirmed(across.select("a", "b").distinct())
+    groups = joined_by(confirmed(across.select("a", "b").distinct()))
 
-    all_groups = components(links.unionAll(more).unionAll(copies))
-    joined = signed_docs.select("doc_id", "n_shingles").join(all_groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
+    placed = equal.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("set_key", "n_shingles", F.coalesce("component", "rep").alias("component"))
+    joined = signed_docs.select("doc_id", "n_shingles", "set_key").join(placed, ["set_key", "n_shingles"], "left")
+    component = F.coalesce("component", "doc_id")
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
