@@ -132,7 +132,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         return with_a.join(with_b, "b").mapInArrow(_confirm(k, percent), "a long, b long").distinct()
 
     heads = buckets.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    first = alike(buckets.join(heads, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct())
+    # Most bands have one document; from here on only the others matter.
+    shared = buckets.join(heads.select("band", "b"), "band").checkpoint()
+    first = alike(shared.where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct())
     likeliest = lambda pairs: pairs.groupBy("a").agg(F.max_by("b", "likeness").alias("b"))
     groups = components(confirmed(likeliest(first)))
 
@@ -142,7 +144,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     def several_groups() -> DataFrame:
         """The rows of bands in which more than one group meets, with the largest of them."""
-        placed = buckets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        placed = shared.select("band", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         shares = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("share"))
         mixed = shares.groupBy("band").agg(F.max_by("component", "share").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("band", "largest")
         return placed.join(mixed, "band").checkpoint()
