@@ -9,6 +9,8 @@ from streamfit.session import checkpoint_root
 
 #: Graphs of at most so many links are looked up in a broadcast table (16 bytes a node); larger ones are shuffled.
 BROADCAST_LINKS = 1_000_000
+#: Links for one task; small graphs thus take few tasks and leave few shuffle files.
+TASK_LINKS = 50_000
 
 
 def _toward_smallest(links: DataFrame, all_neighbours: bool, small: bool) -> DataFrame:
@@ -38,6 +40,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         new = stars.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state or not new[0]:
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("component"))
+            return stars.coalesce(1 + new[0] // TASK_LINKS).select(F.col("a").alias("id"), F.col("b").alias("component"))
         state, small = new, new[0] <= BROADCAST_LINKS
+        stars = stars.coalesce(1 + new[0] // TASK_LINKS)
         stars = _toward_smallest(_toward_smallest(stars, True, small), False, small).distinct().checkpoint()

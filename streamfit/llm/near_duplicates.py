@@ -6,7 +6,7 @@ in which two sketches differ how similar the sets are. Pairs that pass are confi
 
 A hot group never makes all its pairs. First each document is compared with the likeliest of its
 bands' smallest documents, which joins up most of every group. Then only bands that still hold several
-groups are looked at again, and there only pairs between different groups.
+groups are looked at again, and there only pairs between different groups that share a rare shingle.
 """
 
 from __future__ import annotations
@@ -29,9 +29,11 @@ SKETCH_WORDS = 8
 #: Pairs whose sketches put them this far below the wanted similarity are not looked at further.
 MARGIN = 0.15
 #: Times that what is left over is compared with single members of the large groups, before it is with all.
-TURNS = 2
+TURNS = 1
 #: Tables of at most so many pairs (16 bytes each) are broadcast.
 BROADCAST_PAIRS = 2_000_000
+#: Shingles are counted by so many hash values; the table of counts takes 8 bytes for each.
+COUNTERS = 1 << 18
 
 _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _XOR, _TIMES = _seeds[:SAMPLES].astype(np.uint32)[:, None], (_seeds[SAMPLES:].astype(np.uint32) | np.uint32(1))[:, None]
@@ -89,6 +91,39 @@ def _confirm(k: int, percent: int):
     return run
 
 
+def _shingle_counts(k: int):
+    """How many sets hold the shingles of each hash value, added up for each task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, shingles in _sets(batch["text"], k):
+                np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["value", "n"])
+    return run
+
+
+def _rarest(k: int, percent: int, counts):
+    """The rarest shingles of each set, one a row: `left` is how many the set has from there on.
+
+    Sets list their shingles in one common order, rare ones first. What two sets share thus stands at
+    or after the first shingle they share, which bounds their similarity. Listed are the shingles that
+    can be the first one shared with a set similar enough.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, firsts, lefts, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for i, shingles in _sets(batch["text"], k):
+                n = len(shingles)
+                order = np.argsort(counts.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
+                firsts.append(shingles[order[:n - -(-percent * n // 100) + 1]])
+                lefts.append(n - np.arange(len(firsts[-1])))
+                ids.append(np.full(len(firsts[-1]), batch["doc_id"][i].as_py(), np.int64))
+                sizes.append(np.full(len(firsts[-1]), n))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, [signed(f) for f in firsts], lefts, sizes)], ["doc_id", "shingle", "left", "size"])
+    return run
+
+
 def _similarity(x: str, y: str):
     """The estimated Jaccard similarity of two sets, from the bits in which their odd sketches differ."""
     odd = sum(F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_WORDS))
@@ -118,6 +153,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     sketches = reps.select("doc_id", "sketch")
     buckets = reps.select("doc_id", F.explode("bands").alias("band"))
 
+    def sized(ids: DataFrame, n: int) -> DataFrame:
+        return F.broadcast(ids) if n <= BROADCAST_PAIRS else ids
+
     def alike(pairs: DataFrame) -> DataFrame:
         """The pairs that their sketches let through, with the estimate."""
         both = pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x")), "a").join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y")), "b")
@@ -126,9 +164,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough; only the texts of pairs are moved."""
         pairs = pairs.select("a", "b").checkpoint()
-        sized = F.broadcast if pairs.count() <= BROADCAST_PAIRS else lambda ids: ids
-        with_a = docs.withColumnsRenamed({"doc_id": "a", "text": "text_a"}).join(sized(pairs), "a")
-        with_b = docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}).join(sized(pairs.select("b").distinct()), "b", "left_semi")
+        n = pairs.count()
+        with_a = docs.withColumnsRenamed({"doc_id": "a", "text": "text_a"}).join(sized(pairs, n), "a")
+        with_b = docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}).join(sized(pairs.select("b").distinct(), n), "b", "left_semi")
         return with_a.join(with_b, "b").mapInArrow(_confirm(k, percent), "a long, b long").distinct()
 
     heads = buckets.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -156,12 +194,18 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         met = several.where("component <> largest").join(member, "band").select(F.col("doc_id").alias("a"), "b").distinct()
         groups = joined_by(confirmed(likeliest(alike(met))))
 
-    # Every other pair of groups has a side outside the band's largest group, so only those rows are matched with all.
-    several = several_groups().join(sketches, "doc_id")
-    outside = several.where("component <> largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("sketch").alias("x"))
-    across = outside.join(several.select("band", F.col("doc_id").alias("b"), F.col("component").alias("group_b"), "largest", F.col("sketch").alias("y")), "band")
-    across = across.where("group_a <> group_b AND (group_b = largest OR a < b)").where(_similarity("x", "y") >= percent / 100 - MARGIN)
-    groups = joined_by(confirmed(across.select("a", "b").distinct()))
+    # Every other pair of groups has a side outside a band's largest group. Of those pairs, only the ones whose
+    # first shared shingle leaves room for enough others are looked at.
+    mixed = several_groups().groupBy("doc_id", "component").agg(F.max(F.col("component") != F.col("largest")).alias("outside")).checkpoint()
+    texts = docs.join(sized(mixed.select("doc_id"), mixed.count()), "doc_id", "left_semi")
+    counts = np.zeros(COUNTERS, np.int64)
+    found = texts.mapInArrow(_shingle_counts(k), "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["value"].to_numpy()] = found["n"].to_numpy()
+    rare = texts.mapInArrow(_rarest(k, percent, docs.sparkSession.sparkContext.broadcast(counts)), "doc_id long, shingle long, left long, size long").join(mixed, "doc_id").checkpoint()
+    x, y = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "left", "size", "component", "outside")]) for side in "ab")
+    across = x.where("outside_a").join(y, "shingle").where(
+        f"component_a <> component_b AND (NOT outside_b OR doc_id_a < doc_id_b) AND {100 + percent} * least(left_a, left_b) >= {percent} * (size_a + size_b)")
+    groups = joined_by(confirmed(alike(across.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())))
 
     placed = equal.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("set_key", "n_shingles", F.coalesce("component", "rep").alias("component"))
     joined = signed_docs.select("doc_id", "n_shingles", "set_key").join(placed, ["set_key", "n_shingles"], "left")
