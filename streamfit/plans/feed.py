@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamfit.functions.json_codec import parse_object
-from streamfit.operators.records import decode_text_column, is_training_row
+from streamfit.operators.records import decode_text_column, is_training_row, normalized_fields
+from streamfit.plans.topic import topic_training_rows
 from streamfit.session import work_path
 from streamfit.sources.tables import read_table
+from streamfit.spec import VEHICLE, FeatureSpec
 
 FEED_TABLE = "feed_lines"
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
@@ -81,6 +83,22 @@ def relay_feed_to_topic(spark: SparkSession, root: str, quarantine: str | None =
     return c.filter(~F.col("unreadable")).select("connection_id", "line_no", F.col("line").alias("value"))
 
 
+def find_lost_feed_records(spark: SparkSession, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """Records that the feed delivered more often than the topic holds them.
+
+    A failed send loses its record, so the topic then lacks copies. Both sides
+    are counted in one aggregation, which combines repeats before the shuffle.
+    """
+    lines = decode_feed_lines(spark, root).filter("training").select(
+        *normalized_fields(spec), F.lit(1).alias("line"), F.lit(0).alias("message"), "received_at")
+    messages = topic_training_rows(spark, root, (), spec).select(
+        *normalized_fields(spec), F.lit(0).alias("line"), F.lit(1).alias("message"), F.lit(None).cast("timestamp").alias("received_at"))
+    counts = lines.unionAll(messages).groupBy(*spec.fields).agg(
+        F.sum("line").alias("n_lines"), F.sum("message").alias("n_messages"), F.max("received_at").alias("last_received_at"))
+    return counts.filter("n_lines > n_messages").select(
+        *spec.fields, "n_lines", "n_messages", (F.col("n_lines") - F.col("n_messages")).alias("n_missing"), "last_received_at")
+
+
 # DuckDB: non-empty feed lines as stored.
 READ_FEED_LINES_SQL = ("SELECT connection_id, line_no, received_at, line FROM feed_lines "
                        "WHERE length(line) > 0")

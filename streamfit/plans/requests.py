@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from streamfit.functions.linalg import feature_array
 from streamfit.operators.asof import asof_key
-from streamfit.operators.models import require_latest
+from streamfit.operators.distributions import compare_distributions
+from streamfit.operators.models import StoredModel, require_latest
 from streamfit.operators.requests import encoded, fill_defaults, one_hot, score_encoded, validated
+from streamfit.plans.topic import topic_training_rows
 from streamfit.sources.tables import read_table
 from streamfit.spec import VEHICLE, FeatureSpec
 
@@ -53,8 +55,12 @@ def predict_requests_latest_model(spark: SparkSession, root: str, spec: FeatureS
     null prediction. The model is one row, so it enters the plan as literals.
     An empty store fails the job.
     """
-    model = require_latest(read_table(spark, root, STORE_TABLE))
-    enc = encoded(requests(spark, root), spec)
+    return score_requests(requests(spark, root), require_latest(read_table(spark, root, STORE_TABLE)), spec)
+
+
+def score_requests(reqs: DataFrame, model: StoredModel, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """Requests filled, validated, encoded and scored with one model."""
+    enc = encoded(reqs, spec)
     scored = score_encoded(enc, model.features(spec), model.weights, model.intercept, spec.n_features)
     return scored.select("request_id", F.lit(model.version).cast("long").alias("model_version"),
                          "violations", "prediction", "prediction_text")
@@ -80,6 +86,17 @@ def score_requests_as_of_model(spark: SparkSession, root: str, spec: FeatureSpec
     return scored.select("request_id", "model_version", "prediction")
 
 
+def compare_requests_with_training_data(spark: SparkSession, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """How far valid requests differ from the topic's training rows, feature by feature.
+
+    A large distance means that the model is asked about vehicles unlike those it learned from.
+    """
+    asked = encoded(requests(spark, root), spec).filter("valid").select(feature_array(spec).alias("features"))
+    learned = topic_training_rows(spark, root, (), spec).select(feature_array(spec).alias("features"))
+    return compare_distributions(asked, learned, [*spec.numeric, *spec.flags]).withColumnsRenamed(
+        {"n_left": "n_requests", "n_right": "n_training_rows", "left_mean": "request_mean", "right_mean": "training_mean"})
+
+
 def _filled_sql(spec: FeatureSpec = VEHICLE) -> str:
     cols = [f"coalesce({n}, {d}) AS {n}" for n, d in zip(spec.numeric, spec.numeric_defaults)]
     cols.append(f"coalesce({spec.category_input}, '{spec.default_category}') AS {spec.category_input}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamfit.operators.requests import validated
 from streamfit.operators.sgd import SGDSettings
 from streamfit.operators.store import ModelStore
+from streamfit.plans.requests import REQUESTS_TABLE, STORE_TABLE, score_requests
 from streamfit.plans.topic import TOPIC_TABLE, archive_lines, topic_training_flag
 from streamfit.session import work_path
 from streamfit.sources.kafka import read_topic_table
@@ -107,3 +108,17 @@ def score_topic_stream_refreshing(spark: SparkSession, root: str) -> DataFrame:
     sink = ScoringSink(PinnedScorer(lambda: read_table(spark, root, "model_versions")), f"{base}/out", refresh=True)
     run_available(topic_stream(spark, root).writeStream.foreachBatch(sink), f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out/batch=*")
+
+
+def score_requests_stream_refreshing(spark: SparkSession, root: str) -> DataFrame:
+    """Score the request stream with the newest stored version at every micro-batch.
+
+    Invalid requests keep their violations and get no prediction. Refuses to
+    start when the store is empty.
+    """
+    base = work_path(spark, "request-scores")
+    scorer = PinnedScorer(lambda: read_table(spark, root, STORE_TABLE))
+    sink = ScoringSink(scorer, f"{base}/out", refresh=True, score=score_requests)
+    stream = read_table_stream(spark, table_path(root, REQUESTS_TABLE))
+    run_available(stream.writeStream.foreachBatch(sink), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out/batch=*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +40,13 @@ class ScoringSink:
     """A foreachBatch sink that scores each micro-batch with the scorer's model of that moment.
 
     `scorer.reload()` thus changes the model of a running stream from its next
-    micro-batch on; with `refresh` the sink reloads before every one.
+    micro-batch on; with `refresh` the sink reloads before every one. `score`
+    takes a micro-batch and the model; without it batches are topic messages.
     """
 
-    def __init__(self, scorer: PinnedScorer, out: str, refresh: bool = False):
+    def __init__(self, scorer: PinnedScorer, out: str, refresh: bool = False,
+                 score: Callable[[DataFrame, StoredModel], DataFrame] | None = None):
+        self.score = score
         self.scorer = scorer
         self.out = out.rstrip("/")
         self.refresh = refresh
@@ -49,5 +54,6 @@ class ScoringSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.refresh:
             self.scorer.reload()
-        (self.scorer.score_topic(batch).write.mode("overwrite")
+        scored = self.score(batch, self.scorer.model) if self.score else self.scorer.score_topic(batch)
+        (scored.write.mode("overwrite")
          .parquet(f"{self.out}/batch={batch_id:012d}"))
