@@ -2,13 +2,16 @@
 
 Each page votes for the smallest container that still holds most of its running text, named by a
 general path of tags and classes. Pages of one host share a layout, so the path with the most votes
-is where their articles stand. Every page is then read again at its host's path; a page without such
-a container falls back on its own choice.
+is where their articles stand. It is widened to the smallest container that also holds the running
+text beside it, such as a title or a lead, unless that text is the same on all pages of the host.
+Every page is then read again at its host's path; a page without such a container gives all its
+running text.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamfit.sources.tables import read_table
 
-#: Share of a page's running text that its container must hold.
+#: Share of a page's running text that a container must hold to be the start of the search.
 MOST = 0.8
 
 #: Elements whose content is never running text.
@@ -39,6 +42,8 @@ _MARK = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 _NAME = re.compile(r"[a-z]+", re.I)
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_ARTICLE = re.compile(r"/article(?:\.[^/]*)?$")
+_VOTE = pa.schema([("host", pa.string()), ("path", pa.string()), ("wider", pa.string()), ("added", pa.int64())])
 
 
 def _is_aside(tag: str, marks: list[tuple[str, str]], attributes: str, stack: list) -> bool:
@@ -103,20 +108,36 @@ def blocks(html: str) -> Iterator[tuple[tuple[int, ...], dict[int, str], str]]:
         skipping += aside
 
 
-def best_path(html: str) -> str:
-    """The path of the smallest container that holds most of the page's running text; empty if there is none.
+def containers(html: str) -> list[tuple[str, int]]:
+    """The path of the page's main container, then those of the wider ones that hold running text beside it.
 
-    If that container is part of an `article` element, the article is taken, as its title may stand outside.
+    The main container holds most of the running text, and what stands directly in a container around
+    it, such as a title above the body of an article. An `article` element is taken whole. Each wider
+    container comes with a hash of the text that it adds; the last one holds all running text.
     """
-    held, total, paths = defaultdict(int), 0, {0: ""}
+    held, total, paths, pieces = defaultdict(int), 0, {0: ""}, []
     for around, paths, text in blocks(html):
-        size = len(text.strip())
-        total += size
-        for number in around if size else ():
-            held[number] += size
+        if text := text.strip():
+            total += len(text)
+            pieces.append((around, text))
+            for number in around:
+                held[number] += len(text)
     best = max((n for n in held if held[n] >= MOST * total), key=lambda n: (paths[n].count("/"), -n), default=0)
-    article = re.match(r".*?/article(?:\.[^/]*)?(?=/|$)", paths[best])
-    return article[0] if article else paths[best]
+    chain = next((around[:around.index(best) + 1] for around, _ in pieces if best in around), (0,))
+    chain = chain[:next((i for i, n in enumerate(chain, 1) if _ARTICLE.search(paths[n])), len(chain))]
+    common = [sum(a == b for a, b in zip(around, chain)) for around, _ in pieces]
+    depth = min((n for n, (around, _) in zip(common, pieces) if n == len(around)), default=len(chain))
+    added = defaultdict(list)
+    for n, (_, text) in zip(common, pieces):
+        if n < min(depth, len(chain)):
+            added[n].append(text)
+    wider = [(paths[chain[n - 1]], zlib.crc32("\n".join(added[n]).encode("utf-8", "replace"))) for n in sorted(added, reverse=True)]
+    return [(paths[chain[min(depth, len(chain)) - 1]], 0), *wider]
+
+
+def best_path(html: str) -> str:
+    """The path of the smallest container that holds all of the page's running text; empty if there is none."""
+    return containers(html)[-1][0]
 
 
 def text_at(html: str, path: str) -> str | None:
@@ -130,7 +151,8 @@ def text_at(html: str, path: str) -> str | None:
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array([best_path(h) for h in batch["html"].to_pylist()], pa.string())], ["host", "path"])
+        rows = [(host, found[0][0], *each) for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()) for found in [containers(html)] for each in found]
+        yield pa.RecordBatch.from_pylist([dict(zip(_VOTE.names, row)) for row in rows], schema=_VOTE)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +176,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    votes = pages.select("host", "html").mapInArrow(_votes, "host string, path string").where("path <> ''")
-    counted = votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
-    chosen = counted.groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("path"))
+    votes = pages.select("host", "html").mapInArrow(_votes, "host string, path string, wider string, added long").where("path <> ''")
+    counted = votes.groupBy("host", "path", "wider").agg(F.count(F.lit(1)).alias("n"), (F.min("added") < F.max("added")).alias("differs"))
+    # A wider container is left out only if it adds the same text to several pages.
+    holds = F.expr("wider = path OR differs OR n = 1")
+    widest = counted.groupBy("host", "path").agg(F.max(F.when(F.expr("wider = path"), F.col("n"))).alias("n"), F.min_by("wider", F.when(holds, F.length("wider"))).alias("wider"))
+    chosen = widest.groupBy("host").agg(F.max_by("wider", F.struct("n", "path")).alias("path"))
     return pages.join(chosen, "host", "left").select("page_id", "url", "html", "path").mapInArrow(_extract, "page_id long, url string, text string")
 
 

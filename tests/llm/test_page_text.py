@@ -27,3 +27,18 @@ def test_a_host_decides_where_articles_stand(spark):
     got = [(r.page_id, r.text) for r in main_texts(pages).collect()]
     assert got.count((9, "Tiny.")) == 2 and got.count((10, "")) == 1 and got.count((None, "")) == 1 and len(got) == 9
     assert main_texts(pages.limit(0)).count() == 0
+
+
+# Made-up layouts whose title and lead stand outside the body of the article.
+@pytest.mark.parametrize("layout", [
+    '<body><div class="post"><h1>{0}</h1><p>Lead {1}.</p><div class="text"><p>{2}</p></div></div></body>',
+    '<body><main><div class="top"><h1>{0}</h1></div><div class="intro">Lead {1}.</div><div class="text"><p>{2}</p></div></main></body>',
+    '<body><h1>{0}</h1><div class="intro">Lead {1}.</div><div class="text"><p>{2}</p></div></body>',
+    '<body><main><h1>{0}</h1><p>Lead {1}.</p><article><p>{2}</p></article></main><div class="box">Made with care</div></body>'])
+@pytest.mark.parametrize("n", [1, 4])
+def test_title_and_lead_outside_the_body_are_kept(spark, layout, n):
+    body = "A sentence of the article. " * 20
+    rows = [(i, f"http://b.example.com/{i}", layout.format(f"Title {i}", i, body)) for i in range(n)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    made = " Made with care" if "box" in layout and n == 1 else ""
+    assert got == {i: f"Title {i} Lead {i}. {body.strip()}{made}" for i in range(n)}
