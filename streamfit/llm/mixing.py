@@ -1,6 +1,7 @@
 """Document rates that bring a corpus to target weights of its domains.
 
-A classifier learnt from labelled documents gives each document a soft membership in every domain.
+A classifier learnt from labelled documents gives each document a soft membership in every domain; a
+document's own label, where it has one, weighs in as strong evidence.
 Projected gradient steps then fit a rate of zero or more for each document, the number of times it is
 expected in the mix, so that the domains' expected token totals match the targets. Each step reads one
 number a domain from all documents and changes all rates at once.
@@ -8,16 +9,20 @@ number a domain from all documents and changes all rates at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from streamfit.llm.documents import identified
 from streamfit.session import checkpoint_root
 from streamfit.sources.tables import read_table
 
-#: The classifier is fitted on at most so many labelled documents, taken in the order of a hash of their ids,
-TRAINING_DOCUMENTS = 4_000
+#: The classifier is fitted on at most so many labelled documents of each domain, taken in the order of a hash of their ids,
+TRAINING_DOCUMENTS = 1_000
 #: and knows at most so many words, the most frequent there.
 VOCABULARY = 50_000
+#: How far a label is trusted when the text says nothing.
+TRUST = 0.99
 #: Without targets, a domain's weight is its share of the tokens to this power, which lifts small domains.
 TEMPERING = 0.7
 STEPS, TOLERANCE = 60, 0.002
@@ -27,32 +32,37 @@ def _words(text: str) -> Column:
     return F.explode_outer(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), "[ \\n\\t\\r]"))
 
 
-def _word_scores(docs: DataFrame, labels: DataFrame) -> tuple[list[str], DataFrame]:
-    """The domains, and for each known word how much more likely each domain makes it than their mean."""
-    known = labels.where("doc_id IS NOT NULL AND domain IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("domain"))
-    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
+def _word_scores(docs: DataFrame, known: DataFrame, domains: list[str]) -> DataFrame:
+    """For each known word, how much more likely each domain makes it than their mean."""
+    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    sample = F.broadcast(known.withColumn("place", place).where(F.col("place") <= TRAINING_DOCUMENTS).drop("place"))
     words = docs.join(sample, "doc_id").select("domain", _words("text").alias("word")).where("word <> ''")
     counts = words.groupBy("word", "domain").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    totals = {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("n").alias("n")).orderBy("domain").collect()}
+    totals = dict.fromkeys(domains, 0) | {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("n").alias("n")).collect()}
     logs = [F.log((F.coalesce(F.sum(F.when(F.col("domain") == d, F.col("n"))), F.lit(0)) + 0.1) / (n + 0.1 * VOCABULARY)) for d, n in totals.items()]
     by_word = counts.groupBy("word").agg(F.sum("n").alias("n"), F.array(*logs).alias("logs")).orderBy(F.desc("n"), "word").limit(VOCABULARY)
     mean = F.aggregate("logs", F.lit(0.0), lambda a, x: a + x) / max(len(totals), 1)
-    return list(totals), by_word.select("word", *[(F.col("logs")[i] - mean).alias(f"s{i}") for i in range(len(totals))])
+    return by_word.select("word", *[(F.col("logs")[i] - mean).alias(f"s{i}") for i in range(len(totals))])
 
 
 def memberships(docs: DataFrame, labels: DataFrame) -> tuple[list[str], DataFrame]:
     """The domains in `labels` (`doc_id`, `domain`), and `doc_id`, `n_tokens` and `p0`, `p1`, ... for each document.
 
     Tokens are what stands between white space. The evidence of a text's words is divided by the root
-    of their number, so that long texts keep a soft membership.
+    of their number, so that long texts keep a soft membership. Labels of documents that aren't in
+    `docs` are ignored.
     """
     docs = identified(docs)
-    domains, scores = _word_scores(docs, labels)
+    known = labels.where("doc_id IS NOT NULL AND domain IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("domain"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    domains = [r["domain"] for r in known.select("domain").distinct().orderBy("domain").collect()]
+    scores = _word_scores(docs, known, domains)
     sums = [F.coalesce(F.sum(f"s{i}"), F.lit(0.0)).alias(f"s{i}") for i in range(len(domains))]
     tokens = F.count(F.when(F.col("word") != "", 1))
     words = docs.select("doc_id", _words("text").alias("word"))
-    scored = words.join(F.broadcast(scores), "word", "left").groupBy("doc_id").agg(tokens.alias("n_tokens"), *sums)
-    logits = [F.col(f"s{i}") / F.sqrt(F.greatest("n_tokens", F.lit(1))) for i in range(len(domains))]
+    scored = words.join(F.broadcast(scores), "word", "left").groupBy("doc_id").agg(tokens.alias("n_tokens"), *sums).join(known, "doc_id", "left")
+    told = math.log(TRUST / (1 - TRUST) * max(len(domains) - 1, 1))
+    logits = [F.col(f"s{i}") / F.sqrt(F.greatest("n_tokens", F.lit(1))) + F.when(F.col("domain") == d, told).otherwise(0.0) for i, d in enumerate(domains)]
     top = F.greatest(*logits, F.lit(-1e9)) if logits else F.lit(0.0)
     shifted = scored.select("doc_id", "n_tokens", *[F.exp(x - top).alias(f"e{i}") for i, x in enumerate(logits)])
     total = sum((F.col(f"e{i}") for i in range(len(domains))), F.lit(0.0))
@@ -67,12 +77,15 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = N
     lose tokens, so small domains are repeated and nothing is thrown away unless its domain's weight is
     0. `copies` rounds `rate` up or down by a hash of the id, so its mean is the rate.
 
-    Texts without tokens belong to all domains alike and keep a rate of 1 or so. Without labels every
+    A weight for a domain that no document is labelled with is an error. Texts without tokens or a label
+    belong to all domains alike and keep a rate of 1 or so. Without labels every
     rate is 1. Rows without an id are left out, other columns are ignored, and rows that repeat an id
     count as one document with all their tokens.
     """
     checkpoint_root(docs.sparkSession)
     domains, members = memberships(docs, labels)
+    if unknown := sorted(set(weights or {}) - set(domains)):
+        raise ValueError(f"no document is labelled with these domains that have a weight: {', '.join(unknown)}")
     members = members.checkpoint()
     parts = [F.col(f"p{i}") for i in range(len(domains))]
     held = lambda rate: [F.coalesce(F.sum(F.col("n_tokens") * p * rate), F.lit(0.0)) for p in parts]
@@ -91,7 +104,7 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = N
             rate = F.greatest(F.lit(0.0), rate + sum((p * m for p, m in zip(parts, moves)), F.lit(0.0)))
             if step % 10 == 0:  # keeps the expression short
                 members, rate = members.withColumn("rate", rate).checkpoint(), F.col("rate")
-            now = list(members.agg(*held(rate)).first())
+            now = list(members.withColumn("rate", rate).agg(*held(F.col("rate"))).first())
     rated = members.select("doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)).cast("array<string>"), F.array(*parts).cast("array<double>")).alias("memberships"), rate.alias("rate"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     return rated.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("long"))

@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from streamfit.llm.mixing import mix
 from tests.llm.rows import table
 
@@ -27,3 +29,17 @@ def test_odd_rows(spark):
     assert [r.rate for r in mix(table(spark, [None, "", "a b"]), none).collect()] == [1, 1, 1]
     some = spark.createDataFrame([(2, "x"), (2, "x"), (None, "y"), (1, None)], "doc_id long, domain string")
     assert {r.doc_id: r.n_tokens for r in mix(table(spark, [(0, None), (1, ""), (2, "a b"), (None, "c")]), some).collect()} == {0: 0, 1: 0, 2: 2}
+
+
+def test_a_domain_with_a_single_label_is_known(spark):
+    docs = spark.range(4500).selectExpr("id AS doc_id", "concat('w', id % 7) AS text")
+    rare = docs.orderBy(F.xxhash64("doc_id").desc()).first()["doc_id"]
+    labels = docs.select("doc_id", F.when(F.col("doc_id") == rare, "rare").otherwise("common").alias("domain"))
+    rows = mix(docs, labels, {"rare": 0.25, "common": 0.75}).collect()
+    assert sum(r.rate * r.memberships["rare"] for r in rows) / sum(r.rate for r in rows) == pytest.approx(0.25, abs=0.01)
+
+
+def test_a_weight_without_labels_is_an_error(spark):
+    labels = spark.createDataFrame([(0, "a"), (99, "c")], "doc_id long, domain string")
+    with pytest.raises(ValueError, match="b, c"):
+        mix(table(spark, ["x", "y"]), labels, {"a": 0.5, "b": 0.3, "c": 0.2})
