@@ -48,9 +48,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return docs.join(_sized(found.where("n_hit > 0").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, those of rarer languages repeated until the languages reach their weights."""
-    rates = mix(docs, docs.select("doc_id", F.col("lang").alias("domain")))
+def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """All documents, those of smaller sources repeated until the sources reach their weights."""
+    rates = mix(docs, docs.select("doc_id", F.col("source").alias("domain")))
     times = _sized(rates.where("copies <> 1").select(F.col("doc_id").alias("rated_id"), F.col("copies").cast("int").alias("times")))
     rows = docs.alias("docs").join(times, F.expr("docs.doc_id = rated_id"), "left")
     return rows.select("docs.*", F.explode(F.expr("array_repeat(1, coalesce(times, 1))")).alias("copy_of_row")).select(docs.columns)
@@ -65,7 +65,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_text),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("tokens", write_tokens),
 ]
 

@@ -111,6 +111,6 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = N
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How often each document should appear for the languages to reach tempered weights."""
+    """How often each document should appear for the sources to reach tempered weights."""
     docs = read_table(spark, root, "documents")
-    return mix(docs, docs.select("doc_id", F.col("lang").alias("domain")))
+    return mix(docs, docs.select("doc_id", F.col("source").alias("domain")))

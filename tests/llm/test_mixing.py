@@ -2,7 +2,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from streamfit.llm.mixing import mix
+from streamfit.llm.mixing import mix, mix_documents
 from tests.llm.rows import table
 
 # Made-up words of two domains.
@@ -43,3 +43,12 @@ def test_a_weight_without_labels_is_an_error(spark):
     labels = spark.createDataFrame([(0, "a"), (99, "c")], "doc_id long, domain string")
     with pytest.raises(ValueError, match="b, c"):
         mix(table(spark, ["x", "y"]), labels, {"a": 0.5, "b": 0.3, "c": 0.2})
+
+
+def test_sources_reach_tempered_weights(spark, tmp_path):
+    # Two thirds of the documents come from one source; the texts don't tell the sources apart.
+    rows = [(i, f"some words w{i % 5}", "en", "big" if i % 3 else f"small{i % 2}") for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    rates = {r.doc_id: r.rate for r in mix_documents(spark, str(tmp_path)).collect()}
+    share = sum(rates[i] for i, _, _, source in rows if source == "big") / sum(rates.values())
+    assert share == pytest.approx((2 / 3) ** 0.7 / ((2 / 3) ** 0.7 + 2 * (1 / 6) ** 0.7), abs=0.02)
