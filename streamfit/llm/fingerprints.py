@@ -1,13 +1,15 @@
 """Fingerprints of documents from which the differing paragraphs of two versions can be recovered.
 
 A fingerprint is an invertible Bloom lookup table. Every paragraph's digest is added to three cells,
-each holding a count, the exclusive or of its digests and that of their checks. Subtracting two tables
-cancels what both texts have. A cell left with a single digest gives it away; taking that digest out of
-its other cells bares the next one, until all differing paragraphs are known. If that gets stuck, it is
-tried again with larger tables.
-
-Digests are dealt to small tables, one for every few paragraphs, so the work grows with the text's
-length and not with its square. Everything is built from SQL functions.
+each holding a count, the exclusive or of its digests and that of their checks. A cell with a single
+digest gives it away; taking that digest out of its other cells bares the next one, until all are known.
+Subtracting two tables of one size cancels what both texts have and leaves the differing paragraphs.
+
+Digests are dealt to small tables, one for every few paragraphs, so a fingerprint grows with its text.
+A small table that doesn't give away all its digests is made wider before it is written, so every
+fingerprint can be read back whole, also beside one of another size. All sizes are powers of two, and
+cells are chosen by the digest's bits, so a larger table can be folded to a smaller one's size by adding
+cells. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from streamfit.llm.documents import identified
 from streamfit.sources.tables import read_table
 
-#: Cells for each of the three hashes: of the fingerprint, and of the tables tried one after the other.
-CELLS, TRIED = 8, (8, 16, 64, 512)
-#: Digests that one small table gets on average.
+#: Cells for each of the three hashes of a small table, tried one after the other.
+WIDTHS = (4, 8, 32, 512, 4096)
+#: Digests that one small table gets on average, at most.
 PER_TABLE = 3
+#: The columns with the digests of differing paragraphs.
+DIFFERING = ("edited_removed", "edited_added", "next_removed", "next_added")
 
 
 def paragraphs(text: Column) -> Column:
@@ -38,11 +42,11 @@ def _slot(digest: Column, i: int, width: int) -> Column:
 
 
 def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(7))
+    return F.hash(digest, F.lit(7))
 
 
 def _struct(n: Column, digests: Column, checks: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), digests.cast("long").alias("d"), checks.cast("long").alias("c"))
+    return F.struct(n.cast("int").alias("n"), digests.cast("long").alias("d"), checks.cast("int").alias("c"))
 
 
 def table(digests: Column, width: int) -> Column:
@@ -63,18 +67,18 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _peeled(cells: Column, rounds: Column, width: int) -> Column:
-    """The number of digests recovered from subtracted tables; null if some can't be."""
+    """The digests recovered from a table's cells; null if some can't be."""
     def take(state: Column, bare: Column) -> Column:
         own = F.array(*[(_slot(bare["d"], i, width) + i * width).cast("int") for i in range(3)])
         left = lambda own: F.transform(state["cells"], lambda c, i: F.when(
-            F.array_contains(own, i), _struct(c["n"] - bare["n"], c["d"].bitwiseXOR(bare["d"]), c["c"].bitwiseXOR(bare["c"]))).otherwise(c))
-        return F.struct(_bound(own, left).alias("cells"), (state["found"] + 1).alias("found"))
+            F.array_contains(own, i), _struct(c["n"] - 1, c["d"].bitwiseXOR(bare["d"]), c["c"].bitwiseXOR(bare["c"]))).otherwise(c))
+        return F.struct(_bound(own, left).alias("cells"), F.concat(state["found"], F.array(bare["d"])).alias("found"))
 
     def step(state: Column, _: Column) -> Column:
-        bare = F.get(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["c"] == _check(c["d"]))), F.lit(0))
+        bare = F.get(F.filter(state["cells"], lambda c: (c["n"] == 1) & (c["c"] == _check(c["d"]))), F.lit(0))
         return _bound(bare, lambda bare: F.when(bare.isNull(), state).otherwise(take(state, bare)))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"))
     done = lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["d"] != 0)), s["found"])
     return F.aggregate(F.when(rounds > 0, F.sequence(F.lit(1), rounds)).otherwise(F.array().cast("array<int>")), start, step, done)
 
@@ -83,28 +87,26 @@ def _dealt(digests: Column, tables: Column) -> Column:
     """The digests in `tables` squared groups; dealing twice costs each digest few comparisons."""
     numbers = F.sequence(F.lit(0).cast("long"), tables - 1)
     low = lambda d: F.pmod(d, tables)
-    high = lambda d: F.pmod(F.shiftright(d, 14), tables)
+    high = lambda d: F.pmod(F.shiftrightunsigned(d, 53), tables)
     once = F.transform(numbers, lambda i: F.filter(digests, lambda d: low(d) == i))
     return F.flatten(F.transform(once, lambda own: F.transform(numbers, lambda i: F.filter(own, lambda d: high(d) == i))))
 
 
-def likeness(a: str, b: str) -> Column:
-    """The share of paragraphs that two texts have in common, from what their tables' difference gives."""
-    tables = F.greatest(F.ceil(F.sqrt(F.greatest(F.size(a), F.size(b)) / F.lit(float(PER_TABLE)))).cast("long"), F.lit(1).cast("long"))
-
-    def differing(x: Column, y: Column) -> Column:
-        minus = lambda p, q: _struct(p["n"] - q["n"], p["d"].bitwiseXOR(q["d"]), p["c"].bitwiseXOR(q["c"]))
-        tries = [_peeled(F.zip_with(table(x, w), table(y, w), minus), F.size(x) + F.size(y), w) for w in TRIED]
-        return F.when(F.size(x) + F.size(y) == 0, 0).otherwise(F.coalesce(*tries, F.size(x) + F.size(y)))
+def written(digests: Column) -> Column:
+    """The small tables of a text's fingerprint: for each its `cells`, and `found`, the digests recovered from them."""
+    def small(own: Column, width: int) -> Column:
+        read = lambda cells: F.struct(cells.alias("cells"), _peeled(cells, F.size(own), width).alias("found"))
+        return _bound(_bound(table(own, width), read), lambda t: F.when(t["found"].isNotNull(), t))
 
-    each = _bound(tables, lambda n: F.zip_with(_dealt(F.col(a), n), _dealt(F.col(b), n), differing))
-    different, all_ = F.aggregate(each, F.lit(0), lambda n, d: n + d), F.size(a) + F.size(b)
-    return F.when(all_ == 0, 1.0).otherwise((all_ - different) / (all_ + different))
+    doublings = F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) / F.lit(float(PER_TABLE))) / 2)
+    tables = F.pow(F.lit(2.0), F.greatest(doublings, F.lit(0))).cast("long")
+    return _bound(tables, lambda n: F.transform(_dealt(digests, n), lambda own: F.coalesce(*[small(own, w) for w in WIDTHS])))
 
 
-def _written(digests: str) -> Column:
-    cell = lambda c: F.concat(F.lpad(F.hex(c["n"]), 2, "0"), F.lpad(F.hex(c["d"].bitwiseXOR(c["c"]).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
-    return F.array_join(F.transform(table(F.col(digests), CELLS), cell), "")
+def _likeness(a: str, b: str, only_a: str, only_b: str) -> Column:
+    """The share of paragraphs that two texts have in common, from their recovered digests and the differing ones."""
+    different, all_ = F.size(only_a) + F.size(only_b), F.size(a) + F.size(b)
+    return F.when(all_ == 0, 1.0).otherwise((all_ - different) / (all_ + different))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -139,7 +141,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     The edited version has the last half of the characters replaced by as many, or all, from the start
     of the next document in order of `doc_id`. Returns `doc_id`, `n_chars`, `edited_text`, `fingerprint`,
-    `edited_fingerprint`, and `near_edited` and `near_next`, the shares of common paragraphs.
+    `edited_fingerprint`, and `near_edited` and `near_next`, the shares of common paragraphs. The digests
+    of the paragraphs that differ are in `edited_removed` and `edited_added`, those that only the text or
+    only its edited version has, and likewise in `next_removed` and `next_added` for the next document.
 
     Null and empty texts have no paragraphs, and two such texts are fully alike. Rows without an id are
     left out, other columns are ignored, and rows that repeat an id follow each other.
@@ -148,12 +152,16 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     texts = with_next(docs).withColumn("edited_text", edited)
-    keys = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", paragraphs(F.col("text")).alias("own"), paragraphs(F.col("edited_text")).alias("edited"), paragraphs(F.col("next_text")).alias("next"))
-    return keys.select("doc_id", "n_chars", "edited_text", _written("own").alias("fingerprint"), _written("edited").alias("edited_fingerprint"),
-                       likeness("own", "edited").alias("near_edited"), likeness("own", "next").alias("near_next"))
+    versions = {"own": "text", "edited": "edited_text", "next": "next_text"}
+    digests = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", *[paragraphs(F.col(text)).alias(v) for v, text in versions.items()])
+    tables = digests.select("doc_id", "n_chars", "edited_text", *[written(F.col(v)).alias(v) for v in versions])
+    read = tables.select("doc_id", "n_chars", "edited_text", F.col("own.cells").alias("fingerprint"), F.col("edited.cells").alias("edited_fingerprint"), *[F.flatten(f"{v}.found").alias(v) for v in versions])
+    apart = read.select("*", *[F.array_except(a, b).alias(f"{v}_{how}") for v in ("edited", "next") for how, a, b in (("removed", "own", v), ("added", v, "own"))])
+    near = [_likeness("own", v, f"{v}_removed", f"{v}_added").alias(f"near_{v}") for v in ("edited", "next")]
+    return apart.select("doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", *near, *DIFFERING)
 
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of every document beside those of an edited version and of the next document."""
     found = fingerprints(read_table(spark, root, "documents"))
-    return found.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return found.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next", *DIFFERING)
