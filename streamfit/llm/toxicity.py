@@ -18,7 +18,7 @@ from streamfit.llm.words import PLAIN, hashed_words, mix, sequences, signed
 from streamfit.sources.tables import read_table
 
 #: The model is fitted on at most so many labelled documents, taken in the order of a hash of their ids.
-TRAINING_DOCUMENTS = 5_000
+TRAINING_DOCUMENTS = 12_000
 #: A word is looked at if so many of those documents, and such a share of them, use it.
 LEAST_DOCUMENTS, LEAST_SHARE = 5, 0.002
 #: Standard deviations by which a word must tell more than chance.
@@ -75,6 +75,13 @@ def _descend(doc: np.ndarray, word: np.ndarray, grades: np.ndarray, size: int) -
     return weights, cuts
 
 
+def _places(words: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Where those of the document's words that are among the sorted `words` stand there."""
+    at = np.searchsorted(words, row)
+    at[at == len(words)] = 0
+    return at[words[at] == row] if len(words) else at[:0]
+
+
 def fit_severity(rows: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
     """Fit on the distinct hashes of words and stems of each document and its grade from 0.
 
@@ -84,19 +91,24 @@ def fit_severity(rows: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
     """
     if not len(rows) or not grades.max() or not (grades == 0).any():
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, 20.0))
-    flat, doc = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    words, word, used = np.unique(flat, return_inverse=True, return_counts=True)
+    # Only words of documents above grade 0 can tell; the others' words are looked up one document at a time, which takes little memory.
     n, share = len(rows), (grades > 0).mean()
-    excess = np.bincount(word, (grades > 0)[doc] - share)
-    keep = (used >= max(LEAST_DOCUMENTS, LEAST_SHARE * n)) & (excess > CHANCE * np.sqrt(used * share * (1 - share)))
+    words, worse = np.unique(np.concatenate([r for r, g in zip(rows, grades) if g]), return_counts=True)
+    used = worse.copy()
+    for row, grade in zip(rows, grades):
+        if not grade:
+            used[_places(words, row)] += 1
+    keep = (used >= max(LEAST_DOCUMENTS, LEAST_SHARE * n)) & (worse - used * share > CHANCE * np.sqrt(used * share * (1 - share)))
     if not keep.any():
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, 20.0))
-    own = keep[word]
+    words = words[keep]
+    own = [_places(words, row) for row in rows]
+    doc, word = np.repeat(np.arange(n), [len(o) for o in own]), np.concatenate(own)
     if grades.max() == 1:
-        telling = np.bincount(doc[own], minlength=n)
+        telling = np.bincount(doc, minlength=n)
         grades = grades + ((grades > 0) & (telling > np.median(telling[(grades > 0) & (telling > 0)])))
-    weights, cuts = _descend(doc[own], (np.cumsum(keep) - 1)[word[own]], grades, int(keep.sum()))
-    return SeverityModel(words[keep][weights > 0], weights[weights > 0], cuts)
+    weights, cuts = _descend(doc, word, grades, len(words))
+    return SeverityModel(words[weights > 0], weights[weights > 0], cuts)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,12 +151,13 @@ def train_severity(docs: DataFrame, grades: DataFrame) -> SeverityModel:
     sample = named.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     rows = identified(docs).join(F.broadcast(sample), "doc_id").select("text", "grade").mapInArrow(_features, "grade int, least array<long>, words array<long>")
     seen, words, known = set(), [], []
-    for row in rows.toArrow().sort_by("grade").to_batches():
-        for grade, least, own in zip(row["grade"].to_pylist(), row["least"].to_pylist(), row["words"]):
-            if seen.isdisjoint(least):  # of near copies only one counts
-                words.append(own.values.to_numpy().view(np.uint64))
-                known.append(grade)
-            seen.update(least)
+    found = [row for batch in rows.toArrow().to_batches() for row in zip(batch["grade"].to_pylist(), batch["least"], batch["words"])]
+    for grade, least, own in sorted(found, key=lambda row: row[0]):
+        least = least.as_py()
+        if seen.isdisjoint(least):  # of near copies only one counts
+            words.append(own.values.to_numpy().view(np.uint64))
+            known.append(grade)
+        seen.update(least)
     return fit_severity(words, np.array(known, np.int64))
 
 

@@ -1,6 +1,9 @@
 import random
+import tracemalloc
 
-from streamfit.llm.toxicity import toxicity
+import numpy as np
+
+from streamfit.llm.toxicity import fit_severity, toxicity
 from tests.llm.rows import table
 
 
@@ -40,3 +43,14 @@ def test_odd_rows(spark):
     assert toxicity(table(spark, []), none).count() == 0
     got = toxicity(table(spark, [None, "", "a b", (None, "x"), (7, "word " * 100_000)]), none).collect()
     assert len(got) == 4 and not any(r.toxic for r in got)
+
+
+def test_fitting_takes_less_memory_than_the_words():
+    r = np.random.default_rng(2)
+    grades = (r.random(3000) < 0.1).astype(np.int64)
+    words = [np.unique(np.append(r.integers(100, 90_000, 500), r.integers(0, 20, 5) if g else [])).astype(np.uint64) for g in grades]
+    tracemalloc.start()
+    model = fit_severity(words, grades)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(range(20)) <= set(model.words.tolist()) and peak < sum(w.nbytes for w in words)
