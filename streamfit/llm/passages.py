@@ -1,4 +1,4 @@
-"""Removal of passages that an earlier document already holds, by relative Lempel-Ziv parsing.
+"""Removal of passages that an earlier document already holds, by looking up blocks of text.
 
 Each text is cut into blocks: the runs of 20-word windows whose smallest 6-word hash is the same
 occurrence. Equal windows pick equal anchors, so the blocks of the whole corpus form an index in
