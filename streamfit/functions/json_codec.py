@@ -55,11 +55,15 @@ def parse_object(text: Column, schema: T.DataType) -> Column:
     """`text` parsed once as `schema` if it is exactly one JSON object, else null.
 
     The text is read as the first element of an array that ends with a null, so
-    anything after the object breaks the array or changes its length.
+    anything after the object breaks the array or changes its length. Only a text with a closing
+    bracket could end that array itself; such a text must also fill an array of length one.
     """
+    # The length needs plain JSON, so bare tokens such as NaN are read as numbers.
+    plain = F.regexp_replace(text, "[+-]?(NaN|INF|Infinity)", "0")
+    alone = ~text.contains("]") | (F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1)
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
     only = F.transform(F.array(elements), lambda e: F.when(F.size(e) == 2, F.get(e, F.lit(0))))
-    return F.when(looks_like_object(text), F.get(only, F.lit(0)))
+    return F.when(looks_like_object(text) & alone, F.get(only, F.lit(0)))
 
 
 def _quoted_special(text: Column, name: str) -> Column:

@@ -18,7 +18,7 @@ so summaries are folded in order, never with an unordered reduce.
 
 Plan: range-partition the rows on (batch, order) into bounded contiguous
 chunks and checkpoint them, count rows per (chunk, batch) segment, give every
-chunk its first t, summarize each segment in `mapInPandas`, then fold the
+chunk its first t, summarize each segment in `mapInArrow`, then fold the
 summaries in order (on the driver when there are few, otherwise as an ordered
 tree scan in Spark). Only counts and fixed-size summaries leave the executors.
 """
@@ -31,7 +31,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,29 +97,68 @@ def sequential_fit(x: np.ndarray, y: np.ndarray, theta: np.ndarray, t0: int,
     return theta
 
 
-def chunk_map(x: np.ndarray, y: np.ndarray, t0: int, settings: SGDSettings) -> np.ndarray:
-    """The affine map of a run of rows as a k x (k+1) matrix [A | c] (k = d + 1).
+def _runs(x: np.ndarray, y: np.ndarray, t0: int, settings: SGDSettings):
+    """Rows as runs of equal length that can be stepped through side by side.
 
-    The first row is trained at t = t0 + 1; theta_out = A theta_in + c.
+    Returns inputs (run, step, k), labels, step sizes and shrink factors (run,
+    step). The last run is filled up with rows of step size 0, which change nothing.
     """
     n, d = x.shape
-    k = d + 1
-    m = np.zeros((k, k + 1))
-    m[:, :k] = np.eye(k)
-    xt = np.hstack([x, np.ones((n, 1))])
-    t = t0 + 1 + np.arange(n, dtype=float)
-    etas = settings.eta0 / t ** settings.power_t
-    shrinks = 1.0 - settings.alpha * etas
-    scale = np.ones(k)
-    for i in range(n):
-        r = xt[i] @ m
-        r[k] -= y[i]
-        scale[:d] = shrinks[i]
-        m *= scale[:, None]
-        m -= etas[i] * np.outer(xt[i], r)
+    length = max(1, math.isqrt(n) * 4 // 5)
+    runs = -(-n // length)
+    xt = np.zeros((runs * length, d + 1))
+    xt[:n, :d], xt[:n, d] = x, 1.0
+    labels, etas = np.zeros(runs * length), np.zeros(runs * length)
+    labels[:n] = y
+    etas[:n] = settings.eta0 / (t0 + 1 + np.arange(n, dtype=float)) ** settings.power_t
+    shape = (runs, length)
+    return xt.reshape(*shape, d + 1), labels.reshape(shape), etas.reshape(shape), 1.0 - settings.alpha * etas.reshape(shape)
+
+
+def _run_maps(xt: np.ndarray, y: np.ndarray, etas: np.ndarray, shrinks: np.ndarray) -> np.ndarray:
+    """The affine map of each run, computed for all runs at once."""
+    runs, length, k = xt.shape
+    m = np.zeros((runs, k, k + 1))
+    m[:, :, :k] = np.eye(k)
+    for i in range(length):
+        x = xt[:, i]
+        r = np.einsum("rk,rkj->rj", x, m)
+        r[:, k] -= y[:, i]
+        m[:, :-1] *= shrinks[:, i, None, None]
+        m -= (etas[:, i, None] * x)[:, :, None] * r[:, None, :]
     return m
 
 
+def chunk_map(x: np.ndarray, y: np.ndarray, t0: int, settings: SGDSettings) -> np.ndarray:
+    """The affine map of a run of rows as a k x (k+1) matrix [A | c] (k = d + 1).
+
+    The first row is trained at t = t0 + 1; theta_out = A theta_in + c. The rows
+    are cut into some hundred runs whose maps are computed side by side and then composed in order.
+    """
+    maps = _run_maps(*_runs(x, y, t0, settings))
+    total = maps[0]
+    for m in maps[1:]:
+        total = compose(total, m)
+    return total
+
+
+def squared_errors_before_update(x: np.ndarray, y: np.ndarray, t0: int, theta: np.ndarray,
+                                 settings: SGDSettings) -> tuple[float, np.ndarray]:
+    """The sum of squared errors of each row under the state just before its update, and the state after all rows."""
+    xt, labels, etas, shrinks = _runs(x, y, t0, settings)
+    starts = []
+    for m in _run_maps(xt, labels, etas, shrinks):
+        starts.append(theta)
+        theta = apply_map(m, theta)
+    state, total = np.array(starts), 0.0
+    for i in range(xt.shape[1]):
+        g = np.einsum("rk,rk->r", state, xt[:, i]) - labels[:, i]
+        total += float((g * g)[etas[:, i] > 0].sum())
+        state[:, :-1] *= shrinks[:, i, None]
+        state -= (etas[:, i] * g)[:, None] * xt[:, i]
+    return total, theta
+
+
 def compose(first: np.ndarray, then: np.ndarray) -> np.ndarray:
     """The map of applying `first`, then `then` (both k x (k+1))."""
     k = first.shape[0]
@@ -153,6 +193,12 @@ class FitResult:
     batch_col: str
     order_cols: tuple[str, ...]
     scaling: tuple[list[float], list[float]] | None = None
+    checkpoint: DataFrame | None = None
+
+    def release(self) -> None:
+        """Delete the checkpointed rows once nothing reads them any more."""
+        if self.checkpoint is not None:
+            delete_checkpoint(self.checkpoint)
 
 
 @dataclass
@@ -164,10 +210,11 @@ class OrderedRows:
     """
 
     rows: DataFrame
-    segments: list[tuple[int, int, int]]
+    segments: list[tuple[int, int | str, int]]
     n_parts: int
     batch_col: str
     order_cols: tuple[str, ...]
+    checkpoint: DataFrame
 
 
 _BATCH_SCHEMA = T.StructType([
@@ -179,23 +226,13 @@ _BATCH_SCHEMA = T.StructType([
 ])
 
 
-def prepare_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
-                    features_col: str = "features", label_col: str = "label",
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS, keep=None) -> OrderedRows | None:
-    """Cut `df` into chunks for an ordered pass; None when no row is kept.
-
-    Batches run in ascending `batch_col` (a long); within a batch rows are taken
-    in `order_cols` order (unique keys give a fully determined order).
-    `keep`, a boolean column over `df`, selects the rows to train on. It is
-    computed alongside the other columns and applied to the materialized rows,
-    so the optimizer cannot push it into a derivation of `df` where shared
-    subexpressions would be evaluated again for every row.
-    """
+def _in_order(df: DataFrame, first: Column, order_cols: tuple[str, ...], features_col: str, label_col: str,
+              chunk_rows: int, keep: Column | None) -> DataFrame | None:
+    """`df` sorted by `first` (as `__batch`) and `order_cols` and checkpointed in bounded chunks; None without rows."""
     spark = df.sparkSession
-    order_cols = tuple(order_cols)
     # Persisted so that counting, sampling the range bounds and checkpointing
     # compute (decode, parse) the input once; the checkpoint then cuts the lineage.
-    cols = [F.col(batch_col).cast("long").alias("__batch"), *[F.col(c) for c in order_cols],
+    cols = [first.alias("__batch"), *[F.col(c) for c in order_cols],
             F.col(features_col).alias("__x"), F.col(label_col).cast("double").alias("__y")]
     if keep is not None:
         cols.append(F.coalesce(keep, F.lit(False)).alias("__keep"))
@@ -212,11 +249,40 @@ def prepare_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
               .sortWithinPartitions("__batch", *order_cols)
               .checkpoint(eager=True))
     materialized.unpersist()
-    ranged = ranged.withColumn("__chunk", F.spark_partition_id())
+    return ranged
+
+
+def delete_checkpoint(checkpointed: DataFrame) -> None:
+    """Delete the files behind a DataFrame that `checkpoint()` returned; it can't be read afterwards."""
+    spark = checkpointed.sparkSession
+    written = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if written.isDefined():
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.get())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def prepare_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
+                    features_col: str = "features", label_col: str = "label",
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS, keep=None) -> OrderedRows | None:
+    """Cut `df` into chunks for an ordered pass; None when no row is kept.
+
+    Batches run in ascending `batch_col`, a whole number or a text such as a file name; within a batch rows are taken
+    in `order_cols` order (unique keys give a fully determined order).
+    `keep`, a boolean column over `df`, selects the rows to train on. It is
+    computed alongside the other columns and applied to the materialized rows,
+    so the optimizer cannot push it into a derivation of `df` where shared
+    subexpressions would be evaluated again for every row.
+    """
+    order_cols = tuple(order_cols)
+    named = isinstance(df.schema[batch_col].dataType, T.StringType)
+    laid = _in_order(df, F.col(batch_col) if named else F.col(batch_col).cast("long"), order_cols, features_col, label_col, chunk_rows, keep)
+    if laid is None:
+        return None
+    ranged = laid.withColumn("__chunk", F.spark_partition_id())
     seg_counts = (ranged.groupBy("__chunk", "__batch").count()
                   .orderBy("__batch", "__chunk").collect())
-    segments = [(int(r["__chunk"]), int(r["__batch"]), int(r["count"])) for r in seg_counts]
-    return OrderedRows(ranged, segments, ranged.rdd.getNumPartitions(), batch_col, order_cols)
+    segments = [(int(r["__chunk"]), r["__batch"], int(r["count"])) for r in seg_counts]
+    return OrderedRows(ranged, segments, ranged.rdd.getNumPartitions(), batch_col, order_cols, laid)
 
 
 def fit_ordered(df: DataFrame, *, batch_col: str, order_cols: Sequence[str],
@@ -269,7 +335,7 @@ def fold_ordered(prepared: OrderedRows | None, spark: SparkSession, *, n_feature
     if len(segments) <= LOCAL_FOLD_LIMIT:
         maps: dict[int, np.ndarray] = {}
         for r in summaries.collect():
-            maps[seg_index[(int(r["chunk"]), int(r["batch"]))]] = np.asarray(r["m"], dtype=float).reshape(k, k + 1)
+            maps[seg_index[(r["chunk"], r["batch"])]] = np.asarray(r["m"], dtype=float).reshape(k, k + 1)
         theta = start.theta
         after = []
         for i in range(len(segments)):
@@ -298,9 +364,10 @@ def fold_ordered(prepared: OrderedRows | None, spark: SparkSession, *, n_feature
             n_b = 0
     final_theta = after[-1]
     final = LinearState(np.asarray(final_theta[:-1]), float(final_theta[-1]), int(segments[-1][2] + segments[-1][3]))
-    batches = spark.createDataFrame(rows_out, _BATCH_SCHEMA)
+    named = isinstance(rows_out[0][0], str)
+    batches = spark.createDataFrame(rows_out, T.StructType([T.StructField("batch", T.StringType()), *_BATCH_SCHEMA[1:]]) if named else _BATCH_SCHEMA)
     return FitResult(batches, final, ranged, first_t, chunk_start_theta, settings, n_features,
-                     prepared.batch_col, order_cols, scaling)
+                     prepared.batch_col, order_cols, scaling, prepared.checkpoint)
 
 
 def _scale_rows(x: np.ndarray, scaling) -> np.ndarray:
@@ -331,30 +398,34 @@ def _ordered_segments(batches, order_cols):
     """
     keys = ["__batch", *order_cols]
     last_key = None
-    for pdf in batches:
-        if not len(pdf):
+    for batch in batches:
+        if not len(batch):
             continue
+        pdf = batch.select(keys).to_pandas()
         if len(keys) == 1:
             ok = pdf["__batch"].is_monotonic_increasing
         else:
-            ok = pd.MultiIndex.from_frame(pdf[keys]).is_monotonic_increasing
-        first_key = tuple(pdf[k].iloc[0] for k in keys)
+            ok = pd.MultiIndex.from_frame(pdf).is_monotonic_increasing
+        first_key = tuple(pdf.iloc[0])
         if not ok or (last_key is not None and first_key < last_key):
             raise RuntimeError("training rows arrived out of order within a chunk")
-        last_key = tuple(pdf[k].iloc[-1] for k in keys)
+        last_key = tuple(pdf.iloc[-1])
         b = pdf["__batch"].to_numpy()
+        x = batch["__x"].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(batch), -1)
+        y = batch["__y"].to_numpy(zero_copy_only=False)
         cuts = np.flatnonzero(b[1:] != b[:-1]) + 1
         for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(b)]):
-            part = pdf.iloc[lo:hi]
-            x = np.vstack(part["__x"].to_numpy()).astype(float)
-            y = part["__y"].to_numpy(dtype=float)
-            yield int(b[lo]), x, y
+            yield b[lo], x[lo:hi], y[lo:hi]
 
 
 def _segment_summaries(ranged: DataFrame, first_t_bc, settings: SGDSettings,
-                       n_features: int, order_cols: tuple[str, ...], scaling=None) -> DataFrame:
+                       n_features: int, order_cols: tuple[str, ...], scaling=None, by_key: bool = False) -> DataFrame:
+    """The map of each (chunk, batch) segment; with `by_key`, t starts anew with every batch within a chunk."""
     from pyspark import TaskContext
 
+    kind = ranged.schema["__batch"].dataType.simpleString()
+    arrow_kind = pa.string() if kind == "string" else pa.int64()
+
     def summarize(batches):
         part = TaskContext.get().partitionId()
         t = first_t_bc.value[part]
@@ -365,6 +436,7 @@ def _segment_summaries(ranged: DataFrame, first_t_bc, settings: SGDSettings,
             if b != current:
                 if current is not None:
                     out.append((part, current, n, m.ravel().tolist()))
+                    t = 0 if by_key else t
                 current, m, n = b, None, 0
             piece = chunk_map(x, y, t, settings)
             m = piece if m is None else compose(m, piece)
@@ -373,16 +445,17 @@ def _segment_summaries(ranged: DataFrame, first_t_bc, settings: SGDSettings,
         if current is not None:
             out.append((part, current, n, m.ravel().tolist()))
         if out:
-            yield pd.DataFrame(out, columns=["chunk", "batch", "n", "m"])
+            chunks, keys, counts, maps = zip(*out)
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int32()), pa.array(keys, arrow_kind),
+                                              pa.array(counts, pa.int64()), pa.array(maps, pa.list_(pa.float64()))], ["chunk", "batch", "n", "m"])
 
-    return ranged.drop("__chunk").mapInPandas(
-        summarize, "chunk int, batch long, n long, m array<double>")
+    return ranged.select("__batch", *order_cols, "__x", "__y").mapInArrow(summarize, f"chunk int, batch {kind}, n long, m array<double>")
 
 
 def _tree_scan(spark: SparkSession, summaries: DataFrame, segments, seg_index, theta0, k):
     """States after every segment, by an ordered tree scan over segment maps in Spark."""
     index_rows = [(c, b, i) for (c, b), i in seg_index.items()]
-    idx = spark.createDataFrame(index_rows, "chunk int, batch long, idx long")
+    idx = spark.createDataFrame(index_rows, f"chunk int, {summaries.schema['batch'].simpleString().replace(':', ' ')}, idx long")
     maps = summaries.join(idx, ["chunk", "batch"]).select("idx", "m").checkpoint(eager=True)
     states = _scan_maps(spark, maps, np.asarray(theta0, dtype=float), k)
     got = {int(r["idx"]): np.asarray(r["state"], dtype=float) for r in states.collect()}
@@ -472,25 +545,18 @@ def prequential_errors(fit: FitResult) -> DataFrame:
         part = TaskContext.get().partitionId()
         t = first_t_bc.value[part]
         theta = np.asarray(starts_bc.value[part], dtype=float)
-        k = theta.shape[0]
         totals: dict[int, list] = {}
-        shrink = np.ones(k)
         for b, x, y in _ordered_segments(batches, order_cols):
-            x = _scale_rows(x, scaling)
-            acc = totals.setdefault(b, [0, 0.0])
-            for i in range(len(y)):
-                t += 1
-                eta = settings.eta0 / float(t) ** settings.power_t
-                xt = np.append(x[i], 1.0)
-                g = float(theta @ xt) - y[i]
-                acc[1] += g * g
-                shrink[:-1] = 1.0 - settings.alpha * eta
-                theta = shrink * theta - eta * g * xt
+            acc = totals.setdefault(int(b), [0, 0.0])
+            sse, theta = squared_errors_before_update(_scale_rows(x, scaling), y, t, theta, settings)
             acc[0] += len(y)
+            acc[1] += sse
+            t += len(y)
         if totals:
-            yield pd.DataFrame([(b, n, e) for b, (n, e) in totals.items()], columns=["batch", "n", "sse"])
+            batch, n, sse = zip(*((b, n, e) for b, (n, e) in totals.items()))
+            yield pa.RecordBatch.from_arrays([pa.array(batch, pa.int64()), pa.array(n, pa.int64()), pa.array(sse, pa.float64())], ["batch", "n", "sse"])
 
-    per_seg = fit.rows.drop("__chunk").mapInPandas(replay, spark_schema)
+    per_seg = fit.rows.select("__batch", *order_cols, "__x", "__y").mapInArrow(replay, spark_schema)
     return (per_seg.groupBy("batch")
             .agg(F.sum("n").alias("n_rows"), F.sqrt(F.sum("sse") / F.sum("n")).alias("prequential_rmse")))
 
@@ -507,3 +573,45 @@ def partial_fit(examples: DataFrame, state: LinearState, order_by: Sequence[str]
                       features_col=features_col, label_col=label_col, settings=settings, start=state,
                       chunk_rows=chunk_rows)
     return fit.final
+
+
+#: Keys whose models are broadcast to measure their errors; more of them are joined by a shuffle.
+BROADCAST_KEYS = 100_000
+
+
+def fit_by_key(df: DataFrame, *, key_col: str, order_cols: Sequence[str], n_features: int, features_col: str = "features",
+               label_col: str = "label", settings: SGDSettings = SGDSettings(), chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame | None:
+    """One model for each value of `key_col`, every one trained in `order_cols` order from zero in a single pass.
+
+    Rows are laid out by key, so a common key spans several chunks and rare ones share a chunk. A chunk can
+    only continue its first key; it is told how many rows of that key came before, and counts all others
+    from 1. Returns key, n_rows, weights, intercept and rmse, the model's error on its own rows. Rows with a
+    null key are left out; without rows the result is None.
+    """
+    order_cols = tuple(order_cols)
+    laid = _in_order(df, F.col(key_col).cast("string"), order_cols, features_col, label_col, chunk_rows, F.col(key_col).isNotNull())
+    if laid is None:
+        return None
+    spark = df.sparkSession
+    counts = laid.groupBy(F.spark_partition_id().alias("chunk"), F.col("__batch").alias("key")).count()
+    before = F.coalesce(F.sum("count").over(Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    first_t = [0] * laid.rdd.getNumPartitions()
+    for r in counts.withColumn("before", before).groupBy("chunk").agg(F.min_by("before", "key").alias("t")).collect():
+        first_t[r["chunk"]] = int(r["t"])
+    maps = _segment_summaries(laid, spark.sparkContext.broadcast(first_t), settings, n_features, order_cols, by_key=True)
+    k = n_features + 1
+
+    def fold(segments: pd.DataFrame) -> pd.DataFrame:
+        theta = np.zeros(k)
+        for m in segments.sort_values("chunk")["m"]:
+            theta = apply_map(np.asarray(m).reshape(k, k + 1), theta)
+        return pd.DataFrame({"key": [segments["batch"].iloc[0]], "n_rows": [segments["n"].sum()], "weights": [theta[:-1].tolist()], "intercept": [theta[-1]]})
+
+    models = maps.groupBy("batch").applyInPandas(fold, "key string, n_rows long, weights array<double>, intercept double").checkpoint()
+    wrong = models.filter(~F.forall(F.concat("weights", F.array("intercept")), lambda v: F.abs(v) < float("inf"))).select("key").first()
+    if wrong is not None:
+        raise ValueError(f"the model of {wrong['key']} turned non-finite; nothing is returned")
+    small = models.count() <= BROADCAST_KEYS
+    rows = laid.withColumnRenamed("__batch", "key").join(F.broadcast(models) if small else models, "key")
+    error = F.pow(linear_prediction(F.col("__x"), F.col("weights"), F.col("intercept"), n_features) - F.col("__y"), 2)
+    return models.join(rows.groupBy("key").agg(F.sqrt(F.avg(error)).alias("rmse")), "key")

@@ -9,13 +9,16 @@ listing, so a warm start never scans the whole history.
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from streamfit.operators.models import StoredModel
+from streamfit.operators.sgd import FitResult, batch_rmse
 from streamfit.spec import VEHICLE, FeatureSpec
 
 VERSION_SCHEMA = T.StructType([
@@ -33,6 +36,8 @@ VERSION_SCHEMA = T.StructType([
     T.StructField("center", T.ArrayType(T.DoubleType())),
     T.StructField("scale", T.ArrayType(T.DoubleType())),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("batch_label", T.StringType()),
 ])
 
 
@@ -58,6 +63,31 @@ def write_atomically(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise OSError(f"could not publish {path}")
 
 
+def is_complete_table(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to `path` has ended: its success marker is the last file written."""
+    fs, marker, _ = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def _rename_over(spark: SparkSession, written, path: str) -> None:
+    """Rename the file `written` (a Hadoop path) to `path`, replacing what is there."""
+    fs, target, jvm = _fs(spark, path)
+    option = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(written), fs.makeQualified(target), options)
+
+
+def replace_text_file(spark: SparkSession, text: str, path: str) -> None:
+    """Write a short text and rename it over `path`, so readers see the old or the new file."""
+    fs, staging, _ = _fs(spark, f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}")
+    out = fs.create(staging)
+    out.write(bytearray(text.encode()))
+    out.close()
+    _rename_over(spark, staging, path)
+
+
 def replace_json_file(df: DataFrame, path: str) -> None:
     """Write `df` as one JSON file and rename it over `path`, so readers see the old or the new file."""
     spark = df.sparkSession
@@ -65,11 +95,7 @@ def replace_json_file(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.json(staging)
     fs, folder, jvm = _fs(spark, staging)
     part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
-    option = jvm.org.apache.hadoop.fs.Options.Rename
-    options = spark.sparkContext._gateway.new_array(option, 1)
-    options[0] = option.OVERWRITE
-    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(folder.toUri() if folder.toUri().getScheme() else fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    files.rename(part, fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), options)
+    _rename_over(spark, part, path)
     fs.delete(folder, True)
 
 
@@ -103,12 +129,11 @@ class ModelStore:
 
     def read(self) -> DataFrame:
         """Every committed version, with `version` as a long column."""
-        from pyspark.sql import functions as F
         if not self.version_numbers():
             schema = T.StructType([T.StructField("version", T.LongType())] + VERSION_SCHEMA.fields)
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/version=*")
-        return df.withColumn("version", F.col("version").cast("long"))
+        schema = T.StructType([*VERSION_SCHEMA.fields, T.StructField("version", T.LongType())])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/version=*")
 
     def latest(self) -> StoredModel | None:
         n = self.latest_number()
@@ -127,6 +152,39 @@ class ModelStore:
         d["version"] = n
         return d
 
+    def commit_fit(self, fit: FitResult, *, query_id: str | None, source: str | None = None, first_batch: int | None = None,
+                   after_each: Callable[[dict], None] | None = None) -> int:
+        """Append one version for each batch of a pass, in order; returns how many.
+
+        One job writes all rows. They are then renamed into place one by one, so a
+        reader or a crash in between finds a store that ends with some batch. Batches named by text are
+        numbered from `first_batch`. `after_each` is called with every version row once it is committed.
+        """
+        rows, version = [], self.next_version()
+        now, s = datetime.now(timezone.utc), fit.settings
+        center, scale = fit.scaling or (None, None)
+        for i, r in enumerate(batch_rmse(fit).orderBy("batch").collect()):
+            if not all(map(math.isfinite, [*r["weights"], r["intercept"]])):
+                raise ValueError(f"non-finite weights after batch {r['batch']}; nothing is committed")
+            named = isinstance(r["batch"], str)
+            rows.append((query_id, first_batch + i if named else r["batch"], r["n_rows"], r["rmse"], list(self.spec.features), r["weights"],
+                         r["intercept"], r["rows_seen"], s.eta0, s.power_t, s.alpha, center, scale, now, source, r["batch"] if named else None, version + i))
+        if not rows:
+            return 0
+        schema = T.StructType([*VERSION_SCHEMA.fields, T.StructField("version", T.LongType())])
+        staging = f"{self.path}.staging-{uuid.uuid4().hex[:12]}"
+        self.spark.createDataFrame(rows, schema).repartition(min(len(rows), self.spark.sparkContext.defaultParallelism), "version").write.partitionBy("version").parquet(staging)
+        fs, folder, jvm = _fs(self.spark, staging)
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(self.path))
+        for row in rows:
+            target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/version={row[-1]}")
+            if fs.exists(target) or not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/version={row[-1]}"), target):
+                raise FileExistsError(f"{target} was committed meanwhile")
+            if after_each:
+                after_each(dict(zip(schema.names, row)))
+        fs.delete(folder, True)
+        return len(rows)
+
     def commit(self, *, query_id: str | None, batch: int, n_rows: int, rmse: float,
                weights, intercept: float, rows_seen: int, eta0: float, power_t: float, alpha: float,
                center=None, scale=None) -> int:
@@ -135,7 +193,7 @@ class ModelStore:
         row = (query_id, int(batch), int(n_rows), float(rmse), list(self.spec.features),
                [float(w) for w in weights], float(intercept), int(rows_seen), float(eta0),
                float(power_t), float(alpha), None if center is None else [float(c) for c in center],
-               None if scale is None else [float(s) for s in scale], datetime.now(timezone.utc))
+               None if scale is None else [float(s) for s in scale], datetime.now(timezone.utc), None, None)
         df = self.spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1)
         write_atomically(df, f"{self.path}/version={version}")
         return version

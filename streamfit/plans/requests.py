@@ -73,17 +73,20 @@ def score_requests_as_of_model(spark: SparkSession, root: str, spec: FeatureSpec
     submission (ties: higher version), found by an as-of lookup; its weights
     are then joined by version. Requests before any commit get nulls.
     """
-    versions = read_table(spark, root, STORE_TABLE)
-    reqs = requests(spark, root)
-    matched = asof_key(reqs, "submitted_at", versions.select("version", "committed_at"),
-                       "committed_at", "version", out_col="model_version")
+    scored = score_as_of(requests(spark, root), read_table(spark, root, STORE_TABLE), "committed_at", spec)
+    return scored.select("request_id", "model_version", "prediction")
+
+
+def score_as_of(reqs: DataFrame, versions: DataFrame, valid_from: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """Score each request with the version whose time `valid_from` is the latest at or before its submission."""
+    matched = asof_key(reqs, "submitted_at", versions.select("version", valid_from), valid_from, "version", out_col="model_version")
     enc = encoded(matched, spec, keep=("request_id", "model_version"))
     models = versions.select(F.col("version").alias("model_version"), "weights", "intercept", "center", "scale")
     joined = enc.join(models, "model_version", "left")
     x = feature_array(spec, F.col("center"), F.col("scale"))
     scored = score_encoded(joined.withColumn("valid", F.col("valid") & F.col("weights").isNotNull()),
                            x, F.col("weights"), F.col("intercept"), spec.n_features)
-    return scored.select("request_id", "model_version", "prediction")
+    return scored.select("request_id", "model_version", "violations", "prediction")
 
 
 def compare_requests_with_training_data(spark: SparkSession, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamfit.functions.linalg import feature_array
-from streamfit.operators.sgd import SGDSettings, batch_rmse, fit_ordered
+from streamfit.functions.linalg import feature_array, linear_prediction
+from streamfit.operators.sgd import SGDSettings, batch_rmse, fit_by_key, fit_ordered
+from streamfit.operators.store import write_atomically
+from streamfit.session import work_path
 from streamfit.spec import VEHICLE, FeatureSpec
 
 
@@ -115,6 +117,32 @@ def fit_topic_by_day(spark, root: str, *, spec: FeatureSpec = VEHICLE, settings:
                        n_features=spec.n_features, settings=settings)
 
 
+def train_model_per_fuel_type(spark, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """One model for each fuel type of the topic, stored as a table, beside the shared model's error on the same rows.
+
+    The fuel type is read from the flags of the rows that the shared model was trained on, so the topic is
+    decoded once. Rows with no true flag or several train only the shared model.
+    """
+    schema = "fuel_type string, n_rows long, rmse double, shared_rmse double, weights array<double>, intercept double"
+    order = ("timestamp", "partition", "offset")
+    shared = fit_topic_by_day(spark, root, spec=spec)
+    if shared.rows is None:
+        return spark.createDataFrame([], schema)
+    flags = F.slice("features", len(spec.numeric) + 1, len(spec.flags))
+    fuel = F.when(F.aggregate(flags, F.lit(0.0), lambda a, v: a + v) == 1.0,
+                  F.get(F.array(*map(F.lit, spec.categories)), F.array_position(flags, 1.0).cast("int") - 1))
+    rows = shared.rows.select(*order, F.col("__x").alias("features"), F.col("__y").alias("label")).withColumn("fuel_type", fuel)
+    models = fit_by_key(rows, key_col="fuel_type", order_cols=order, n_features=spec.n_features)
+    if models is None:
+        return spark.createDataFrame([], schema)
+    error = linear_prediction(F.col("features"), shared.final.weights.tolist(), shared.final.intercept, spec.n_features) - F.col("label")
+    shared_errors = rows.groupBy(F.col("fuel_type").alias("key")).agg(F.sqrt(F.avg(error * error)).alias("shared_rmse"))
+    path = work_path(spark, "fuel-type-models")
+    write_atomically(models.join(shared_errors, "key").select(
+        F.col("key").alias("fuel_type"), "n_rows", "rmse", "shared_rmse", "weights", "intercept"), path)
+    return spark.read.parquet(path)
+
+
 def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", F.date_from_unix_date(F.col("batch").cast("int")))
 

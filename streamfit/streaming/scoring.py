@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamfit.operators.models import StoredModel, require_latest
 from streamfit.operators.records import decode_messages, training_rows
+from streamfit.operators.store import is_complete_table
 from streamfit.spec import VEHICLE, FeatureSpec
 
 
@@ -39,6 +40,7 @@ class PinnedScorer:
 class ScoringSink:
     """A foreachBatch sink that scores each micro-batch with the scorer's model of that moment.
 
+    A micro-batch that a crash replays keeps the rows already written for it.
     `scorer.reload()` thus changes the model of a running stream from its next
     micro-batch on; with `refresh` the sink reloads before every one. `score`
     takes a micro-batch and the model; without it batches are topic messages.
@@ -52,8 +54,10 @@ class ScoringSink:
         self.refresh = refresh
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        path = f"{self.out}/batch={batch_id:012d}"
+        if is_complete_table(batch.sparkSession, path):
+            return
         if self.refresh:
             self.scorer.reload()
         scored = self.score(batch, self.scorer.model) if self.score else self.scorer.score_topic(batch)
-        (scored.write.mode("overwrite")
-         .parquet(f"{self.out}/batch={batch_id:012d}"))
+        scored.write.mode("overwrite").parquet(path)

@@ -45,7 +45,8 @@ def test_a_topic_without_training_rows_lands_an_empty_table(spark):
 
 
 @pytest.mark.parametrize("text,good", [(RECORD, True), (f" {RECORD}\n", True), (f"{RECORD} {RECORD}", False), (RECORD + "}", False), (f"{RECORD},{RECORD}", False),
-                                       (f"{RECORD}] {RECORD}", False), (RECORD.replace('"', "'"), False), (RECORD.replace("2.5", "+INF"), False)])
+                                       (f"{RECORD}] {RECORD}", False), (RECORD.replace('"', "'"), False), (RECORD.replace("2.5", "+INF"), False),
+                                       (RECORD + ",null] {}", False), (RECORD + "] {}", False), (RECORD[:-1] + ', "note": "a ] b", "x": [NaN, {"y": []}]}', True)])
 def test_only_one_json_object_is_a_record(spark, text, good):
     from streamfit.functions.json_codec import record_fields
     df = spark.createDataFrame([(text,)], "t string").withColumn("r", decode_record(F.col("t")))
