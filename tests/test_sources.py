@@ -10,9 +10,11 @@ from pyspark.sql.utils import AnalysisException
 from streamfit.operators.records import decode_text_column
 from streamfit.plans import history
 from streamfit.plans.feed import read_ndjson_lines
-from streamfit.sources.csv import read_csv_cells, typed_cells
+from streamfit.plans.backfill import typed_lines
+from streamfit.session import work_path
+from streamfit.sources.csv import read_csv_cells, stream_csv_lines, typed_cells, write_csv_exports
 from streamfit.sources.kafka import as_messages
-from streamfit.spec import VEHICLE
+from streamfit.spec import VEHICLE, FeatureSpec
 
 
 def test_csv_binds_by_header_name_and_keeps_odd_lines(spark):
@@ -37,6 +39,22 @@ def test_csv_binds_by_header_name_and_keeps_odd_lines(spark):
     assert rows[0]["file_name"] == "vehicles_1.csv"
 
 
+def test_files_with_other_column_orders_give_the_same_rows(spark, sf0001):
+    cells = spark.read.parquet(f"{sf0001}/vehicle_history.parquet")
+    base, other = work_path(spark, "exports"), FeatureSpec(**{**VEHICLE.__dict__, "numeric": VEHICLE.numeric[::-1], "flags": VEHICLE.flags[::-1]})
+    names = sorted(r["file_name"] for r in cells.select("file_name").distinct().collect())
+    assert write_csv_exports(cells.where(F.col("file_name") == names[0]), base, ("line_no",)) == names[:1]
+    # A blank is part of this name, which Spark escapes in paths.
+    odd = cells.where(F.col("file_name") == names[1]).withColumn("file_name", F.lit("z export+1%.csv"))
+    write_csv_exports(odd, base, ("line_no",), other)
+    wanted = sorted(map(str, history.parse_cells(cells.where(F.col("file_name") == names[0]).unionByName(odd)).drop("line_no").collect()))
+    assert sorted(map(str, read_csv_cells(spark, base).select("file_name", *typed_cells()).collect())) == wanted
+    got = []
+    query = stream_csv_lines(spark, base).writeStream.foreachBatch(lambda batch, _: got.extend(typed_lines(batch).drop("__split", "__pos").collect()))
+    query.option("checkpointLocation", f"{base}-checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(map(str, got)) == wanted
+
+
 def test_missing_csv_file_fails(spark):
     with pytest.raises(AnalysisException):
         read_csv_cells(spark, "/tmp/no-such-folder-for-streamfit/vehicles.csv").count()
