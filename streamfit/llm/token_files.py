@@ -28,7 +28,10 @@ from streamfit.sources.tables import read_table
 
 #: Tokens after which a block of documents ends.
 BLOCK_TOKENS = 1 << 20
-_MOST_WORDS, _MOST_PIECES = 400_000, 1_000_000
+#: Bytes that the words which a worker process remembers may take, and those of their pieces.
+WORD_BYTES, PIECE_BYTES = 48 << 20, 24 << 20
+#: What a remembered word takes besides its letters and ids: two byte strings and their place in a table.
+_ENTRY_BYTES = 180
 _PIECES = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 
 
@@ -46,6 +49,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[bytes, bytes] = {}
+        self.word_bytes = self.piece_bytes = 0
 
     def _whole(self, word: bytes) -> bytes:
         return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
@@ -55,16 +59,19 @@ class WordEncoder:
         if out is None:
             ids = self.tokenizer.model.tokenize(piece.decode()) if piece.isalpha() else None
             out = self._whole(piece) if ids is None else np.array([t.id for t in ids], "<u4").tobytes()
-            if len(self.pieces) >= _MOST_PIECES:
-                self.pieces.clear()
+            self.piece_bytes += _ENTRY_BYTES + len(piece) + len(out)
+            if self.piece_bytes > PIECE_BYTES:
+                self.pieces, self.piece_bytes = {}, 0
             self.pieces[piece] = out
         return out
 
     def _unknown(self, word: bytes) -> bytes:
         plain = word.isascii() and b"'" not in word and b"<|" not in word
         out = b"".join(map(self._piece, _PIECES.findall(word.lower()))) if plain else self._whole(word)
-        if len(self.words) >= _MOST_WORDS:
+        self.word_bytes += _ENTRY_BYTES + len(word) + len(out)
+        if self.word_bytes > WORD_BYTES:
             self.words.clear()
+            self.word_bytes = 0
         self.words[word] = out
         return out
 
@@ -76,13 +83,18 @@ class WordEncoder:
 
 
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """This worker process's encoder, kept between tasks with all words it knows."""
+    """This worker process's encoder, kept between tasks with the words it knows until `_forget_encoder`."""
     kept = sys.modules.setdefault("streamfit_worker_state", types.ModuleType("streamfit_worker_state"))
     if getattr(kept, "made_from", None) != tokenizer_json:
         kept.encoder, kept.made_from = WordEncoder(tokenizer_json), tokenizer_json
     return kept.encoder
 
 
+def _forget_encoder() -> None:
+    """Free this worker process's encoder; later stages and jobs run in the same processes."""
+    sys.modules.pop("streamfit_worker_state", None)
+
+
 def _tokenize(tokenizer_json, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -102,6 +114,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _forget_encoder()
     for batch in batches:
         if len(batch):
             ids, n = np.unique(np.concatenate([_unpack(x.as_py()) for x in batch["ids"]]), return_counts=True)
@@ -145,6 +158,7 @@ def _write_blocks(rank_of, before: dict[int, int]):
             start, doc_ids, ids, size = start + size, [], [], 0
             return pa.RecordBatch.from_pydict(out)
 
+        _forget_encoder()
         for batch in batches:
             if start is None and len(batch):
                 start = before[batch["part"][0].as_py()]
@@ -186,6 +200,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
 def _read_blocks(by_rank):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_encoder()
         for batch in batches:
             for block in batch.to_pylist():
                 counts = np.array(block["counts"], np.int64)

@@ -1,5 +1,5 @@
+import numpy as np
 import pytest
-
 from pyspark.sql import functions as F
 
 from streamfit.llm.mixing import mix, mix_documents
@@ -14,6 +14,7 @@ def totals(spark, weights):
     rows = mix(table(spark, TEXTS), labels, weights).collect()
     sums = {d: sum(r.n_tokens * r.memberships[d] * r.rate for r in rows) for d in "ab"}
     assert all(r.rate >= 0 and abs(r.copies - r.rate) < 1 for r in rows)
+    assert all(r.copies > 0 for r in rows if weights["b"] or r.memberships["a"] > 0.5)
     assert all((r.memberships["a"] > 0.5) == (r.doc_id % 4 > 0) for r in rows)
     return sums["a"] / (sums["a"] + sums["b"])
 
@@ -52,3 +53,14 @@ def test_sources_reach_tempered_weights(spark, tmp_path):
     rates = {r.doc_id: r.rate for r in mix_documents(spark, str(tmp_path)).collect()}
     share = sum(rates[i] for i, _, _, source in rows if source == "big") / sum(rates.values())
     assert share == pytest.approx((2 / 3) ** 0.7 / ((2 / 3) ** 0.7 + 2 * (1 / 6) ** 0.7), abs=0.02)
+
+
+def test_rates_are_the_least_squares_fit_and_every_document_stays(spark):
+    labels = spark.createDataFrame([(i, "abc"[i % 3]) for i in range(0, 80, 5)], "doc_id long, domain string")
+    rows = mix(table(spark, TEXTS + [None, "unknown words"]), labels, {"a": 1.0, "b": 1.1, "c": 1.2}).collect()
+    n, p = np.array([r.n_tokens for r in rows]), np.array([[r.memberships[d] for d in "abc"] for r in rows])
+    have, weights = n @ p, np.array([1.0, 1.1, 1.2])
+    targets = weights * max(have / weights)
+    pull = np.linalg.solve(p.T @ (n[:, None] * p), targets - have)
+    assert [r.rate for r in rows] == pytest.approx(list(1 + p @ pull), abs=0.02)
+    assert min(r.copies for r in rows) > 0
