@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before kept, and its result is written as Parquet before
 the next begins, so a failed run loses one stage at most.
 
+Documents need the columns `doc_id`, `text` and `source`; others are carried along. Null and empty texts pass
+all stages, as do documents without an id until the last one, whose result can't name them. Rows that repeat
+an id share its fate. An empty table stays empty.
+
     spark-submit corpus_pipeline.py /data/tables
 """
 
@@ -51,9 +55,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, those of smaller sources repeated until the sources reach their weights."""
     rates = mix(docs, docs.select("doc_id", F.col("source").alias("domain")))
-    times = _sized(rates.where("copies <> 1").select(F.col("doc_id").alias("rated_id"), F.col("copies").cast("int").alias("times")))
-    rows = docs.alias("docs").join(times, F.expr("docs.doc_id = rated_id"), "left")
-    return rows.select("docs.*", F.explode(F.expr("array_repeat(1, coalesce(times, 1))")).alias("copy_of_row")).select(docs.columns)
+    times = _sized(rates.where("copies <> 1").select("doc_id", F.col("copies").cast("int").alias("times")))
+    rows = docs.select(F.col("doc_id"), F.struct(*docs.columns).alias("doc")).join(times, "doc_id", "left")
+    return rows.select(F.inline(F.array_repeat("doc", F.coalesce("times", F.lit(1)))))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
