@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamfit.llm.documents import identified
+from streamfit.llm.words import release_memory
 from streamfit.session import checkpoint_root, work_path
 from streamfit.sources.tables import read_table
 
@@ -92,7 +93,8 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 
 def _forget_encoder() -> None:
     """Free this worker process's encoder; later stages and jobs run in the same processes."""
-    sys.modules.pop("streamfit_worker_state", None)
+    if sys.modules.pop("streamfit_worker_state", None):
+        release_memory()
 
 
 def _tokenize(tokenizer_json, end_id: int):
@@ -100,6 +102,7 @@ def _tokenize(tokenizer_json, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, end = _encoder(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
+            release_memory()
             texts = batch["text"].cast(pa.large_binary())
             for lo in range(0, len(texts), 256):
                 ids = [encoder.encode(t.as_py() or b"") + end for t in texts[lo:lo + 256]]

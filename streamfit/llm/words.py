@@ -6,6 +6,8 @@ with the batch. Equal words have equal hashes in every task; word sequences are
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -112,6 +114,13 @@ class Slice:
         return np.searchsorted(self.bounds, places, side="right") - 1 + self.lo
 
 
+def release_memory() -> None:
+    """Return memory that Arrow and the C library hold for later use; worker processes outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError):  # other C libraries than glibc lack it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def hashed_words(texts: pa.Array, alphabet: Alphabet, stems: tuple[int, ...] = ()) -> Iterator[Slice]:
     """Hash the words of every text; a null text has none. One text is never split between slices."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -121,6 +130,7 @@ def hashed_words(texts: pa.Array, alphabet: Alphabet, stems: tuple[int, ...] = (
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + n + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
+    release_memory()
     lo = 0
     while lo < n:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + SLICE_BYTES, side="right")) - 1)
@@ -142,6 +152,7 @@ def hashed_words(texts: pa.Array, alphabet: Alphabet, stems: tuple[int, ...] = (
         bounds = np.searchsorted(np.concatenate(starts), np.append(first, len(part)))
         yield Slice(lo, hi, np.concatenate(hashes), bounds, np.concatenate(short, axis=1))
         lo = hi
+    release_memory()
 
 
 def sequences(words: np.ndarray, k: int) -> np.ndarray:
