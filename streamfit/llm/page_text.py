@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from streamfit.session import checkpoint_root
 from streamfit.sources.tables import read_table
 
 #: Share of a page's running text that a container must hold to be the start of the search.
@@ -32,12 +33,23 @@ CONTAINERS = frozenset("body main article section div td".split())
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements of running text. A class of several words, such as "search-and-rescue", marks them as something else only if half of its words do.
+TEXT = frozenset("p li h1 h2 h3 h4 h5 h6 blockquote pre dd dt figcaption span em strong b i a".split())
+#: Elements that end without an end tag where one of these begins, unless a list or table within them is open.
+ENDED_BY = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "tr": frozenset(["tr"])}
+ENDS = frozenset().union(*ENDED_BY.values())
+NESTING = frozenset("ul ol dl table".split())
+#: Containers nested deeper than this count as part of the one around them.
+DEEPEST = 100
+#: Tables of hosts with at most so many rows (about 100 bytes each) are broadcast.
+BROADCAST_HOSTS = 200_000
 #: Words in a class, id or role that mark a part of the page that isn't the article.
 ASIDE = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs sidebar aside widget footer "
                   "masthead cookie cookies consent gdpr notice notices popup modal overlay comment comments respond disqus share sharing social related recommended newsletter subscribe "
                   "subscription signup login search pagination pager toolbar skip hidden complementary contentinfo".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
+# An unclosed tag ends where the next one begins, so no text is read twice.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|(?=<))|<[!?][^<>]*+>?|[^<]+|<", re.S)
 _MARK = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 _NAME = re.compile(r"[a-z]+", re.I)
@@ -46,12 +58,15 @@ _ARTICLE = re.compile(r"/article(?:\.[^/]*)?$")
 _VOTE = pa.schema([("host", pa.string()), ("path", pa.string()), ("wider", pa.string()), ("added", pa.int64())])
 
 
-def _is_aside(tag: str, marks: list[tuple[str, str]], attributes: str, stack: list) -> bool:
-    if tag in SKIPPED or (tag == "header" and not any(e[0] in ("article", "main") for e in stack)):
+def _is_aside(tag: str, marks: list[tuple[str, str]], attributes: str, inside: Counter) -> bool:
+    if tag in SKIPPED or tag == "header" and not inside["article"] and not inside["main"]:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
-    names = {w.lower() for _, value in marks for w in _NAME.findall(_CAMEL.sub(" ", value))}
+    kinds = [[w.lower() for w in _NAME.findall(_CAMEL.sub(" ", kind))] for _, value in marks for kind in value.split()]
+    names = {w for kind in kinds for w in kind}
+    if tag in TEXT:
+        return any(kind and 2 * sum(w in ASIDE for w in kind) >= len(kind) for kind in kinds) or bool(_HIDDEN.search(attributes))
     return not names.isdisjoint(ASIDE) or "header" in names and tag in CONTAINERS or bool(_HIDDEN.search(attributes))
 
 
@@ -63,7 +78,19 @@ def blocks(html: str) -> Iterator[tuple[tuple[int, ...], dict[int, str], str]]:
     """
     paths: dict[int, str] = {0: ""}
     stack: list[tuple[str, int | None, bool]] = []  # tag, container's number, whether it isn't running text
+    inside = Counter()  # how often each tag is on the stack
     around, skipping, at = (0,), 0, 0
+
+    def close(tag: str) -> None:
+        nonlocal around, skipping
+        name = ""
+        while name != tag:
+            name, number, aside = stack.pop()
+            inside[name] -= 1
+            skipping -= aside
+            if number is not None:
+                around = around[:-1]
+
     while found := _TOKEN.match(html, at):
         at = found.end()
         tag = found[2]
@@ -76,26 +103,30 @@ def blocks(html: str) -> Iterator[tuple[tuple[int, ...], dict[int, str], str]]:
         if not skipping and tag not in INLINE:
             yield around, paths, " "
         if found[1]:
-            if any(e[0] == tag for e in stack):
-                while True:
-                    name, number, aside = stack.pop()
-                    skipping -= aside
-                    if number is not None:
-                        around = around[:-1]
-                    if name == tag:
-                        break
+            if inside[tag]:
+                close(tag)
             continue
+        if inside["p"] and tag not in INLINE and tag not in VOID:
+            close("p")
+        for name, _, _ in reversed(stack[-20:]) if tag in ENDS else ():
+            if name in NESTING:
+                break
+            if tag in ENDED_BY.get(name, ()):
+                close(name)
+                break
         if tag in VOID or found[3].endswith("/") and tag in ("path", "use"):
             continue
         if tag == "body":  # ends a head that was left open
-            stack, skipping, around = [], 0, (0,)
+            stack.clear()
+            inside.clear()
+            skipping, around = 0, (0,)
         marks = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _MARK.finditer(found[3])] if found[3] else []
-        aside = _is_aside(tag, marks, found[3], stack)
+        aside = _is_aside(tag, marks, found[3], inside)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if tag in CONTAINERS:
+        if tag in CONTAINERS and len(around) < DEEPEST:
             number = len(paths)
             kind = next((value.split()[0] for name, value in marks if name == "class" and value.split()), "")
             paths[number] = f"{paths[around[-1]]}/{tag}" + (f".{re.sub('[0-9]+', '', kind)}" if kind else "")
@@ -105,6 +136,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[int, ...], dict[int, str], str]]:
             stack.append((tag, None, aside))
         else:
             continue
+        inside[tag] += 1
         skipping += aside
 
 
@@ -181,7 +213,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     # A wider container is left out only if it adds the same text to several pages.
     holds = F.expr("wider = path OR differs OR n = 1")
     widest = counted.groupBy("host", "path").agg(F.max(F.when(F.expr("wider = path"), F.col("n"))).alias("n"), F.min_by("wider", F.when(holds, F.length("wider"))).alias("wider"))
-    chosen = widest.groupBy("host").agg(F.max_by("wider", F.struct("n", "path")).alias("path"))
+    checkpoint_root(pages.sparkSession)
+    chosen = widest.groupBy("host").agg(F.max_by("wider", F.struct("n", "path")).alias("path")).checkpoint()
+    if chosen.count() <= BROADCAST_HOSTS:  # then pages stay where they are, however many a host has
+        chosen = F.broadcast(chosen)
     return pages.join(chosen, "host", "left").select("page_id", "url", "html", "path").mapInArrow(_extract, "page_id long, url string, text string")
 
 

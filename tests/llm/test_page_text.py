@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from streamfit.llm.page_text import best_path, main_texts, text_at
@@ -12,7 +14,9 @@ SECTIONS = '<main><h1>{0}</h1><section><p>First part.</p></section><aside>Note</
 
 @pytest.mark.parametrize("html,text", [
     (SIMPLE, "Head One two <3 xyz end."), (CLASSES, "Head is the story, told in full length here. a b"), (SECTIONS, "Head First part. Second part."),
-    ("plain text {0}", "plain text Head"), ("<p>a < b & c</p><p>{0}", "a < b & c Head"), ("<body><nav><div>{0}</div></nav></body>", ""), ("<!-- never closed {0}", "")])
+    ("plain text {0}", "plain text Head"), ("<p>a < b & c</p><p>{0}", "a < b & c Head"), ("<body><nav><div>{0}</div></nav></body>", ""), ("<!-- never closed {0}", ""),
+    ('<article><p class="advert">Buy now<p>{0} text</article>', "Head text"), ('<article><ul><li class="share">Send<li>{0}<ul><li class="ad">x</ul> end</ul></article>', "Head end"),
+    ('<article><p class="search-and-rescue">{0} went out.</p><p class="related-posts">More</p></article>', "Head went out."), ("<p class=a <b>{0}</b> it", "Head it")])
 def test_layouts(html, text):
     page = html.format("Head")
     assert (text_at(page, best_path(page)) or "") == text
@@ -42,3 +46,10 @@ def test_title_and_lead_outside_the_body_are_kept(spark, layout, n):
     got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     made = " Made with care" if "box" in layout and n == 1 else ""
     assert got == {i: f"Title {i} Lead {i}. {body.strip()}{made}" for i in range(n)}
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div", '<p class="', "<header>", "<!", "</p", "<li>"])
+def test_a_megabyte_of_odd_tags_takes_seconds(part):
+    page, start = part * (1_000_000 // len(part)) + "<p>end</p>", time.process_time()
+    text_at(page, best_path(page))
+    assert time.process_time() - start < 60
