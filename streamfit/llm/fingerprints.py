@@ -5,11 +5,9 @@ each holding a count, the exclusive or of its digests and that of their checks.
 digest gives it away; taking that digest out of its other cells bares the next one, until all are known.
 Subtracting two tables of one size cancels what both texts have and leaves the differing paragraphs.
 
-Digests are dealt to small tables, one for every few paragraphs, so a fingerprint grows with its text.
-A small table that doesn't give away all its digests is made wider before it is written, so every
-fingerprint can be read back whole, also beside one of another size. All sizes are powers of two, and
-cells are chosen by the digest's bits, so a larger table can be folded to a smaller one's size by adding
-cells. Everything is built from SQL functions.
+Digests are dealt to small tables, one for every few paragraphs, so a fingerprint grows with its text. To compare
+two texts, small table is subtracted from small table and the difference is peeled; one that doesn't give away
+all its digests is built again for both texts with more cells. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -24,10 +22,12 @@ from streamfit.sources.tables import read_table
 
 #: Cells for each of the three hashes of a small table, tried one after the other.
 WIDTHS = (4, 8, 32, 512, 4096)
-#: Digests that one small table gets on average, at most.
+#: Digests of one text that a small table gets on average, at most.
 PER_TABLE = 3
 #: The columns with the digests of differing paragraphs.
 DIFFERING = ("edited_removed", "edited_added", "next_removed", "next_added")
+_CELL = "array<struct<n:int,d:bigint,c:int>>"
+_FOUND = "array<struct<n:int,d:bigint>>"
 
 
 def paragraphs(text: Column) -> Column:
@@ -66,19 +66,24 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _peeled(cells: Column, rounds: Column, width: int) -> Column:
-    """The digests recovered from a table's cells; null if some can't be."""
+def subtracted(a: Column, b: Column) -> Column:
+    """The cells of one table minus those of another of the same size; what both hold cancels out."""
+    return F.zip_with(a, b, lambda x, y: _struct(x["n"] - y["n"], x["d"].bitwiseXOR(y["d"]), x["c"].bitwiseXOR(y["c"])))
+
+
+def peeled(cells: Column, rounds: Column, width: int) -> Column:
+    """The digests in a difference of tables, with `n` 1 for the first table's and -1 for the second's; null if some can't be recovered."""
     def take(state: Column, bare: Column) -> Column:
         own = F.array(*[(_slot(bare["d"], i, width) + i * width).cast("int") for i in range(3)])
         left = lambda own: F.transform(state["cells"], lambda c, i: F.when(
-            F.array_contains(own, i), _struct(c["n"] - 1, c["d"].bitwiseXOR(bare["d"]), c["c"].bitwiseXOR(bare["c"]))).otherwise(c))
-        return F.struct(_bound(own, left).alias("cells"), F.concat(state["found"], F.array(bare["d"])).alias("found"))
+            F.array_contains(own, i), _struct(c["n"] - bare["n"], c["d"].bitwiseXOR(bare["d"]), c["c"].bitwiseXOR(bare["c"]))).otherwise(c))
+        return F.struct(_bound(own, left).alias("cells"), F.concat(state["found"], F.array(F.struct(bare["n"].alias("n"), bare["d"].alias("d")))).alias("found"))
 
     def step(state: Column, _: Column) -> Column:
-        bare = F.get(F.filter(state["cells"], lambda c: (c["n"] == 1) & (c["c"] == _check(c["d"]))), F.lit(0))
+        bare = F.get(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["c"] == _check(c["d"]))), F.lit(0))
         return _bound(bare, lambda bare: F.when(bare.isNull(), state).otherwise(take(state, bare)))
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    start = F.struct(cells.alias("cells"), F.array().cast(_FOUND).alias("found"))
     done = lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["d"] != 0)), s["found"])
     return F.aggregate(F.when(rounds > 0, F.sequence(F.lit(1), rounds)).otherwise(F.array().cast("array<int>")), start, step, done)
 
@@ -92,20 +97,43 @@ def _dealt(digests: Column, tables: Column) -> Column:
     return F.flatten(F.transform(once, lambda own: F.transform(numbers, lambda i: F.filter(own, lambda d: high(d) == i))))
 
 
+def _tables(size: Column) -> Column:
+    """The root of the number of small tables for so many digests, a power of two."""
+    doublings = F.ceil(F.log2(F.greatest(size, F.lit(1)) / F.lit(float(PER_TABLE))) / 2)
+    return F.pow(F.lit(2.0), F.greatest(doublings, F.lit(0))).cast("long")
+
+
 def written(digests: Column) -> Column:
-    """The small tables of a text's fingerprint: for each its `cells`, and `found`, the digests recovered from them."""
-    def small(own: Column, width: int) -> Column:
-        read = lambda cells: F.struct(cells.alias("cells"), _peeled(cells, F.size(own), width).alias("found"))
-        return _bound(_bound(table(own, width), read), lambda t: F.when(t["found"].isNotNull(), t))
+    """The fingerprint as a string: small tables separated by `;`, cells by `,`, and count, digests and checks by `:`. Empty cells are empty."""
+    cell = lambda c: F.when((c["n"] == 0) & (c["d"] == 0), "").otherwise(F.concat_ws(":", c["n"], c["d"], c["c"]))
+    small = lambda own: F.array_join(F.transform(table(own, WIDTHS[0]), cell), ",")
+    return _bound(_tables(F.size(digests)), lambda n: F.array_join(F.transform(_dealt(digests, n), small), ";"))
+
+
+def read(fingerprint: Column) -> Column:
+    """The small tables of a written fingerprint, each an array of cells."""
+    part = lambda cell, i: F.coalesce(F.get(F.split(cell, ":"), F.lit(i)).try_cast("long"), F.lit(0))
+    cells = lambda small: F.transform(F.split(small, ","), lambda c: _struct(part(c, 0), part(c, 1), part(c, 2)))
+    return F.transform(F.split(fingerprint, ";"), cells).cast(f"array<{_CELL}>")
+
+
+def stored_difference(a: Column, b: Column) -> Column:
+    """The digests in which two written fingerprints of as many small tables differ, for each small table; null where it holds too many."""
+    return F.zip_with(read(a), read(b), lambda x, y: peeled(subtracted(x, y), F.lit(6 * WIDTHS[0]), WIDTHS[0]))
+
+
+def difference(a: Column, b: Column) -> Column:
+    """The digests that only one of two texts has, with `n` 1 for the first's and -1 for the second's."""
+    def small(x: Column, y: Column) -> Column:
+        tries = [peeled(subtracted(table(x, w), table(y, w)), F.size(x) + F.size(y), w) for w in WIDTHS]
+        return F.when(x == y, F.array().cast(_FOUND)).otherwise(F.coalesce(*tries))
 
-    doublings = F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) / F.lit(float(PER_TABLE))) / 2)
-    tables = F.pow(F.lit(2.0), F.greatest(doublings, F.lit(0))).cast("long")
-    return _bound(tables, lambda n: F.transform(_dealt(digests, n), lambda own: F.coalesce(*[small(own, w) for w in WIDTHS])))
+    return _bound(_tables(F.greatest(F.size(a), F.size(b))), lambda n: F.flatten(F.zip_with(_dealt(a, n), _dealt(b, n), small)))
 
 
-def _likeness(a: str, b: str, only_a: str, only_b: str) -> Column:
-    """The share of paragraphs that two texts have in common, from their recovered digests and the differing ones."""
-    different, all_ = F.size(only_a) + F.size(only_b), F.size(a) + F.size(b)
+def _likeness(a: str, b: str, differing: str) -> Column:
+    """The share of paragraphs that two texts have in common, from how many they have and how many differ."""
+    different, all_ = F.size(differing), F.size(a) + F.size(b)
     return F.when(all_ == 0, 1.0).otherwise((all_ - different) / (all_ + different))
 
 
@@ -154,11 +182,12 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     texts = with_next(docs).withColumn("edited_text", edited)
     versions = {"own": "text", "edited": "edited_text", "next": "next_text"}
     digests = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", *[paragraphs(F.col(text)).alias(v) for v, text in versions.items()])
-    tables = digests.select("doc_id", "n_chars", "edited_text", *[written(F.col(v)).alias(v) for v in versions])
-    read = tables.select("doc_id", "n_chars", "edited_text", F.col("own.cells").alias("fingerprint"), F.col("edited.cells").alias("edited_fingerprint"), *[F.flatten(f"{v}.found").alias(v) for v in versions])
-    apart = read.select("*", *[F.array_except(a, b).alias(f"{v}_{how}") for v in ("edited", "next") for how, a, b in (("removed", "own", v), ("added", v, "own"))])
-    near = [_likeness("own", v, f"{v}_removed", f"{v}_added").alias(f"near_{v}") for v in ("edited", "next")]
-    return apart.select("doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", *near, *DIFFERING)
+    apart = digests.select("*", written(F.col("own")).alias("fingerprint"), written(F.col("edited")).alias("edited_fingerprint"),
+                           *[difference(F.col("own"), F.col(v)).alias(f"apart_{v}") for v in ("edited", "next")])
+    near = [_likeness("own", v, f"apart_{v}").alias(f"near_{v}") for v in ("edited", "next")]
+    side = lambda v, n: F.transform(F.filter(f"apart_{v}", lambda x: x["n"] == n), lambda x: x["d"])
+    sides = [side(v, n).alias(f"{v}_{how}") for v in ("edited", "next") for how, n in (("removed", 1), ("added", -1))]
+    return apart.select("doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", *near, *sides)
 
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
