@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamfit.llm.documents import identified
-from streamfit.llm.words import PLAIN, hashed_words, mix, sequences, signed
+from streamfit.llm.words import PLAIN, hashed_words, mix, release_memory, sequences, signed
 from streamfit.sources.tables import read_table
 
 #: The model is fitted on at most so many labelled documents, taken in the order of a hash of their ids.
@@ -170,6 +170,7 @@ def toxicity(docs: DataFrame, grades: DataFrame) -> DataFrame:
     left out, other columns are ignored, and repeated rows each get their result.
     """
     model = docs.sparkSession.sparkContext.broadcast(train_severity(docs, grades))
+    release_memory()  # training took in all words of the sample
     scored = identified(docs).mapInArrow(_score(model), "doc_id long, severity double, toxic_probability double")
     return scored.withColumn("toxic", F.col("toxic_probability") >= 0.5)
 
