@@ -67,6 +67,22 @@ def moments(df: DataFrame, features_col: str, label_col: str, n_features: int) -
     return Moments(n, mx, my, cov, cxy, float(second["yy"]))
 
 
+def moments_by_key(df: DataFrame, key_col: str, features_col: str, label_col: str, n_features: int) -> dict[object, Moments]:
+    """Moments of each key's rows from one aggregate pass; the result grows with the number of keys alone."""
+    v = [*[F.col(features_col).getItem(i) for i in range(n_features)], F.col(label_col)]
+    pairs = [(i, j) for i in range(n_features + 1) for j in range(i, n_features + 1)]
+    rows = df.groupBy(F.col(key_col).alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c) for c in v]).alias("means"),
+        F.array(*[F.covar_pop(v[i], v[j]) for i, j in pairs]).alias("products")).collect()
+    out = {}
+    for r in rows:
+        cov = np.zeros((n_features + 1, n_features + 1))
+        for (i, j), value in zip(pairs, r["products"]):
+            cov[i, j] = cov[j, i] = value
+        out[r["key"]] = Moments(r["n"], np.array(r["means"][:-1]), r["means"][-1], cov[:-1, :-1], cov[:-1, -1], float(cov[-1, -1]))
+    return out
+
+
 def rmse_expression(m: Moments, weights: Sequence[Column], intercept: Column) -> Column:
     """Native RMSE of the model (weights, intercept) given as columns, over the moment rows."""
     d = len(weights)

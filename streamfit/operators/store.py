@@ -5,16 +5,22 @@ writes the row to a staging folder and renames it to `version=N`; the rename
 is atomic on HDFS-like file systems with a single writer (an object store
 would need a commit marker instead). The latest version comes from the folder
 listing, so a warm start never scans the whole history.
+
+`compact()` merges the small files into tables under `compacted/`. Each table starts after the one before
+and is named by the version it starts after, so two compactions at once can't both publish the same range. The
+folders of merged versions stay: they keep their numbers taken for any writer that still holds an old listing.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamfit.operators.models import StoredModel
@@ -39,6 +45,7 @@ VERSION_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("batch_label", T.StringType()),
 ])
+NUMBERED_SCHEMA = T.StructType([*VERSION_SCHEMA.fields, T.StructField("version", T.LongType())])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,11 +63,20 @@ def write_atomically(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").format(fmt).save(staging)
+    _rename_new(spark, _fs(spark, staging)[1], path)
+
+
+def _rename_new(spark: SparkSession, written, path: str) -> None:
+    """Rename `written` (a Hadoop path) to `path`; an error if that exists, even if it came up just now."""
     fs, target, jvm = _fs(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(path)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        raise OSError(f"could not publish {path}")
+    fs.mkdirs(target.getParent())
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(written), fs.makeQualified(target), spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+    except Py4JJavaError as error:
+        if fs.exists(target):
+            raise FileExistsError(path) from error
+        raise
 
 
 def is_complete_table(spark: SparkSession, path: str) -> bool:
@@ -109,31 +125,78 @@ class ModelStore:
         # Versions are numbered after this one (to continue the numbering of another store).
         self.base_version = 0
 
-    def version_numbers(self) -> list[int]:
-        fs, root, _ = _fs(self.spark, self.path)
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        fs, root, _ = _fs(self.spark, folder)
         if not fs.exists(root):
             return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("version="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        return sorted(int(n.removeprefix(prefix)) for n in names if n.startswith(prefix))
+
+    def version_numbers(self) -> list[int]:
+        return self._numbers(self.path, "version=")
+
+    def compacted_to(self) -> int:
+        """The highest version that a merged table holds, 0 without any."""
+        starts = self._numbers(f"{self.path}/compacted", "after=")
+        return self._numbers(f"{self.path}/compacted/after={starts[-1]}", "upto=")[-1] if starts else 0
+
+    def _latest_after(self, known: int) -> int:
+        """The highest version, given one that exists; versions follow without gaps, so a few lookups find it."""
+        fs, _, jvm = _fs(self.spark, self.path)
+
+        def exists(n: int) -> bool:
+            return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/version={n}"))
+
+        step = 1
+        while exists(known + step):
+            known, step = known + step, step * 2
+        while step > 1:
+            step //= 2
+            if exists(known + step):
+                known += step
+        return known
 
     def latest_number(self) -> int:
+        merged = self.compacted_to()
+        if merged:
+            return self._latest_after(merged)
         nums = self.version_numbers()
         return nums[-1] if nums else 0
 
     def next_version(self) -> int:
-        return max(self.latest_number(), self.base_version) + 1
+        return (self.latest_number() or self.base_version) + 1
 
     def read(self) -> DataFrame:
         """Every committed version, with `version` as a long column."""
-        if not self.version_numbers():
-            schema = T.StructType([T.StructField("version", T.LongType())] + VERSION_SCHEMA.fields)
-            return self.spark.createDataFrame([], schema)
-        schema = T.StructType([*VERSION_SCHEMA.fields, T.StructField("version", T.LongType())])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/version=*")
+        merged = self.compacted_to()
+        if not merged:
+            return self._single_versions(self.version_numbers())
+        tables = self.spark.read.schema(NUMBERED_SCHEMA).parquet(f"{self.path}/compacted/after=*/upto=*")
+        newer = range(merged + 1, self._latest_after(merged) + 1)
+        return tables.unionByName(self._single_versions(newer)) if newer else tables
+
+    def _single_versions(self, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
+            return self.spark.createDataFrame([], NUMBERED_SCHEMA)
+        paths = [f"{self.path}/version={n}" for n in numbers]
+        return self.spark.read.schema(NUMBERED_SCHEMA).option("basePath", self.path).parquet(*paths)
+
+    def compact(self) -> int:
+        """Merge all versions committed since the last compaction into one table; returns their number.
+
+        Readers take the table's rows from the moment it is renamed into place, and single files only for
+        later versions. An attempt that was interrupted leaves the store as it was. Raises `FileExistsError` if
+        another compaction has merged these versions meanwhile.
+        """
+        merged = self.compacted_to()
+        numbers = range(merged + 1, self._latest_after(merged) + 1) if merged else self.version_numbers()
+        if not numbers:
+            return 0
+        rows = self._single_versions(numbers).repartition(1).sortWithinPartitions("version").withColumn("upto", F.lit(numbers[-1]))
+        staging = f"{self.path}.staging-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy("upto").parquet(staging)
+        _rename_new(self.spark, _fs(self.spark, staging)[1], f"{self.path}/compacted/after={merged}")
+        return len(numbers)
 
     def latest(self) -> StoredModel | None:
         n = self.latest_number()
@@ -171,17 +234,13 @@ class ModelStore:
                          r["intercept"], r["rows_seen"], s.eta0, s.power_t, s.alpha, center, scale, now, source, r["batch"] if named else None, version + i))
         if not rows:
             return 0
-        schema = T.StructType([*VERSION_SCHEMA.fields, T.StructField("version", T.LongType())])
         staging = f"{self.path}.staging-{uuid.uuid4().hex[:12]}"
-        self.spark.createDataFrame(rows, schema).repartition(min(len(rows), self.spark.sparkContext.defaultParallelism), "version").write.partitionBy("version").parquet(staging)
+        self.spark.createDataFrame(rows, NUMBERED_SCHEMA).repartition(min(len(rows), self.spark.sparkContext.defaultParallelism), "version").write.partitionBy("version").parquet(staging)
         fs, folder, jvm = _fs(self.spark, staging)
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(self.path))
         for row in rows:
-            target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/version={row[-1]}")
-            if fs.exists(target) or not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/version={row[-1]}"), target):
-                raise FileExistsError(f"{target} was committed meanwhile")
+            _rename_new(self.spark, jvm.org.apache.hadoop.fs.Path(f"{staging}/version={row[-1]}"), f"{self.path}/version={row[-1]}")
             if after_each:
-                after_each(dict(zip(schema.names, row)))
+                after_each(dict(zip(NUMBERED_SCHEMA.names, row)))
         fs.delete(folder, True)
         return len(rows)
 

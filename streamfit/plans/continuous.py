@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import json
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,14 @@ from pyspark.sql import functions as F
 
 from streamfit.functions.linalg import feature_array
 from streamfit.functions.timefn import MICROS_PER_DAY, utc_day
+from streamfit.operators.moments import moments_by_key
 from streamfit.operators.sgd import LinearState, SGDSettings, fit_ordered
 from streamfit.operators.store import ModelStore, replace_text_file
 from streamfit.plans.history import history_examples
 from streamfit.plans.requests import REQUESTS_TABLE, score_as_of
 from streamfit.plans.streams import topic_stream
 from streamfit.plans.topic import topic_training_rows
+from streamfit.plans.training import fit_topic_by_day
 from streamfit.session import work_path
 from streamfit.sources.tables import read_table_stream, table_path
 from streamfit.spec import VEHICLE, FeatureSpec
@@ -106,6 +110,40 @@ def serve_requests_while_training(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/predictions/batch=*")
 
 
+def release_models_by_day(spark: SparkSession, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """Train daily, but release a day's model only if it beats the released one on the next day's rows.
+
+    Neither model has seen the rows that judge it. Every day's model is stored; the file `released.json` holds the
+    one to serve and is replaced when a candidate wins. Errors come from each day's means and covariances, so rows are read once
+    however many models they judge.
+    """
+    base = work_path(spark, "released-models")
+    store = ModelStore(spark, f"{base}/store")
+    fit, days, models = fit_topic_by_day(spark, root, spec=spec), {}, {}
+    if fit.rows is not None:
+        days = moments_by_key(fit.rows, "__batch", "__x", "__y", spec.n_features)
+        store.commit_fit(fit, query_id=store.path)
+        models = {r["batch"]: r for r in store.read().select("batch", "version", "weights", "intercept").collect()}
+        fit.release()
+
+    def error(day: int, model: int) -> float:
+        return math.sqrt(days[day].mse(np.array(models[model]["weights"]), models[model]["intercept"]))
+
+    def date(day: int | None) -> datetime.date | None:
+        return None if day is None else datetime.date(1970, 1, 1) + datetime.timedelta(days=day)
+
+    decisions, released = [], None
+    for candidate, day in zip(sorted(days), sorted(days)[1:]):
+        new, old = error(day, candidate), None if released is None else error(day, released)
+        promoted = old is None or new < old
+        decisions.append((date(day), days[day].n, date(candidate), new, date(released), old, promoted))
+        if promoted:
+            released = candidate
+            replace_text_file(spark, json.dumps(models[candidate].asDict()), f"{base}/released.json")
+    return spark.createDataFrame(decisions, "day date, n_rows long, candidate_day date, candidate_rmse double, released_day date, "
+                                            "released_rmse double, promoted boolean")
+
+
 def train_topic_stream_fixed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Train on the topic as a stream in batches of 500 offsets of every partition, so that any replay gives the same models."""
     base = work_path(spark, "fixed-batches")

@@ -148,3 +148,31 @@ def test_a_checkpoint_can_be_deleted(spark):
     assert on.exists(fs)
     delete_checkpoint(rows)
     assert not on.exists(fs)
+
+
+def test_releases_a_model_only_if_it_beats_the_released_one(spark, sf0001):
+    from streamfit.functions.linalg import feature_array
+    from streamfit.functions.timefn import utc_day
+    from streamfit.plans.continuous import release_models_by_day
+    from streamfit.plans.topic import topic_training_rows
+    from streamfit.plans.training import train_topic_by_day
+    models = {r["day"]: (np.array(r["weights"]), r["intercept"]) for r in train_topic_by_day(spark, sf0001).collect()}
+    rows = {}
+    for r in topic_training_rows(spark, sf0001, ("timestamp",)).select(utc_day(F.col("timestamp")).alias("day"), feature_array().alias("x"), "CO2_Emissions").collect():
+        rows.setdefault(r["day"], []).append((*r["x"], r["CO2_Emissions"]))
+
+    def error(day, model):
+        data = np.array(rows[day])
+        return np.sqrt(np.mean((data[:, :-1] @ models[model][0] + models[model][1] - data[:, -1]) ** 2))
+
+    released, days = None, sorted(models)
+    got = release_models_by_day(spark, sf0001).orderBy("day").collect()
+    assert [r["day"] for r in got] == days[1:]
+    for before, r in zip(days, got):
+        assert (r["candidate_day"], r["released_day"], r["n_rows"]) == (before, released, len(rows[r["day"]]))
+        assert r["candidate_rmse"] == pytest.approx(error(r["day"], before), rel=1e-6)
+        if released:
+            assert r["released_rmse"] == pytest.approx(error(r["day"], released), rel=1e-6)
+        assert r["promoted"] == (released is None or error(r["day"], before) < error(r["day"], released))
+        released = before if r["promoted"] else released
+    assert {r["promoted"] for r in got} == {True, False}
