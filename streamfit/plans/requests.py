@@ -9,7 +9,10 @@ from streamfit.functions.linalg import feature_array
 from streamfit.operators.asof import asof_key
 from streamfit.operators.distributions import compare_distributions
 from streamfit.operators.models import StoredModel, require_latest
+from streamfit.operators.neighbours import nearest_neighbours
+from streamfit.operators.records import fuel_type_of_flags
 from streamfit.operators.requests import encoded, fill_defaults, one_hot, score_encoded, validated
+from streamfit.plans.history import history_training_rows
 from streamfit.plans.topic import topic_training_rows
 from streamfit.sources.tables import read_table
 from streamfit.spec import VEHICLE, FeatureSpec
@@ -100,6 +103,23 @@ def compare_requests_with_training_data(spark: SparkSession, root: str, spec: Fe
         {"n_left": "n_requests", "n_right": "n_training_rows", "left_mean": "request_mean", "right_mean": "training_mean"})
 
 
+def compare_predictions_with_similar_vehicles(spark: SparkSession, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """Each valid request's prediction beside the measured CO2 of the five most similar vehicles of its fuel type, ties included.
+
+    A prediction outside the range of what such vehicles emit is one to doubt. Requests that ask the same are compared once.
+    """
+    model = require_latest(read_table(spark, root, STORE_TABLE))
+    asked = score_encoded(encoded(requests(spark, root), spec), model.features(spec), model.weights, model.intercept, spec.n_features).where("valid")
+    vehicles = history_training_rows(spark, root, spec).select(*spec.measures, fuel_type_of_flags(spec).alias(spec.category_input)).distinct()
+    inputs = [*spec.numeric, spec.category_input]
+    similar = nearest_neighbours(asked, vehicles, kind=spec.category_input, coordinates=spec.numeric, value=spec.label, k=5)
+    co2, n = F.array_sort(F.transform("neighbours", lambda v: v["value"])), F.size("neighbours")
+    middle = (F.get(co2, F.floor((n - 1) / 2).cast("int")) + F.get(co2, F.floor(n / 2).cast("int"))) / 2
+    facts = similar.select(*inputs, n.cast("long").alias("n_neighbours"), F.array_max(F.transform("neighbours", lambda v: v["distance"])).alias("max_distance"),
+                           F.array_min(co2).alias("lowest_co2"), middle.alias("median_co2"), F.array_max(co2).alias("highest_co2"))
+    return asked.join(facts, inputs).select("request_id", "prediction", "n_neighbours", "max_distance", "lowest_co2", "median_co2", "highest_co2")
+
+
 def _filled_sql(spec: FeatureSpec = VEHICLE) -> str:
     cols = [f"coalesce({n}, {d}) AS {n}" for n, d in zip(spec.numeric, spec.numeric_defaults)]
     cols.append(f"coalesce({spec.category_input}, '{spec.default_category}') AS {spec.category_input}")
