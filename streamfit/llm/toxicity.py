@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from streamfit.llm.documents import identified
 from streamfit.llm.words import PLAIN, hashed_words, mix, release_memory, sequences, signed
+from streamfit.session import checkpoint_root
 from streamfit.sources.tables import read_table
 
 #: The model is fitted on at most so many labelled documents, taken in the order of a hash of their ids.
@@ -145,20 +146,46 @@ def _score(model):
     return run
 
 
+def _telling(used: Column, worse: Column, n: int, share: float) -> Column:
+    """Whether documents above grade 0 use a word more often than chance would have it."""
+    return (used >= max(LEAST_DOCUMENTS, LEAST_SHARE * n)) & (worse - used * share > CHANCE * F.sqrt(used * share * (1 - share)))
+
+
+def _found(words):
+    """Which of the sorted `words` each document has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [signed(words.value[_places(words.value, w.values.to_numpy().view(np.uint64))]) for w in batch["words"]]
+            yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(own, pa.list_(pa.int64()))], ["grade", "words"])
+    return run
+
+
 def train_severity(docs: DataFrame, grades: DataFrame) -> SeverityModel:
-    """Fit a model on a bounded sample of the documents that `grades` (`doc_id`, `grade` from 0) covers."""
+    """Fit a model on a bounded sample of the documents that `grades` (`doc_id`, `grade` from 0) covers.
+
+    Spark counts the words of the sample; only the telling ones reach the driver, by document.
+    """
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     named = grades.where("doc_id IS NOT NULL AND grade >= 0").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     sample = named.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     rows = identified(docs).join(F.broadcast(sample), "doc_id").select("text", "grade").mapInArrow(_features, "grade int, least array<long>, words array<long>")
-    seen, words, known = set(), [], []
-    found = [row for batch in rows.toArrow().to_batches() for row in zip(batch["grade"].to_pylist(), batch["least"], batch["words"])]
-    for grade, least, own in sorted(found, key=lambda row: row[0]):
-        least = least.as_py()
-        if seen.isdisjoint(least):  # of near copies only one counts
-            words.append(own.values.to_numpy().view(np.uint64))
-            known.append(grade)
-        seen.update(least)
-    return fit_severity(words, np.array(known, np.int64))
+    rows = rows.withColumn("place", F.struct("grade", F.monotonically_increasing_id().alias("row"))).checkpoint()
+    # Of near copies, which share one of their smallest hashes, only the first of the lowest grade counts.
+    hashes = rows.select("place", F.explode("least").alias("hash"))
+    firsts = hashes.groupBy("hash").agg(F.min("place").alias("first"))
+    copies = hashes.join(firsts, "hash").where("place > first").select("place").distinct()
+    own = rows.join(copies, "place", "left_anti").select("grade", "words").checkpoint()
+
+    n, worse = own.agg(F.count(F.lit(1)), F.coalesce(F.sum((F.col("grade") > 0).cast("long")), F.lit(0))).first()
+    if not worse or worse == n:
+        return fit_severity([], np.zeros(0, np.int64))
+    used = own.select((F.col("grade") > 0).cast("long").alias("worse"), F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("used"), F.sum("worse").alias("worse"))
+    telling = used.where(_telling(F.col("used"), F.col("worse"), n, worse / n)).select("word").toArrow()["word"].to_numpy()
+    words = spark.sparkContext.broadcast(np.sort(telling.view(np.uint64)))
+    found = own.mapInArrow(_found(words), "grade int, words array<long>").toArrow()
+    return fit_severity([np.array(w, np.int64).view(np.uint64) for w in found["words"].to_pylist()], found["grade"].to_numpy().astype(np.int64))
 
 
 def toxicity(docs: DataFrame, grades: DataFrame) -> DataFrame:
