@@ -118,8 +118,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = places.join(_sized(seeds, sum(sizes.values())), ["length", "seed"], "left_semi").select("doc_id", "length", "place").checkpoint()
     by_doc = hits.groupBy("doc_id").agg(F.collect_set(F.struct("place", "length")).alias("hits"))
     near = docs.join(_sized(by_doc, hits.count()), "doc_id").select("doc_id", "text", "hits").mapInArrow(_windows_around, "length int, doc_id long, start long, hash long")
-    found = near.join(_sized(wanted, sum(sizes.values())), ["length", "hash"]).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    # Each window of a document meets its items once, however often it occurs there.
+    own = near.groupBy("doc_id", "length", "hash").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    items_of = wanted.groupBy("length", "hash").agg(F.collect_set("item_id").alias("item_ids"))
+    together = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+    found = own.join(_sized(items_of, sum(sizes.values())), ["length", "hash"]).groupBy("doc_id").agg(together("spans"), together("item_ids"))
 
     covered = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")), lambda a, s: F.struct(
         (a["n"] + F.greatest(F.lit(0), s["start"] + s["length"] - F.greatest(a["end"], s["start"]))).alias("n"), F.greatest(a["end"], s["start"] + s["length"]).alias("end")))["n"]
