@@ -11,7 +11,7 @@ import numpy as np
 
 STATE = 8
 PIECE = 128
-#: Training reads so many bytes of each piece, which keeps backpropagation short.
+#: Each training step reads so many bytes of its pieces, from a random place on, which keeps backpropagation short.
 TRAINED_BYTES = 64
 
 #: The byte that stands for each byte: A-Z read as a-z, digits as 0 and other ASCII characters as a space.
@@ -91,8 +91,8 @@ def train(pieces: np.ndarray, labels: np.ndarray, n_labels: int, steps: int = 25
     p, r = start(n_labels), np.random.default_rng(2)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        pick = r.integers(0, len(pieces), batch)
-        _, g = gradients(p, np.ascontiguousarray(pieces[pick, :TRAINED_BYTES].T), labels[pick])
+        pick, at = r.integers(0, len(pieces), batch), r.integers(0, PIECE - TRAINED_BYTES + 1)
+        _, g = gradients(p, np.ascontiguousarray(pieces[pick, at:at + TRAINED_BYTES].T), labels[pick])
         norm = max(1.0, float(np.sqrt(sum((v**2).sum() for v in g.values()))))
         now = rate * min(1, 2 * (1 - step / (steps + 1)))
         for k in p:

@@ -6,30 +6,43 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from streamfit.llm import byte_rnn
 from streamfit.llm.documents import identified
 from streamfit.sources.tables import read_table
 
-#: The network is trained on one piece from each of at most so many documents, in the order of a hash of their ids.
+#: The network is trained on at most so many documents, as many of each language, in the order of a hash of their ids.
 TRAINING_DOCUMENTS = 8_000
+#: So many pieces are taken from each of them, evenly from the whole text.
+PIECES = 4
 _ROWS = 256
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One piece of each text, from a place that its length decides."""
+    """Pieces from the whole of each text; the last one of a longer text is left out, as it may be almost empty."""
     for batch in batches:
-        texts = [t.as_py() for t in batch["text"].cast(pa.binary())]
-        pieces = [byte_rnn.cut(np.frombuffer(t, np.uint8)) for t in texts]
-        yield pa.RecordBatch.from_arrays([batch["lang"], pa.array([p[len(t) * 7 % max(len(p) - 1, 1)].tobytes() for p, t in zip(pieces, texts)])], ["lang", "piece"])
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
+            rows = byte_rnn.cut(np.frombuffer(text.as_py(), np.uint8))
+            places = np.unique((np.arange(PIECES) + 0.5) / PIECES * max(len(rows) - 1, 1) // 1).astype(int)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(places), pa.string()), pa.array([rows[i].tobytes() for i in places], pa.binary())], ["lang", "piece"])
+
+
+def _picked(known: DataFrame) -> DataFrame:
+    """Ids of at most `TRAINING_DOCUMENTS` documents, shared out evenly among the languages, so that rare ones are learnt too."""
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    each = max(1, TRAINING_DOCUMENTS // max(1, sizes.count()))
+    # Thinned out before ranking: no task ranks much more than it keeps, however common the language.
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    few = known.select("doc_id", "lang").join(sizes, "lang").where(chance * F.col("n") <= 1.5 * each + 20)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return few.withColumn("rank", rank).where(F.col("rank") <= each).select("doc_id", "lang").distinct()
 
 
 def train_language_model(docs: DataFrame) -> tuple[list[str], dict[str, np.ndarray]]:
-    """The languages of a bounded sample of the rows with `text` and `lang`, and a network trained on it."""
-    known = docs.where("doc_id IS NOT NULL AND length(text) > 0 AND lang IS NOT NULL")
-    picked = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = known.join(F.broadcast(picked.distinct()), "doc_id").select("lang", "text").mapInArrow(_pieces, "lang string, piece binary").toArrow()
+    """The languages of the rows with `text` and `lang`, and a network trained on a bounded sample of each."""
+    known = docs.where("doc_id IS NOT NULL AND length(text) > 0 AND lang IS NOT NULL").select("doc_id", "lang", "text")
+    sample = known.join(F.broadcast(_picked(known)), ["doc_id", "lang"]).select("lang", "text").mapInArrow(_pieces, "lang string, piece binary").toArrow()
     names = sorted(set(sample["lang"].to_pylist()))
     if not names:
         return [], {}

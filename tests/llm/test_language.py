@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from streamfit.llm import byte_rnn
+from streamfit.llm import byte_rnn, language
 from streamfit.llm.language import languages
 from tests.llm.rows import table
 
@@ -33,3 +33,15 @@ def test_held_out_texts_of_two_made_up_languages(spark):
     assert [(got[i].lang_pred, got[i].score) for i in (300, 301, 302)] == [("und", 0)] * 3
     assert {g.lang_pred for g in languages(docs, training.limit(0)).collect()} == {"und"}
     assert languages(docs.limit(0), training.limit(0)).count() == 0
+
+
+def test_a_rare_language_is_learnt_from_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 60)
+    r = random.Random(4)
+    say = lambda parts: " ".join("".join(r.choices(parts, k=3)) for _ in range(60))
+    start = "0 " * 80  # the first piece of every text says nothing
+    texts = [start + say(["str", "ung", "ech"] if i % 40 == 0 else ["ka", "lo", "mi"]) for i in range(2000)]
+    docs = table(spark, texts)
+    training = docs.where("doc_id < 1600").selectExpr("doc_id", "text", "if(doc_id % 40 = 0, 'rare', 'common') AS lang")
+    got = {g.doc_id: g.lang_pred for g in languages(docs.where("doc_id >= 1600"), training).collect()}
+    assert sum(lang == ("rare" if i % 40 == 0 else "common") for i, lang in got.items()) >= 396 and [got[i] for i in range(1600, 2000, 40)].count("rare") >= 9
