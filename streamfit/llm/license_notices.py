@@ -22,21 +22,38 @@ NOTICES = {
     "licensed under the gnu general public license version": "gpl",
     "under the terms of the gnu general public license as published by the free software foundation": "gpl",
     "under the terms of the gnu lesser general public license": "lgpl",
+    "under the terms of the gnu affero general public license": "agpl",
     "licensed under the apache license version 2 0": "apache",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
-    "licensed under a creative commons attribution": "cc-by",
+    "under the terms of the eclipse public license": "epl",
+    "distributed under the boost software license": "bsl",
+    "creative commons attribution": "cc-by",
+    "waived all copyright and related or neighboring rights": "cc0",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
+#: Words behind "creative commons attribution" that name a variant, and what each adds to the label.
+CREATIVE_COMMONS = {"noncommercial": "nc", "non commercial": "nc", "sharealike": "sa", "share alike": "sa",
+                    "noderivatives": "nd", "no derivatives": "nd", "noderivs": "nd", "no derivs": "nd"}
+
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 12
 
 _TO_PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+def _variant(text: str, at: int) -> str:
+    """What the words from `at` on add to the label of a Creative Commons license."""
+    found = ""
+    while name := next((n for n in CREATIVE_COMMONS if text.startswith(f" {n}", at) and text[at + len(n) + 1:at + len(n) + 2] in ("", " ")), None):
+        found, at = f"{found}-{CREATIVE_COMMONS[name]}", at + len(name) + 1
+    return found
+
+
 class NoticeFinder:
     """Finds phrases and notices in plain text: lower-case words joined by one space."""
 
@@ -70,13 +87,16 @@ class NoticeFinder:
                         phrases.append((start, PHRASES[at]))
                     continue
                 pattern, length, errors, label = self.patterns[number]
-                lo = max(start - at - errors, 0)
-                if lo < ends.get(number, 0):  # inside a notice already found
+                end = ends.get(number, 0)
+                if start < end:  # inside a notice already found
                     continue
+                lo = max(start - at - errors, end)
                 # The borders of words are judged by the characters around the span.
                 found = pattern.search(text, lo, min(lo + length + 3 * errors + 1, len(text)))
                 if found:
                     ends[number] = found.end()
+                    if label == "cc-by":
+                        label += _variant(text, found.end())
                     notices.append((found.start(), found.end(), label, 1 - sum(found.fuzzy_counts) / length))
         return phrases, notices
 

@@ -1,6 +1,9 @@
+import random
 import re
 
-from streamfit.llm.license_notices import PHRASES, license_notices
+import regex
+
+from streamfit.llm.license_notices import CHARS_PER_ERROR, NOTICES, PHRASES, license_notices
 from tests.llm.rows import noisy_texts, table
 
 
@@ -25,6 +28,30 @@ def test_notices_are_found_with_a_few_errors(spark):
     assert 0.9 < got[0].spans[0].score < 1
 
 
+def test_variants_and_repeated_notices(spark):
+    # Made-up sentences around the names of licenses.
+    cc = "Licensed under a Creative Commons Attribution"
+    texts = [f"{cc}-NonCommercial-NoDerivatives 4.0 licence", f"{cc} Share Alike", f"{cc} 4.0, non commercial", "released under the MIT license " * 3,
+             "distributed under the bost software license", "to be distributed under a soft license"]
+    got = license_notices(table(spark, texts)).orderBy("doc_id").collect()
+    assert [[(s.label, s.first_word) for s in r.spans if not s.exact] for r in got] == [
+        [("cc-by-nc-nd", 3)], [("cc-by-sa", 3)], [("cc-by", 3)], [("mit", 0), ("mit", 5), ("mit", 10)], [("bsl", 0)], []]
+
+
+def test_notices_equal_a_search_without_seeds(spark):
+    r = random.Random(5)
+    texts = []
+    for _ in range(60):
+        words = [r.choice(["some", "text", "license", "under", "the"]) for _ in range(r.randint(0, 12))]
+        notice = list(r.choice(list(NOTICES)))
+        for _ in range(r.randint(0, 10)):  # some have more errors than allowed
+            notice[r.randrange(len(notice))] = r.choice(["", "x", "e"])
+        texts.append(" ".join([*words, *"".join(notice).split(), *words]))
+    got = {d.doc_id: {s.label for s in d.spans if not s.exact} for d in license_notices(table(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == {label for n, label in NOTICES.items() if regex.search(rf"\b(?:{n}){{e<={len(n) // CHARS_PER_ERROR}}}\b", text)}, text
+
+
 def test_empty_table_and_rows_without_an_id(spark):
     assert license_notices(table(spark, [])).count() == 0
     assert [tuple(r) for r in license_notices(table(spark, [(None, "cc by"), (1, None), (1, None)])).collect()] == [(1, 0, [])] * 2
