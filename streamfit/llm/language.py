@@ -31,7 +31,9 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _picked(known: DataFrame) -> DataFrame:
     """Ids of at most `TRAINING_DOCUMENTS` documents, shared out evenly among the languages, so that rare ones are learnt too."""
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    each = max(1, TRAINING_DOCUMENTS // max(1, sizes.count()))
+    languages = sizes.count()
+    each = max(1, TRAINING_DOCUMENTS // max(1, languages))
+    sizes = F.broadcast(sizes) if languages <= TRAINING_DOCUMENTS else sizes  # else a common language would land in one task
     # Thinned out before ranking: no task ranks much more than it keeps, however common the language.
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     few = known.select("doc_id", "lang").join(sizes, "lang").where(chance * F.col("n") <= 1.5 * each + 20)
