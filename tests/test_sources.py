@@ -12,7 +12,7 @@ from streamfit.plans import history
 from streamfit.plans.feed import read_ndjson_lines
 from streamfit.plans.backfill import typed_lines
 from streamfit.session import work_path
-from streamfit.sources.csv import read_csv_cells, stream_csv_lines, typed_cells, write_csv_exports
+from streamfit.sources.csv import _numbered_cells, _with_places, read_csv_cells, stream_csv_lines, typed_cells, write_csv_exports
 from streamfit.sources.kafka import as_messages
 from streamfit.spec import VEHICLE, FeatureSpec
 
@@ -111,3 +111,9 @@ def test_ndjson_export_keeps_line_order_across_part_files(spark, sf001):
             with open(os.path.join(folder, part), encoding="utf-8") as f:
                 got.extend(f.read().splitlines())
         assert got == expected
+
+
+def test_lines_with_fewer_cells_than_columns_are_no_errors(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n3\n")
+    strict = _numbered_cells(spark.read, 4).option("mode", "FAILFAST").csv(str(tmp_path))
+    assert [r["__cells"] for r in _with_places(strict).collect()] == [["1", "2", None, None], ["3", None, None, None]]
