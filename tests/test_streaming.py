@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamfit.operators.records import decode_messages, training_rows
-from streamfit.operators.sgd import fit_ordered
+from streamfit.operators.sgd import SGDSettings, fit_ordered, sequential_fit
 from streamfit.operators.store import ModelStore
 from streamfit.plans import streams, topic
 from streamfit.sources.kafka import read_topic_table
@@ -16,6 +16,7 @@ from streamfit.streaming.landing import land_stream, read_landed
 from streamfit.streaming.scoring import PinnedScorer
 from streamfit.streaming.trainer import StreamTrainer
 from streamfit.functions.linalg import feature_array
+from streamfit.spec import VEHICLE
 
 
 def _split_topic(spark, sf0001, folder, parts=3):
@@ -140,3 +141,27 @@ def test_landing_over_several_batches_then_a_full_replay(spark, sf0001):
     again = read_landed(spark, table)
     assert again.count() == n == training_rows(decode_messages(msgs, ("partition", "offset"))).count()
     assert again.select("partition", "offset").distinct().count() == n
+
+
+def test_small_batch_is_trained_on_in_one_job(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    rows = [(i, *map(float, rng.integers(1, 9, 6)), *[j == i % 5 for j in range(5)]) for i in range(3000)]
+    kinds = ", ".join([f"{n} double" for n in VEHICLE.measures] + [f"{n} boolean" for n in VEHICLE.flags])
+    spark.createDataFrame(rows[::-1], f"k long, {kinds}").coalesce(1).write.parquet(str(tmp_path / "rows"))
+    batch, store = spark.read.parquet(str(tmp_path / "rows")), ModelStore(spark, str(tmp_path / "store"))
+    trainer = StreamTrainer(store, str(tmp_path / "no-checkpoint"), order_cols=("k",))
+    spark.sparkContext.setJobGroup("small batch", "small batch")
+    trainer(batch, 0)
+    trainer(batch, 1)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("small batch"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == 2
+    place = {n: i + 1 for i, n in enumerate([*VEHICLE.measures, *VEHICLE.flags])}
+    x = np.array([[float(r[place[n]]) for n in VEHICLE.features] for r in rows])
+    y = np.array([r[place[VEHICLE.label]] for r in rows])
+    theta = np.zeros(11)
+    for number, version in enumerate(store.read().orderBy("version").collect()):
+        theta = sequential_fit(x, y, theta, number * len(y), SGDSettings())
+        assert [*version["weights"], version["intercept"]] == pytest.approx(theta.tolist())
+        assert version["rmse"] == pytest.approx(np.sqrt(((x @ theta[:-1] + theta[-1] - y) ** 2).mean()))
+        assert version["rows_seen"] == (number + 1) * len(y)
