@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +11,6 @@ from pyspark.sql import types as T
 from streamfit.functions.cells import flag_cell, number_cell
 from streamfit.functions.json_codec import binary_to_text, encode_record, parse_object, strip_json_whitespace
 from streamfit.functions.linalg import linear_prediction
-from streamfit.operators.moments import moments
 from streamfit.operators.records import TEXT, decode_messages, is_training_row
 from streamfit.operators.store import write_atomically
 from streamfit.plans.history import history_examples
@@ -101,28 +101,58 @@ def inventory_topic_fields(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_messages"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")))
 
 
+def _kept_rows(examples: DataFrame, n_features: int, models: list[tuple[np.ndarray, float, float]]) -> tuple[int, np.ndarray]:
+    """The number of rows that none of `models` (weights, intercept, largest error) removes, and the triangular factor of their matrix (1, x, y)."""
+    def run(batches):
+        n, factor = 0, np.zeros((0, n_features + 2))
+        for batch in batches:
+            x = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), n_features)
+            y = batch["label"].to_numpy(zero_copy_only=False)
+            kept = np.ones(len(y), bool)
+            for weights, intercept, bound in models:
+                # Added up in the order of `linear_prediction`, so that both judge a row alike to the last bit.
+                expected = x[:, 0] * weights[0]
+                for i in range(1, n_features):
+                    expected = expected + x[:, i] * weights[i]
+                kept &= ~(np.abs(expected + intercept - y) > bound)
+            if kept.any():
+                n += int(kept.sum())
+                factor = np.linalg.qr(np.vstack([factor, np.column_stack([np.ones(len(y)), x, y])[kept]]), mode="r")
+        if n:
+            yield pa.RecordBatch.from_pydict({"n": [n], "factor": [factor.ravel().tolist()]})
+
+    parts = examples.select("features", F.col("label").cast("double").alias("label")).mapInArrow(run, "n long, factor array<double>").collect()
+    rows = [np.reshape(p["factor"], (-1, n_features + 2)) for p in parts]
+    return sum(p["n"] for p in parts), np.linalg.qr(np.vstack(rows), mode="r") if rows else np.zeros((0, n_features + 2))
+
+
 def mark_implausible(examples: DataFrame, n_features: int, limit: float = 5.0, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """`examples` with `expected` and `removed_in_round`, which is null for rows whose label fits the others.
 
     Each round fits a linear model with a small penalty on its weights to the rows kept so far, and removes
     those whose error exceeds `limit` times the root mean squared error. It ends when none does. `expected`
-    is the last model's prediction. Only means and covariances leave the executors.
+    is the last model's prediction. A round reads the rows once; only a small triangular matrix leaves each task,
+    which holds the means and covariances and gives any linear model's error.
     """
-    removed, expected, number = F.lit(None).cast("int"), F.lit(None).cast("double"), 0
+    models: list[tuple[np.ndarray, float, float]] = []
+    n, factor = _kept_rows(examples, n_features, models)
+    if n == 0:
+        return examples.select("*", F.lit(None).cast("double").alias("expected"), F.lit(None).cast("int").alias("removed_in_round"))
     while True:
-        number += 1
-        kept = examples.where(removed.isNull())
-        m = moments(kept, "features", "label", n_features)
-        if m is None:
-            break
-        weights = np.linalg.solve(m.cov_xx + alpha * np.eye(n_features), m.cov_xy)
-        expected = linear_prediction(F.col("features"), weights.tolist(), float(m.mean_y - weights @ m.mean_x), n_features)
-        error = F.abs(expected - F.col("label"))
-        bound = limit * kept.agg(F.sqrt(F.avg(error * error))).first()[0]
-        if kept.where(error > bound).isEmpty():
+        means, spread = factor[0, 1:] / factor[0, 0], factor[1:, 1:]
+        cov = spread.T @ spread / n
+        weights = np.linalg.solve(cov[:-1, :-1] + alpha * np.eye(n_features), cov[:-1, -1])
+        intercept = float(means[-1] - weights @ means[:-1])
+        rmse = np.linalg.norm(factor @ np.concatenate([[intercept], weights, [-1.0]])) / np.sqrt(n)
+        models.append((weights, intercept, float(limit * rmse)))
+        left, factor = _kept_rows(examples, n_features, models)
+        if left == n:
             break
-        removed = F.coalesce(removed, F.when(error > bound, F.lit(number)))
-    return examples.select("*", expected.alias("expected"), removed.alias("removed_in_round"))
+        n = left
+    expected = [linear_prediction(F.col("features"), w.tolist(), b, n_features) for w, b, _ in models]
+    # The last model has removed nothing.
+    removed = [F.when(F.abs(e - F.col("label")) > bound, F.lit(i)) for i, (e, (_, _, bound)) in enumerate(zip(expected[:-1], models), 1)]
+    return examples.select("*", expected[-1].alias("expected"), F.coalesce(*removed, F.lit(None).cast("int")).alias("removed_in_round"))
 
 
 def remove_implausible_history_rows(spark: SparkSession, root: str, spec: FeatureSpec = VEHICLE) -> DataFrame:

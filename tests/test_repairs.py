@@ -106,3 +106,16 @@ def test_removes_implausible_labels_in_rounds(spark):
     assert [r.removed_in_round or 0 for r in rows] == removed.tolist() and removed.max() > 1 and removed[3] == removed[60] == 1
     assert [r.expected for r in rows] == pytest.approx(expected.tolist())
     assert mark_implausible(df.limit(0), 3).count() == 0
+
+
+def test_each_round_reads_the_rows_once(spark, tmp_path):
+    x = [[float(i % 7), float(i % 5)] for i in range(2000)]
+    y = [3 * a - b + (i % 3) * 0.1 + 10.0 ** (i // 100 + 1) * (i % 100 == 50 and i < 500) for i, (a, b) in enumerate(x)]
+    spark.createDataFrame(list(zip(x, y)), "features array<double>, label double").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    spark.sparkContext.setJobGroup("rounds", "rounds")
+    marked = mark_implausible(df, 2)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("rounds"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rounds = {r[0] for r in marked.select("removed_in_round").distinct().collect()} - {None}
+    assert len(rounds) > 1 and jobs == max(rounds) + 2
