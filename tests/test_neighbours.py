@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from streamfit.operators import neighbours
 from streamfit.operators.neighbours import nearest_neighbours
 from streamfit.operators.records import fuel_type_of_flags
 from streamfit.operators.requests import fill_defaults
@@ -50,3 +51,30 @@ def test_similar_vehicles_of_every_valid_request(spark, sf0001):
         assert r["n_neighbours"] == len(co2)
         facts = (max(distance), co2[0], np.median(co2), co2[-1]) if len(co2) else (None,) * 4
         assert tuple(r)[3:] == (pytest.approx(facts) if len(co2) else facts)
+
+
+def test_points_in_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 50)
+    monkeypatch.setattr(neighbours, "BUNDLE", 30)
+    random = np.random.default_rng(5)
+    known = np.column_stack([random.integers(0, 25, (4000, 3)), np.arange(4000)]).astype(float)
+    known[:900, :3] = 7.0
+    places = np.unique(random.integers(-3, 30, (500, 3)), axis=0).astype(float)
+    p = spark.createDataFrame([("a", *map(float, r)) for r in known], "kind string, x double, y double, z double, v double")
+    q = spark.createDataFrame([("a", *map(float, r)) for r in places], "kind string, x double, y double, z double")
+    got = nearest_neighbours(q, p, kind="kind", coordinates=("x", "y", "z"), value="v", k=5).collect()
+    assert len(got) == len(places)
+    for r in got:
+        assert sorted(n["value"] for n in r["neighbours"]) == brute_force([r["x"], r["y"], r["z"]], known)[1].tolist()
+
+
+def test_a_query_meets_few_cells():
+    points = np.random.default_rng(7).normal(size=(40_000, 5))
+    cell = neighbours.cell_of(neighbours.cuts_of_space(points, 400), points)
+    numbers, n = np.unique(cell, return_counts=True)
+    assert len(numbers) >= 100 and n.max() <= 400
+    boxes = numbers, n, np.array([points[cell == c].min(axis=0) for c in numbers]), np.array([points[cell == c].max(axis=0) for c in numbers])
+    q = points[:200]
+    bound = np.array([np.sort(np.sqrt(((points[cell == c] - x) ** 2).sum(axis=1)))[4] for c, x in zip(cell, q)])
+    query, _ = neighbours.other_cells(q, cell[:200], bound, boxes, 5)
+    assert len(query) / len(q) < len(numbers) / 4
