@@ -23,7 +23,8 @@ def decode_text_column(df: DataFrame, text: Column, keep: Sequence[str],
     `from_json` however many fields later steps test.
     """
     staged = df.select(*[F.col(c) for c in keep], text.alias(TEXT))
-    flat = staged.select(*keep, TEXT, F.inline(F.array(decode_record(F.col(TEXT), spec))))
+    # Parsed before the generator, whose own expressions Spark doesn't compile.
+    flat = staged.select(*keep, TEXT, decode_record(F.col(TEXT), spec).alias("__record")).select(*keep, TEXT, F.inline(F.array("__record")))
     fields = record_fields(F.struct(*[F.col(n) for n in spec.fields]), F.col(TEXT), spec)
     out = flat.select(*keep, *([TEXT] if keep_text else []), *fields)
     return out

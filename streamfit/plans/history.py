@@ -27,8 +27,8 @@ def parse_cells(cells: DataFrame, spec: FeatureSpec = VEHICLE) -> DataFrame:
     The typed record is flattened through a generator, so a later filter on
     the typed fields cannot be pushed into the parse and each cell is parsed once.
     """
-    typed = F.inline(F.array(F.struct(*typed_cells(spec))))
-    return cells.select("file_name", "line_no", typed)
+    typed = cells.select("file_name", "line_no", F.struct(*typed_cells(spec)).alias("__record"))
+    return typed.select("file_name", "line_no", F.inline(F.array("__record")))
 
 
 def parse_history_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from streamfit.functions.linalg import feature_array, linear_prediction
 from streamfit.functions.timefn import utc_day
+from streamfit.operators.records import is_training_row
 from streamfit.operators.sgd import SGDSettings, fit_by_key
 from streamfit.operators.store import ModelStore, replace_text_file, write_atomically
 from streamfit.plans.history import history_examples
-from streamfit.plans.repairs import mark_implausible, repair_messages
-from streamfit.plans.topic import topic, topic_training_rows
+from streamfit.plans.repairs import mark_implausible, read_messages
+from streamfit.plans.topic import topic
 from streamfit.session import work_path
 from streamfit.spec import VEHICLE, FeatureSpec
 
@@ -28,20 +29,18 @@ def training_data(spark: SparkSession, root: str, base: str, spec: FeatureSpec =
     `received` rows came in a form that can be trained on. `cleaned` are those of them whose label is plausible, and
     repaired messages.
     """
-    def rows(df: DataFrame, from_topic: bool, features: Column, label: str, received: bool, cleaned: Column) -> DataFrame:
+    def rows(df: DataFrame, from_topic: bool, features: Column, label: str, received: Column, cleaned: Column) -> DataFrame:
         none = {"file_name": F.lit(""), "line_no": F.lit(0), "timestamp": F.timestamp_seconds(F.lit(0)), "partition": F.lit(0), "offset": F.lit(0)}
         types = {"file_name": "string", "line_no": "long", "timestamp": "timestamp", "partition": "int", "offset": "long"}
         places = [(F.col(c) if c in df.columns else none[c]).cast(t).alias(c) for c, t in types.items()]
         return df.select(F.lit(from_topic).alias("from_topic"), *places, features.alias("features"),
-                         F.col(label).cast("double").alias("label"), F.lit(received).alias(RECEIVED), cleaned.alias(CLEANED))
+                         F.col(label).cast("double").alias("label"), received.alias(RECEIVED), cleaned.alias(CLEANED))
 
     write_atomically(history_examples(spark, root, spec), f"{base}/history")
     history = mark_implausible(spark.read.parquet(f"{base}/history"), spec.n_features)
-    messages = topic_training_rows(spark, root, ("timestamp", "partition", "offset"), spec)
-    repaired = repair_messages(topic(spark, root), spec).where("repaired")
-    everything = (rows(history, False, F.col("features"), "label", True, F.col("removed_in_round").isNull())
-                  .unionByName(rows(messages, True, feature_array(spec), spec.label, True, F.lit(True)))
-                  .unionByName(rows(repaired, True, feature_array(spec), spec.label, False, F.lit(True))))
+    messages = read_messages(topic(spark, root), spec).where(is_training_row(spec))
+    everything = (rows(history, False, F.col("features"), "label", F.lit(True), F.col("removed_in_round").isNull())
+                  .unionByName(rows(messages, True, feature_array(spec), spec.label, F.col("received"), F.lit(True))))
     everything.write.partitionBy(CLEANED).parquet(f"{base}/training")
     return spark.read.schema(everything.schema).parquet(f"{base}/training")
 

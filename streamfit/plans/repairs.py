@@ -25,9 +25,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: number, string, boolean, null, object or array."""
-    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    return (F.when(name == "STRING", "string").when(name == "BOOLEAN", "boolean").when(name == "VOID", "null")
-            .when(name == "OBJECT", "object").when(name == "ARRAY", "array").otherwise("number"))
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.coalesce(known[F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)], F.lit("number"))
 
 
 def _unwrapped(text: Column) -> Column:
@@ -44,14 +44,21 @@ def _unwrapped(text: Column) -> Column:
     return F.get(F.transform(top, inner), F.lit(0))
 
 
+def _known_entries(entries: Column, spec: FeatureSpec) -> Column:
+    """The entries whose key is a record field in any case, each with that key in lower case and its value's type."""
+    keyed = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), F.translate(e["key"], UPPER, LOWER).alias("lower"), e["value"].alias("value")))
+    known = F.filter(keyed, lambda e: e["lower"].isin(*[n.lower() for n in spec.fields]))
+    return F.transform(known, lambda e: F.struct(e["key"].alias("key"), e["lower"].alias("lower"), e["value"].alias("value"), json_type(e["value"]).alias("kind")))
+
+
 def _field(name: str, flag: bool) -> Column:
     """One record field from the column `entries`: by its exact key, else by the only one that differs in case."""
-    exact = F.filter("entries", lambda e: e["key"] == name)
-    similar = F.filter("entries", lambda e: F.translate(e["key"], UPPER, LOWER) == name.lower())
-    found = F.when(F.size(exact) > 0, F.slice(exact, -1, 1)).when(F.size(similar) == 1, similar)
+    similar = F.filter("entries", lambda e: e["lower"] == name.lower())
+    # Held by an array, so that the search runs once however often its result is used.
+    found = F.get(F.transform(F.array(similar), lambda own: F.when(F.size(own) == 1, own).otherwise(F.slice(F.filter(own, lambda e: e["key"] == name), -1, 1))), F.lit(0))
 
     def typed(entry: Column) -> Column:
-        kind, text = json_type(entry["value"]), F.try_variant_get(entry["value"], "$", "string")
+        kind, text = entry["kind"], F.try_variant_get(entry["value"], "$", "string")
         number = F.when(kind == "number", F.try_variant_get(entry["value"], "$", "double"))
         if not flag:
             return F.when(kind == "string", number_cell(text)).otherwise(number)
@@ -60,6 +67,21 @@ def _field(name: str, flag: bool) -> Column:
     return F.get(F.transform(found, typed), F.lit(0)).alias(name)
 
 
+def read_messages(messages: DataFrame, spec: FeatureSpec = VEHICLE) -> DataFrame:
+    """Every message with its text and fields, read once; `received` says whether it can be trained on as it came.
+
+    The fields of the others are those that their text holds in a wrong form (see `repair_messages`).
+    """
+    places, received = ("partition", "offset", "timestamp", TEXT), F.col("received")
+    decoded = decode_messages(messages, places[:3], spec, keep_text=True).withColumn("received", is_training_row(spec))
+    # The generators keep later steps from parsing the text again for each field.
+    unwrapped = decoded.select("*", F.when(~received, _unwrapped(F.col(TEXT))).alias("raw")).select(*places, "received", *spec.fields, F.explode_outer(F.array("raw")).alias("raw"))
+    known = unwrapped.select(*places, "received", *spec.fields, F.explode_outer(F.array(_known_entries(F.col("raw"), spec))).alias("entries"))
+    mended = F.struct(*[_field(n, False) for n in spec.measures], *[_field(n, True) for n in spec.flags])
+    record = F.when(received, F.struct(*spec.fields)).otherwise(mended)
+    return known.select(*places, "received", record.alias("record")).select(*places, "received", F.inline(F.array("record")))
+
+
 def repair_messages(messages: DataFrame, spec: FeatureSpec = VEHICLE) -> DataFrame:
     """Every message that can't be trained on, with the fields that its text holds in a wrong form.
 
@@ -67,13 +89,8 @@ def repair_messages(messages: DataFrame, spec: FeatureSpec = VEHICLE) -> DataFra
     in quotes and flags given as 0 or 1. `repaired` says whether this makes a training row. Then `value` is the
     record as a well-formed message, otherwise the text as it came.
     """
-    rejected = decode_messages(messages, ("partition", "offset", "timestamp"), spec, keep_text=True).where(~is_training_row(spec))
-    # The generator keeps later steps from parsing the text again for each field.
-    parsed = rejected.select("partition", "offset", "timestamp", TEXT, F.explode_outer(F.array(_unwrapped(F.col(TEXT)))).alias("entries"))
-    fields = parsed.select("partition", "offset", "timestamp", TEXT, F.inline(F.array(F.struct(
-        *[_field(n, False) for n in spec.measures], *[_field(n, True) for n in spec.flags]))))
     repaired = is_training_row(spec)
-    return fields.select("partition", "offset", "timestamp", F.when(repaired, encode_record(spec)).otherwise(F.col(TEXT)).alias("value"),
+    return read_messages(messages, spec).where("NOT received").select("partition", "offset", "timestamp", F.when(repaired, encode_record(spec)).otherwise(F.col(TEXT)).alias("value"),
                          *spec.fields, repaired.alias("repaired"))
 
 

@@ -5,8 +5,11 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from streamfit.plans.repairs import inventory_topic_fields, mark_implausible, repair_messages
+from streamfit.operators.records import is_training_row
+from streamfit.plans.repairs import inventory_topic_fields, mark_implausible, read_messages, repair_messages, repair_rejected_messages
+from streamfit.plans.topic import topic, topic_training_rows
 from streamfit.spec import VEHICLE
 
 RECORD = dict.fromkeys(VEHICLE.measures, 2.5) | dict.fromkeys(VEHICLE.flags, False) | {"Fuel_Type_X": True}
@@ -119,3 +122,15 @@ def test_each_round_reads_the_rows_once(spark, tmp_path):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     rounds = {r[0] for r in marked.select("removed_in_round").distinct().collect()} - {None}
     assert len(rounds) > 1 and jobs == max(rounds) + 2
+
+
+def test_one_reading_gives_received_and_repaired_messages(spark, sf0001):
+    read = read_messages(topic(spark, sf0001))
+    plan = read._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
+    rows = read.collect()
+    assert len(rows) == topic(spark, sf0001).count()
+    places = lambda of: sorted((r["partition"], r["offset"]) for r in of)
+    assert places(r for r in rows if r["received"]) == places(topic_training_rows(spark, sf0001).collect())
+    repaired = read.where(is_training_row() & ~F.col("received")).collect()
+    assert repaired and places(repaired) == places(repair_rejected_messages(spark, sf0001).collect())
