@@ -15,8 +15,11 @@ import os
 import re
 import sys
 import types
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,58 +32,130 @@ from streamfit.sources.tables import read_table
 
 #: Tokens after which a block of documents ends.
 BLOCK_TOKENS = 1 << 20
-#: Bytes that the words which a worker process remembers may take, and those of their pieces.
-WORD_BYTES, PIECE_BYTES = 48 << 20, 24 << 20
-#: What a remembered word takes besides its letters and ids: two byte strings and their place in a table.
-_ENTRY_BYTES = 180
-_PIECES = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
+#: Bytes of text that are encoded at once, and the parts in which a longer text is encoded.
+TEXT_BYTES = 1 << 20
+_PARTS = re.compile(rb"(?s).{1,%d}\S*" % TEXT_BYTES)
+#: Bytes that the pieces which a worker process remembers may take.
+PIECE_BYTES = 72 << 20
+#: What a remembered piece takes besides its letters and ids: a string, a number and their place in a table.
+_ENTRY_BYTES = 170
+#: Kinds of characters. A word with a character of the last kind is not split here.
+_UNSEEN, _SPACE, _LETTER, _NUMBER, _OTHER, _WHOLE = range(6)
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers what each word gives.
+    """Encodes many texts at once by their distinct pieces, and remembers what each piece gives.
 
-    The tokenizer splits at white space and never looks past it, so the words' ids, one after the
-    other, are those of the text. Inside a plain ASCII word without an apostrophe it also splits
-    between letters, digits and other characters; runs of letters go straight to its merge model.
+    The tokenizer splits at white space and never looks past it. Inside a word it splits between runs
+    of letters, single numbers and runs of other characters, and its merge model sees only these
+    pieces. The tokenizer itself tells a character's kind and lower case. Words that it may treat
+    otherwise go through it whole and unchanged: those with apostrophes, special tokens, or characters
+    that can combine with their neighbours.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[bytes, bytes] = {}
-        self.word_bytes = self.piece_bytes = 0
-
-    def _whole(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _piece(self, piece: bytes) -> bytes:
-        out = self.pieces.get(piece)
-        if out is None:
-            ids = self.tokenizer.model.tokenize(piece.decode()) if piece.isalpha() else None
-            out = self._whole(piece) if ids is None else np.array([t.id for t in ids], "<u4").tobytes()
-            self.piece_bytes += _ENTRY_BYTES + len(piece) + len(out)
-            if self.piece_bytes > PIECE_BYTES:
-                self.pieces, self.piece_bytes = {}, 0
-            self.pieces[piece] = out
-        return out
-
-    def _unknown(self, word: bytes) -> bytes:
-        plain = word.isascii() and b"'" not in word and b"<|" not in word
-        out = b"".join(map(self._piece, _PIECES.findall(word.lower()))) if plain else self._whole(word)
-        self.word_bytes += _ENTRY_BYTES + len(word) + len(out)
-        if self.word_bytes > WORD_BYTES:
-            self.words.clear()
-            self.word_bytes = 0
-        self.words[word] = out
-        return out
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
+        self.lower = np.arange(sys.maxunicode + 1, dtype="<u4")
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no pieces. The ids of piece `k` are `ids[ends[k]:ends[k + 1]]`."""
+        self.known: dict[str, int] = {}
+        self.ids, self.ends, self.piece_bytes = array("I"), array("q", [0]), 0
+
+    def _see(self, char: str) -> None:
+        """Note a character's kind and lower case. Marks and Hangul jamo can combine with the character before."""
+        plain, split = self.tokenizer.normalizer.normalize_str(char), self.tokenizer.pre_tokenizer.pre_tokenize_str
+        combines = unicodedata.category(char) in ("Mn", "Mc", "Me", "Cn") or "\u1100" <= char <= "\u11ff" or "\ud7b0" <= char <= "\ud7ff"
+        if plain == " ":
+            kind = _SPACE
+        elif char == "'" or combines or len(plain) != 1:
+            kind = _WHOLE
+        else:
+            kind = _LETTER if len(split("a" + plain)) == 1 else _OTHER if len(split("!" + plain)) == 1 else _NUMBER
+            self.lower[ord(char)] = ord(plain)
+        self.kinds[ord(char)] = kind
+
+    def _learn(self, pieces: list[str], whole: bool) -> None:
+        """Remember the ids of new pieces, or of words that are not split."""
+        merge = self.tokenizer.model.tokenize
+        for lo in range(0, len(pieces), 100):
+            some = pieces[lo:lo + 100]
+            if whole:
+                found = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in some]
+            else:
+                joined = " ".join(some)
+                plain = joined.isascii() and joined.isprintable()
+                found = [[t.id for t in merge(p)] for p in (some if plain else self._byte_letters(joined).split(self._byte_letters(" ")))]
+            self.known.update(zip(some, range(len(self.ends) - 1, len(self.ends) - 1 + len(some))))
+            self.ends.extend(accumulate(map(len, found), initial=self.ends.pop()))
+            self.ids.extend(chain.from_iterable(found))
+            self.piece_bytes += len("".join(some)) + _ENTRY_BYTES * len(some)
+
+    def _byte_letters(self, text: str) -> str:
+        """The text with each byte as the letter that stands for it in the merge model; printable ASCII letters stand for themselves."""
+        return self.bytes.pre_tokenize_str(text)[0][0]
+
+    def _split(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where the text's pieces start, their letters one after the other, where each starts in these, and which are whole words."""
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        kinds = self.kinds[codes]
+        if not kinds.all():
+            for code in np.unique(codes[kinds == _UNSEEN]).tolist():
+                self._see(chr(code))
+            kinds = self.kinds[codes]
+        filled, letters = kinds != _SPACE, self.lower[codes]
+        starts = kinds == _NUMBER
+        starts[0] = True
+        starts[1:] |= kinds[1:] != kinds[:-1]
+        odd = kinds == _WHOLE
+        if "<|" in text:
+            odd[:-1] |= (codes[:-1] == ord("<")) & (codes[1:] == ord("|"))
+        if odd.any():
+            word = np.cumsum(~filled, dtype=np.int32)
+            is_odd = np.zeros(word[-1] + 1, bool)
+            is_odd[word[odd]] = True
+            odd = is_odd[word] & filled
+            starts[odd] = False
+            starts[1:] |= odd[1:] & ~filled[:-1]
+            starts[0] = True
+            letters = np.where(odd, codes, letters)
+        starts &= filled
+        at = np.flatnonzero(starts)
+        return at, letters[filled], np.flatnonzero(starts[filled]), odd[at]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        if self.piece_bytes > PIECE_BYTES:
+            self._forget()
+        at, letters, offsets, odd = self._split("\n".join([*texts, ""]))
+        offsets = np.append(offsets, len(letters)) * 4
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+        which, distinct = found.indices.to_numpy(), found.dictionary
+        bounds = (np.frombuffer(distinct.buffers()[1], np.int64, len(distinct) + 1) // 4).tolist()
+        joined = b"".join(distinct.buffers()[2:]).decode("utf-32-le") if len(distinct) else ""
+        pieces = [joined[a:b] for a, b in zip(bounds, bounds[1:])]
+
+        is_whole = np.zeros(len(pieces), bool)
+        is_whole[which[odd]] = True
+        place = np.array([self.known.get(p, -1) for p in pieces], np.int64)
+        for whole in (False, True):
+            new = np.flatnonzero((place < 0) & (is_whole == whole))
+            place[new] = np.arange(len(new)) + len(self.ends) - 1
+            self._learn([pieces[i] for i in new.tolist()], whole)
+        lists = pa.LargeListArray.from_arrays(np.array(self.ends), np.array(self.ids, "<u4")).take(pa.array(place[which]))
+        ids, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+        text_ends = np.cumsum([len(t) + 1 for t in texts])
+        cuts = [0, *ends[np.searchsorted(at, text_ends)].tolist()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        words = (text if b"<|" in text else text.lower()).split()
-        known = self.words.get
-        return b"".join([known(w) or self._unknown(w) for w in words])
+        """The text's ids; a long text is cut at white space."""
+        return b"".join([self.encode_all([part.decode()])[0] for part in _PARTS.findall(text)])
 
 
 def _encoder(tokenizer_json: str) -> WordEncoder:
@@ -97,22 +172,41 @@ def _forget_encoder() -> None:
         release_memory()
 
 
+def _grouped(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, in groups of at most `TEXT_BYTES`; a longer text is alone."""
+    group, size = [], 0
+    for text in texts.cast(pa.large_binary()):
+        text = text.as_py() or b""
+        if group and size + len(text) > TEXT_BYTES:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
 def _tokenize(tokenizer_json, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, end = _encoder(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             release_memory()
-            texts = batch["text"].cast(pa.large_binary())
-            for lo in range(0, len(texts), 256):
-                ids = [encoder.encode(t.as_py() or b"") + end for t in texts[lo:lo + 256]]
-                packed = [zlib.compress(np.frombuffer(x, np.uint8).reshape(-1, 4).T.tobytes(), 1) for x in ids]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(lo, 256), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "ids"])
+            lo = 0
+            for texts in _grouped(batch["text"]):
+                found = encoder.encode_all([t.decode() for t in texts]) if len(texts) > 1 else [encoder.encode(texts[0])]
+                ids = [x + end for x in found]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(lo, len(ids)), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(map(_pack, ids), pa.binary())], ["doc_id", "n_tokens", "ids"])
+                lo += len(ids)
     return run
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+def _pack(ids: bytes) -> bytes:
+    return pa.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
@@ -120,8 +214,9 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _forget_encoder()
     for batch in batches:
         if len(batch):
-            ids, n = np.unique(np.concatenate([_unpack(x.as_py()) for x in batch["ids"]]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"id": ids.astype(np.int64), "n": n})
+            n = np.bincount(np.concatenate([_unpack(x.as_py(), k) for x, k in zip(batch["ids"], batch["n_tokens"].to_pylist())]))
+            ids = np.flatnonzero(n)
+            yield pa.RecordBatch.from_pydict({"id": ids, "n": n[ids]})
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -165,9 +260,9 @@ def _write_blocks(rank_of, before: dict[int, int]):
         for batch in batches:
             if start is None and len(batch):
                 start = before[batch["part"][0].as_py()]
-            for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+            for doc_id, n, packed in zip(batch["doc_id"].to_pylist(), batch["n_tokens"].to_pylist(), batch["ids"]):
                 doc_ids.append(doc_id)
-                ids.append(_unpack(packed.as_py()))
+                ids.append(_unpack(packed.as_py(), n))
                 size += len(ids[-1])
                 if size >= BLOCK_TOKENS:
                     yield block()
@@ -189,7 +284,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     tokens = ordered.mapInArrow(_tokenize(sc.broadcast(tokenizer_json), end_id), "doc_id long, n_tokens long, ids binary").checkpoint()
 
     # One row for each id of the vocabulary, and one for each partition.
-    counted = tokens.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id")
+    counted = tokens.select("n_tokens", "ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id")
     by_rank = np.array([r.id for r in counted.collect()], np.int64)
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)

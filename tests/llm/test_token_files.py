@@ -1,10 +1,12 @@
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
+from streamfit.llm import token_files
 from streamfit.llm.token_files import WordEncoder, decode_ranks, encode_ranks, read_token_files, tokenized, write_token_files
 from streamfit.session import work_path
 from tests.llm.rows import noisy_texts, table
@@ -25,6 +27,26 @@ def test_word_by_word_equals_the_whole_text(parts):
     assert np.frombuffer(ENCODER.encode(text.encode()), "<u4").tolist() == whole(text)
 
 
+def test_texts_encoded_together_equal_the_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "PIECE_BYTES", 2000)
+    encoder = WordEncoder(open(PATH, encoding="utf-8").read())
+    for seed in range(5):
+        texts = ["", *(t or "" for t in noisy_texts(seed)), "l'été Straße, 12½ дом。東京 हिन्दी", "a<|endoftext|>B <|", "'", "s", ""]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(texts)] == [whole(t) for t in texts]
+
+
+def test_capital_letters_before_marks_keep_their_case_until_they_are_composed():
+    text = "J\u030c H\u0331 W\u030a"
+    assert np.frombuffer(ENCODER.encode(text.encode()), "<u4").tolist() == whole(text)
+
+
+def test_words_of_plain_letters_need_the_merge_model_only():
+    encoder, text = WordEncoder(open(PATH, encoding="utf-8").read()), "Élève, größer: 10 домов*** niño"
+    without_encode = SimpleNamespace(normalizer=WHOLE.normalizer, pre_tokenizer=WHOLE.pre_tokenizer, model=WHOLE.model)
+    encoder.tokenizer = without_encode
+    assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == whole(text)
+
+
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300)))
 def test_ranks_round_trip(values):
     assert decode_ranks(*encode_ranks(np.array(values, np.uint32)), len(values)).tolist() == values
